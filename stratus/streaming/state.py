@@ -1,0 +1,145 @@
+"""State kept between micro-batches in the shared folder.
+
+Two kinds of state:
+
+* a **distinct-row store**: every distinct observation row seen so far,
+  partitioned by UTC date and batch.  A new batch is de-duplicated inside
+  itself (hash aggregate with map-side combining, so a row repeated a
+  million times costs one row per task) and then anti-joined against the
+  store, reading only the dates the batch touches;
+* **versioned views**: a small aggregated table rewritten as ``v=<batch>``
+  after each batch.  A replayed batch rewrites its own version from the
+  version before it, so replays never double count.
+"""
+
+from __future__ import annotations
+
+import functools
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from stratus.functions import utc_date
+from stratus.schemas import OBSERVATION, OBSERVATION_COLUMNS
+from stratus.sinks import write_batch_partition, write_view
+
+STORE_SCHEMA = T.StructType(
+    OBSERVATION.fields + [T.StructField("date", T.DateType()), T.StructField("batch_id", T.LongType())])
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath, _ = _fs(spark, path)
+    return bool(fs.exists(jpath))
+
+
+def versions(spark: SparkSession, root: str) -> list[int]:
+    """Committed versions under ``root`` (folders ``v=<n>`` with ``_SUCCESS``)."""
+    fs, jpath, jvm = _fs(spark, root)
+    if not fs.exists(jpath):
+        return []
+    out = []
+    for status in fs.listStatus(jpath):
+        name = status.getPath().getName()
+        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out.append(int(name[2:]))
+    return sorted(out)
+
+
+def version_before(spark: SparkSession, root: str, batch_id: int) -> int | None:
+    older = [v for v in versions(spark, root) if v < batch_id]
+    return older[-1] if older else None
+
+
+def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
+    return spark.read.parquet(f"{root}/v={version}")
+
+
+def latest_view(spark: SparkSession, root: str) -> DataFrame | None:
+    vs = versions(spark, root)
+    return read_version(spark, root, vs[-1]) if vs else None
+
+
+def write_version(df: DataFrame, root: str, batch_id: int) -> None:
+    write_view(df, f"{root}/v={batch_id}")
+
+
+def null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
+    return functools.reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
+
+
+def fold_new_distinct(spark: SparkSession, rows: DataFrame, batch_id: int, store: str) -> DataFrame:
+    """Rows of this batch not seen in any earlier batch, added to the store.
+
+    Returns the new distinct rows (14 columns and ``date``), persisted; the
+    caller unpersists.  Earlier batches are those with a smaller id, so a
+    replay of this batch sees the same history and stores the same rows.
+    """
+    batch = rows.select(*OBSERVATION_COLUMNS).distinct().withColumn("date", utc_date(F.col("datetime")))
+    batch = batch.persist()
+    dates = [r[0] for r in batch.select("date").distinct().collect()]
+    new = batch
+    if dates and path_exists(spark, store):
+        known = [d for d in dates if d is not None]
+        date_filter = F.col("date").isin(known) if known else F.lit(False)
+        if len(known) < len(dates):
+            date_filter = date_filter | F.col("date").isNull()
+        seen = (spark.read.schema(STORE_SCHEMA).parquet(store)
+                .where(date_filter & (F.col("batch_id") < batch_id)))
+        new = batch.join(seen, null_safe_on(batch, seen, OBSERVATION_COLUMNS + ["date"]), "left_anti")
+    new = new.persist()
+    write_batch_partition(new, store, batch_id, partition_by=["date"])
+    batch.unpersist()
+    return new
+
+
+def read_store(spark: SparkSession, store: str) -> DataFrame:
+    return spark.read.schema(STORE_SCHEMA).parquet(store).select(*OBSERVATION_COLUMNS)
+
+
+def merge_versioned(spark: SparkSession, root: str, batch_id: int, delta: DataFrame,
+                    keys: list[str], combine: dict[str, Column]) -> DataFrame:
+    """Merge ``delta`` into the previous version of a keyed view; write it.
+
+    ``combine`` maps each value column to an expression over ``old_<c>``
+    and ``new_<c>``.  Keys compare null-safe.
+    """
+    prev = version_before(spark, root, batch_id)
+    if prev is None:
+        merged = delta
+    else:
+        old = read_version(spark, root, prev)
+        o = old.select(*[F.col(c).alias(f"old_{c}") for c in old.columns])
+        n = delta.select(*[F.col(c).alias(f"new_{c}") for c in delta.columns])
+        cond = functools.reduce(lambda a, b: a & b,
+                                [o[f"old_{k}"].eqNullSafe(n[f"new_{k}"]) for k in keys])
+        joined = o.join(n, cond, "full_outer")
+        merged = joined.select(
+            *[F.coalesce(F.col(f"new_{k}"), F.col(f"old_{k}")).alias(k) for k in keys],
+            *[expr.alias(c) for c, expr in combine.items()],
+        )
+    write_version(merged, root, batch_id)
+    return read_version(spark, root, batch_id)
+
+
+def add_counts(c: str) -> Column:
+    return F.coalesce(F.col(f"old_{c}"), F.lit(0)) + F.coalesce(F.col(f"new_{c}"), F.lit(0))
+
+
+def add_sums(c: str) -> Column:
+    old, new = F.col(f"old_{c}"), F.col(f"new_{c}")
+    return F.when(old.isNull(), new).when(new.isNull(), old).otherwise(old + new)
+
+
+def keep_greatest(c: str) -> Column:
+    return F.greatest(F.col(f"old_{c}"), F.col(f"new_{c}"))
+
+
+def keep_least(c: str) -> Column:
+    return F.least(F.col(f"old_{c}"), F.col(f"new_{c}"))
