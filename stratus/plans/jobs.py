@@ -158,3 +158,14 @@ def timeseries_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
     out = run_folder(spark, "timeseries_backfill")
     return backfill_store(spark, read_table(spark, data_dir, "observations"), out)
+
+
+# ---------------------------------------------------------------------------
+# SQL over the tables (DuckDB dialect).
+
+ARCHIVE_DATE_LAYOUT_SQL = """
+SELECT city_name, datetime, temperature, humidity, wind_speed, cloud_cover, visibility,
+       air_pressure, air_pressure_sea_level, air_pressure_ground_level, apparent_temperature,
+       wind_direction, rain, country, CAST(timezone('UTC', datetime) AS DATE) AS date
+FROM observations
+"""
