@@ -346,6 +346,8 @@ def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CITY_VIEW_SCHEMA = ("city_name string, country string, avg_temp double, max_temp double, "
                     "min_temp double, avg_humidity double, total_rain double")
+DAILY_VIEW_SCHEMA_COLUMNS = ["city_name", "country", "date", "daily_high_temp", "daily_low_temp",
+                             "daily_total_rain"]
 DAILY_VIEW_SCHEMA = ("city_name string, country string, date date, daily_high_temp double, "
                      "daily_low_temp double, daily_total_rain double")
 
