@@ -40,13 +40,19 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int,
 
     Dynamic partition overwrite replaces only the partitions present in the
     new rows, so earlier batches stay and a rerun of this batch is a no-op.
+    With ``partition_by`` the rows are first rebalanced on those columns, so
+    each folder gets few files, and adaptive execution splits a folder
+    that holds a skewed share of the rows over several tasks.
     """
+    parts = list(partition_by)
+    if parts:
+        df = df.hint("rebalance", *parts)
     (
         df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-        .partitionBy(*partition_by, "batch_id")
+        .partitionBy(*parts, "batch_id")
         .parquet(path)
     )
 
