@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.operators import approx, observations as obs_ops, quality, summaries
+from stratus.operators import approx, models, quality, summaries
+from stratus.operators import observations as obs_ops
 from stratus.session import ensure_utc
 from stratus.sources import read_table
 
@@ -115,6 +116,16 @@ def history_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01,
     return approx.sample_rows(_archive(spark, data_dir), fraction, seed)
 
 
+def reading_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings far from their city's usual values or physically impossible."""
+    return models.reading_anomalies(_distinct(spark, data_dir))
+
+
+def temperature_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city: one-hour-ahead temperature model error against persistence."""
+    return models.temperature_nowcast(_distinct(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------
 # The same results in SQL over the tables (DuckDB dialect).
 

@@ -14,6 +14,22 @@ from stratus.sources import read_table
 CURRENT_CONDITIONS_URL = "https://api.openweathermap.org/data/2.5/weather"
 
 
+def fetch_current_conditions(spark: SparkSession, data_dir: str, api_key: str = "") -> DataFrame:
+    """Poll the current-conditions service once for every listed location."""
+    from stratus.sources.acquire import fetch_current
+
+    ensure_utc(spark)
+    return fetch_current(read_table(spark, data_dir, "locations"), CURRENT_CONDITIONS_URL, api_key)
+
+
+def fetch_hourly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch one hourly forecast block per listed location, with retries."""
+    from stratus.sources.acquire import fetch_forecast
+
+    ensure_utc(spark)
+    return fetch_forecast(read_table(spark, data_dir, "locations"))
+
+
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
     return read_table(spark, data_dir, "responses")

@@ -564,3 +564,70 @@ def stream_hourly_windows_watermarked(spark: SparkSession, data_dir: str) -> Dat
     root = run_folder(spark, "stream_windows")
     _run(start_hourly_windows(spark, table_topic(data_dir), root))
     return spark.read.parquet(f"{root}/windows")
+
+
+# ---------------------------------------------------------------------------
+# Periodic polling
+
+
+def start_poll_stream(spark: SparkSession, locations: DataFrame, base_url: str, root: str,
+                      api_key: str = "", fetcher=None, every: str = "10 seconds",
+                      on_batch: Callable[[int], None] | None = None) -> StreamingQuery:
+    """Poll every location on each tick of a rate source; append the responses.
+
+    Each tick is one micro-batch: the locations are polled from tasks and
+    the responses land in that batch's partition, so a replayed tick
+    replaces its own responses.  The stream runs until stopped.
+    """
+    from stratus.sources.acquire import fetch_current
+
+    ensure_utc(spark)
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        responses = fetch_current(locations, base_url, api_key, fetcher)
+        write_batch_partition(responses, f"{root}/responses", batch_id)
+        if on_batch is not None:
+            on_batch(batch_id)
+
+    return _start(ticks, handle, f"{root}/_checkpoint", {"processingTime": every})
+
+
+class TickCounter:
+    """Counts finished polling batches; ``wait`` returns once ``n`` are done."""
+
+    def __init__(self, n: int) -> None:
+        import threading
+
+        self.n = n
+        self.done: list[int] = []
+        self.event = threading.Event()
+
+    def __call__(self, batch_id: int) -> None:
+        self.done.append(batch_id)
+        if len(self.done) >= self.n:
+            self.event.set()
+
+    def wait(self, query: StreamingQuery, timeout_s: float = 300.0) -> None:
+        import time
+
+        deadline = time.monotonic() + timeout_s
+        while not self.event.wait(0.2):
+            if query.exception() is not None or time.monotonic() > deadline:
+                break
+        query.stop()
+        if query.exception() is not None:
+            raise RuntimeError(str(query.exception()))
+
+
+def poll_schedule_stream(spark: SparkSession, data_dir: str, ticks: int = 1) -> DataFrame:
+    """Run the ten-second polling stream for ``ticks`` ticks; return the responses."""
+    from stratus.plans.producer_reports import CURRENT_CONDITIONS_URL
+    from stratus.sources import read_table
+
+    root = run_folder(spark, "poll_stream")
+    locations = read_table(spark, data_dir, "locations")
+    counter = TickCounter(ticks)
+    query = start_poll_stream(spark, locations, CURRENT_CONDITIONS_URL, root, on_batch=counter)
+    counter.wait(query)
+    return spark.read.parquet(f"{root}/responses").where(F.col("batch_id") < ticks)
