@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from stratus.functions import utc_hour
 from stratus.operators.quality import MEASURE_RANGES
 from stratus.schemas import MEASURES
+from stratus.session import cut_lineage
 
 _HOUR_US = 3_600_000_000
 
@@ -126,6 +127,9 @@ def temperature_nowcast(distinct_rows: DataFrame, train_fraction: float = 0.8) -
         "city_name", "country", "hour", "t",
         (F.col("t") - F.col("t_prev")).alias("d_now"), (F.col("t_next") - F.col("t")).alias("d_next"),
         _hour_of_day("hour").alias("hod"))
+    # One row per city-hour: small next to the archive, and reused by the
+    # fit, the cycle and the scoring, so it is materialised once.
+    pairs = cut_lineage(pairs)
     cutoff = pairs.select(F.percentile_approx(F.unix_seconds("hour"), train_fraction, 10000)).scalar()
     train = pairs.where(F.unix_seconds("hour") < cutoff)
     test = pairs.where(F.unix_seconds("hour") >= cutoff)

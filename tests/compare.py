@@ -57,10 +57,30 @@ def as_bag(rows, digits: int = 9) -> Counter:
     return Counter(tuple(norm(v, digits) for v in r) for r in rows)
 
 
+def _close(x, y, tol: float) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return x == y or abs(x - y) <= tol * max(1.0, abs(x), abs(y))
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b, tol) for a, b in zip(x, y))
+    return x == y
+
+
 def assert_same_bag(actual, expected, digits: int = 9) -> None:
+    """Equal as multisets; floats agree to about ``digits`` significant places."""
     a, e = as_bag(actual, digits), as_bag(expected, digits)
     missing = e - a
     extra = a - e
+    # Values that straddle a rounding boundary: pair the leftovers by tolerance.
+    tol = 10.0 ** (-digits + 1)
+    left = list(extra.elements())
+    unmatched = []
+    for row in missing.elements():
+        hit = next((i for i, other in enumerate(left) if _close(row, other, tol)), None)
+        if hit is None:
+            unmatched.append(row)
+        else:
+            left.pop(hit)
+    missing, extra = Counter(unmatched), Counter(left)
     assert not missing and not extra, (
         f"{sum(missing.values())} rows missing, e.g. {list(missing)[:3]}; "
         f"{sum(extra.values())} rows extra, e.g. {list(extra)[:3]}")
