@@ -3,10 +3,13 @@
 Two kinds of state:
 
 * a **distinct-row store**: every distinct observation row seen so far,
-  partitioned by UTC date and batch.  A new batch is de-duplicated inside
-  itself (hash aggregate with map-side combining, so a row repeated a
-  million times costs one row per task) and then anti-joined against the
-  store, reading only the dates the batch touches;
+  one ``batch_id`` partition per batch, its rows sorted by UTC date.  A
+  new batch is de-duplicated inside itself (hash aggregate with map-side
+  combining, so a row repeated a million times costs one row per task)
+  and then anti-joined against the store filtered to the dates the batch
+  touches; the date filter is pushed into the Parquet scan, whose min/max
+  statistics skip files and row groups of other dates.  (Folders per date
+  would cost a file per date per batch, which dominates small batches.)
 * **versioned views**: a small aggregated table rewritten as ``v=<batch>``
   after each batch.  A replayed batch rewrites its own version from the
   version before it, so replays never double count.
@@ -94,7 +97,7 @@ def fold_new_distinct(spark: SparkSession, rows: DataFrame, batch_id: int, store
                 .where(date_filter & (F.col("batch_id") < batch_id)))
         new = batch.join(seen, null_safe_on(batch, seen, OBSERVATION_COLUMNS + ["date"]), "left_anti")
     new = new.persist()
-    write_batch_partition(new, store, batch_id, partition_by=["date"])
+    write_batch_partition(new.sortWithinPartitions("date"), store, batch_id)
     batch.unpersist()
     return new
 
