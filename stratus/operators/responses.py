@@ -41,8 +41,9 @@ PAYLOAD_PATHS = {
 _JSON_WS = "[ \\t\\n\\r]*"
 
 
-def _is_object(v: Column) -> Column:
-    return F.schema_of_variant(v).startswith("OBJECT")
+def _section_is_object(path: str) -> Column:
+    # A JSON null, number, string or array fails the cast to a map; {} passes.
+    return F.try_variant_get(F.col("_v"), path, "map<string,variant>").isNotNull()
 
 
 def with_payload(responses: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ def with_payload(responses: DataFrame) -> DataFrame:
     bad_section = F.lit(False)
     for sec in SECTIONS:
         part = F.variant_get(F.col("_v"), f"$.{sec}", "variant")
-        bad_section = bad_section | (part.isNotNull() & ~_is_object(part))
+        bad_section = bad_section | (part.isNotNull() & ~_section_is_object(f"$.{sec}"))
     reason = (
         F.when(status.isNull(), F.lit("no_response"))
         .when((status < 200) | (status >= 400), F.lit("http_error"))
