@@ -98,6 +98,19 @@ def line_file_sink(path: str) -> PointSink:
     return write
 
 
+def http_line_sink(url: str, token: str | None = None, chunk: int = 5000) -> PointSink:
+    """A point sink posting each batch's lines to a store's HTTP write endpoint.
+
+    The store merges points by identity, so a replayed batch rewrites the
+    same points instead of adding new ones.
+    """
+    from stratus.sinks import send_lines
+
+    def write(lines: DataFrame, batch_id: int) -> None:
+        send_lines(lines, url, token, chunk)
+    return write
+
+
 def ingest_handler(paths: IngestPaths, point_sink: PointSink | None = None,
                    measurement: str = DEFAULT_MEASUREMENT, fail_on_sink_error: bool = True):
     """The per-batch work of the ingest stream.
