@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stratus.functions import utc_date
 from stratus.operators import forecast as fc
 from stratus.operators import messages as msg_ops
 from stratus.operators import points as pt
@@ -324,7 +325,7 @@ def fold_batch(spark: SparkSession, paths: FoldPaths, rows: DataFrame, batch_id:
                                ["city_name", "country"], _city_combine())
         if "daily" in views:
             st.merge_versioned(spark, paths.daily, batch_id, daily_delta(new),
-                               ["city_name", "country", "date"], _daily_combine())
+                               ["city_name", "country", "date"], _daily_combine(), slice_col="date")
     finally:
         new.unpersist()
 
@@ -354,7 +355,15 @@ def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily summary maintained batch by batch; return the final view."""
     paths = FoldPaths(run_folder(spark, "stream_daily"))
     _run(start_fold(spark, table_topic(data_dir), paths, ("daily",)))
-    return _final(spark, paths.daily, lambda s: s, DAILY_VIEW_SCHEMA)
+    return daily_view(spark, paths.daily)
+
+
+def daily_view(spark: SparkSession, root: str) -> DataFrame:
+    """The current daily view of a date-sliced daily state."""
+    state = st.current_slices(spark, root, "date")
+    if state is None:
+        return spark.createDataFrame([], DAILY_VIEW_SCHEMA)
+    return state.select(*DAILY_VIEW_SCHEMA_COLUMNS)
 
 
 CITY_VIEW_SCHEMA = ("city_name string, country string, avg_temp double, max_temp double, "
@@ -382,7 +391,7 @@ def incremental_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     if not st.versions(spark, paths.daily):
         fold_batch(spark, paths, read_table(spark, data_dir, "observations"), -1, ("daily",))
     _run(start_fold(spark, table_topic(data_dir), paths, ("daily",)))
-    return order_daily(_final(spark, paths.daily, lambda s: s, DAILY_VIEW_SCHEMA))
+    return order_daily(daily_view(spark, paths.daily))
 
 
 # ---------------------------------------------------------------------------
@@ -435,7 +444,7 @@ def _point_delta(batch: DataFrame) -> DataFrame:
     order = [F.col(c) for c in BROKER_ORDER]
     return (
         rows.withColumn("time", pt.point_seconds(F.col("datetime")))
-        .groupBy("time", "city_name", "country")
+        .groupBy(utc_date(F.timestamp_seconds("time")).alias("date"), "time", "city_name", "country")
         .agg(F.count_if(any_valid).alias("points"),
              *[F.max(F.when(valid[m], F.struct(*order, F.col(m).alias("value")))).alias(f"f_{m}")
                for m in MEASURES])
@@ -464,7 +473,7 @@ def start_points_feed(spark: SparkSession, source: TopicSource, paths: FoldPaths
         if batch.isEmpty():
             return
         st.merge_versioned(spark, paths.points, batch_id, _point_delta(batch),
-                           ["time", "city_name", "country"], combine)
+                           ["date", "time", "city_name", "country"], combine, slice_col="date")
 
     return _start(parsed, handle, paths.checkpoint, trigger)
 
@@ -473,7 +482,7 @@ def stream_points_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged points maintained from the topic stream."""
     paths = FoldPaths(run_folder(spark, "stream_points"))
     _run(start_points_feed(spark, table_topic(data_dir), paths))
-    state = st.latest_view(spark, paths.points)
+    state = st.current_slices(spark, paths.points, "date")
     if state is None:
         return spark.createDataFrame(
             [], "measurement string, time bigint, tags map<string,string>, "

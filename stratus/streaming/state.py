@@ -10,9 +10,13 @@ Two kinds of state:
   touches; the date filter is pushed into the Parquet scan, whose min/max
   statistics skip files and row groups of other dates.  (Folders per date
   would cost a file per date per batch, which dominates small batches.)
-* **versioned views**: a small aggregated table rewritten as ``v=<batch>``
-  after each batch.  A replayed batch rewrites its own version from the
-  version before it, so replays never double count.
+* **versioned views**: an aggregated table written as ``v=<batch>`` after
+  each batch.  A replayed batch rewrites its own version from the versions
+  before it, so replays never double count.  Small views (one row per
+  city) are rewritten whole; views that grow with history (per city-day,
+  per point) are *sliced* by date: a version holds only the dates its
+  batch touched, and the current view takes each date from the newest
+  version holding it, so a batch costs what it touches, not the history.
 """
 
 from __future__ import annotations
@@ -106,18 +110,45 @@ def read_store(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.schema(STORE_SCHEMA).parquet(store).select(*OBSERVATION_COLUMNS)
 
 
+def current_slices(spark: SparkSession, root: str, slice_col: str, before: int | None = None,
+                   only: list | None = None) -> DataFrame | None:
+    """A date-sliced view: each slice from the newest committed version holding it.
+
+    ``before`` limits the versions considered; ``only`` limits the slices
+    read (pushed into the Parquet scan).
+    """
+    committed = [v for v in versions(spark, root) if before is None or v < before]
+    if not committed:
+        return None
+    df = spark.read.option("basePath", root).parquet(root).where(F.col("v").isin(committed))
+    if only is not None:
+        known = [x for x in only if x is not None]
+        cond = F.col(slice_col).isin(known) if known else F.lit(False)
+        if len(known) < len(only):
+            cond = cond | F.col(slice_col).isNull()
+        df = df.where(cond)
+    newest = df.groupBy(F.col(slice_col).alias("_slice")).agg(F.max("v").alias("_newest"))
+    on = F.col(slice_col).eqNullSafe(F.col("_slice")) & (F.col("v") == F.col("_newest"))
+    return df.join(newest, on, "left_semi").drop("v")
+
+
 def merge_versioned(spark: SparkSession, root: str, batch_id: int, delta: DataFrame,
-                    keys: list[str], combine: dict[str, Column]) -> DataFrame:
-    """Merge ``delta`` into the previous version of a keyed view; write it.
+                    keys: list[str], combine: dict[str, Column], slice_col: str | None = None) -> DataFrame:
+    """Merge ``delta`` into the view as of the versions before ``batch_id``; write it.
 
     ``combine`` maps each value column to an expression over ``old_<c>``
-    and ``new_<c>``.  Keys compare null-safe.
+    and ``new_<c>``.  Keys compare null-safe.  With ``slice_col`` only the
+    slices present in ``delta`` are read, merged and written.
     """
-    prev = version_before(spark, root, batch_id)
-    if prev is None:
+    if slice_col is None:
+        prev = version_before(spark, root, batch_id)
+        old = None if prev is None else read_version(spark, root, prev)
+    else:
+        touched = [r[0] for r in delta.select(slice_col).distinct().collect()]
+        old = current_slices(spark, root, slice_col, before=batch_id, only=touched)
+    if old is None:
         merged = delta
     else:
-        old = read_version(spark, root, prev)
         o = old.select(*[F.col(c).alias(f"old_{c}") for c in old.columns])
         n = delta.select(*[F.col(c).alias(f"new_{c}") for c in delta.columns])
         cond = functools.reduce(lambda a, b: a & b,
@@ -127,6 +158,8 @@ def merge_versioned(spark: SparkSession, root: str, batch_id: int, delta: DataFr
             *[F.coalesce(F.col(f"new_{k}"), F.col(f"old_{k}")).alias(k) for k in keys],
             *[expr.alias(c) for c, expr in combine.items()],
         )
+    if slice_col is not None:
+        merged = merged.sortWithinPartitions(slice_col)
     write_version(merged, root, batch_id)
     return read_version(spark, root, batch_id)
 

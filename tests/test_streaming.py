@@ -129,7 +129,7 @@ def test_folded_views_equal_batch_views(spark, topic):
     assert_same_bag(spark_rows(st.read_store(spark, paths.store))[1], spark_rows(distinct)[1])
     city = sj.city_view(st.latest_view(spark, paths.city))
     assert_same_bag(spark_rows(city)[1], spark_rows(summaries.city_summary(distinct))[1], digits=6)
-    daily = st.latest_view(spark, paths.daily).select(*sj.DAILY_VIEW_SCHEMA_COLUMNS)
+    daily = sj.daily_view(spark, paths.daily)
     assert_same_bag(spark_rows(daily)[1], spark_rows(summaries.daily_summary(distinct))[1], digits=6)
 
 
@@ -140,7 +140,7 @@ def test_replayed_fold_batch_counts_once(spark, odd_dir, tmp_path):
     sj.fold_batch(spark, paths, first, 0, ("daily",))
     sj.fold_batch(spark, paths, second, 1, ("daily",))
     sj.fold_batch(spark, paths, second, 1, ("daily",))
-    daily = st.latest_view(spark, paths.daily)
+    daily = sj.daily_view(spark, paths.daily)
     want = summaries.daily_summary(obs_ops.distinct_observations(rows))
     assert_same_bag(spark_rows(daily)[1], spark_rows(want)[1], digits=6)
 
@@ -166,7 +166,7 @@ def test_points_feed_equals_batch_merge(spark, topic):
     paths = sj.FoldPaths(f"{topic['work']}/points")
     deliver(topic, 4)
     sj._run(sj.start_points_feed(spark, source(topic), paths))
-    got = sj.points_view(st.latest_view(spark, paths.points))
+    got = sj.points_view(st.current_slices(spark, paths.points, "date"))
     want = pt.merge_points(parsed_batch(spark, topic["data"], keep=tuple(BROKER_ORDER)), BROKER_ORDER)
     assert_same_bag(spark_rows(got)[1], spark_rows(want)[1])
 
