@@ -59,6 +59,21 @@ def versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(out)
 
 
+SNAPSHOT_MARKER = "_SNAPSHOT"
+
+
+def snapshots(spark: SparkSession, root: str) -> list[int]:
+    """Versions that hold the whole view (written with a snapshot marker)."""
+    fs, _, jvm = _fs(spark, root)
+    return [v for v in versions(spark, root)
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root}/v={v}/{SNAPSHOT_MARKER}"))]
+
+
+def mark_snapshot(spark: SparkSession, root: str, version: int) -> None:
+    fs, _, jvm = _fs(spark, root)
+    fs.create(jvm.org.apache.hadoop.fs.Path(f"{root}/v={version}/{SNAPSHOT_MARKER}"), True).close()
+
+
 def version_before(spark: SparkSession, root: str, batch_id: int) -> int | None:
     older = [v for v in versions(spark, root) if v < batch_id]
     return older[-1] if older else None
@@ -118,6 +133,10 @@ def current_slices(spark: SparkSession, root: str, slice_col: str, before: int |
     read (pushed into the Parquet scan).
     """
     committed = [v for v in versions(spark, root) if before is None or v < before]
+    snaps = [v for v in snapshots(spark, root) if v in committed]
+    if snaps:
+        # Versions older than the newest full snapshot are superseded.
+        committed = [v for v in committed if v >= snaps[-1]]
     if not committed:
         return None
     df = spark.read.option("basePath", root).parquet(root).where(F.col("v").isin(committed))
@@ -133,16 +152,22 @@ def current_slices(spark: SparkSession, root: str, slice_col: str, before: int |
 
 
 def merge_versioned(spark: SparkSession, root: str, batch_id: int, delta: DataFrame,
-                    keys: list[str], combine: dict[str, Column], slice_col: str | None = None) -> DataFrame:
+                    keys: list[str], combine: dict[str, Column], slice_col: str | None = None,
+                    snapshot_every: int = 50) -> DataFrame:
     """Merge ``delta`` into the view as of the versions before ``batch_id``; write it.
 
     ``combine`` maps each value column to an expression over ``old_<c>``
     and ``new_<c>``.  Keys compare null-safe.  With ``slice_col`` only the
-    slices present in ``delta`` are read, merged and written.
+    slices present in ``delta`` are read, merged and written, except every
+    ``snapshot_every`` batches, when the whole view is written and marked
+    as a snapshot so that readers can skip all older versions.
     """
+    snapshot = slice_col is not None and batch_id > 0 and batch_id % snapshot_every == 0
     if slice_col is None:
         prev = version_before(spark, root, batch_id)
         old = None if prev is None else read_version(spark, root, prev)
+    elif snapshot:
+        old = current_slices(spark, root, slice_col, before=batch_id)
     else:
         touched = [r[0] for r in delta.select(slice_col).distinct().collect()]
         old = current_slices(spark, root, slice_col, before=batch_id, only=touched)
@@ -161,6 +186,8 @@ def merge_versioned(spark: SparkSession, root: str, batch_id: int, delta: DataFr
     if slice_col is not None:
         merged = merged.sortWithinPartitions(slice_col)
     write_version(merged, root, batch_id)
+    if snapshot:
+        mark_snapshot(spark, root, batch_id)
     return read_version(spark, root, batch_id)
 
 

@@ -188,3 +188,19 @@ def test_watermarked_windows_emit_closed_hours_once(spark, odd_dir):
     keys = got.groupBy("city_name", "country", "window_start").count()
     assert keys.where(F.col("count") > 1).count() == 0
     assert got.where(F.col("window_end") != F.col("window_start") + F.expr("INTERVAL 1 HOUR")).count() == 0
+
+
+def test_snapshots_bound_reads_and_keep_results(spark, odd_dir, tmp_path):
+    from stratus.streaming.jobs import _daily_combine, daily_delta
+
+    rows = obs_ops.distinct_observations(parsed_batch(spark, odd_dir)).withColumn(
+        "date", F.to_date("datetime"))
+    parts = rows.randomSplit([1.0, 1.0, 1.0, 1.0, 1.0], seed=5)
+    root = str(tmp_path / "daily")
+    keys = ["city_name", "country", "date"]
+    for i, part in enumerate(parts):
+        st.merge_versioned(spark, root, i, daily_delta(part), keys, _daily_combine(),
+                           slice_col="date", snapshot_every=2)
+    assert st.snapshots(spark, root) == [2, 4]
+    got = sj.daily_view(spark, root)
+    assert_same_bag(spark_rows(got)[1], spark_rows(summaries.daily_summary(rows.drop("date")))[1], digits=6)
