@@ -22,7 +22,7 @@ from stratus.operators import forecast as fc
 from stratus.operators import messages as msg_ops
 from stratus.operators import points as pt
 from stratus.operators import responses as resp_ops
-from stratus.plans.topic_reports import BROKER_ORDER, batch_counts_of
+from stratus.plans.topic_reports import BROKER_ORDER
 from stratus.schemas import (
     DEFAULT_MEASUREMENT,
     FORECAST_BLOCK,
@@ -120,8 +120,13 @@ def ingest_handler(paths: IngestPaths, point_sink: PointSink | None = None,
     rows with a time, then appends every parsed row to the archive.  A
     failing point sink does not stop the archive write; afterwards the
     batch fails (by default) so it is replayed, and the replay replaces its
-    own archive partition instead of adding rows twice.
+    own archive partition instead of adding rows twice.  The batch's counts
+    (received, with a time, points, archived) are gathered with
+    ``observe`` while the sinks are written, without another pass, and
+    stored per batch in ``paths.counts``.
     """
+    from pyspark.sql import Observation
+
     sink = point_sink or line_file_sink(paths.points)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -129,16 +134,28 @@ def ingest_handler(paths: IngestPaths, point_sink: PointSink | None = None,
             return
         batch = batch.persist()
         errors = []
+        seen_points = Observation(f"points_{batch_id}")
+        seen_rows = Observation(f"rows_{batch_id}")
         try:
             try:
-                pts = pt.observation_points(batch, measurement)
+                pts = pt.observation_points(batch, measurement).observe(
+                    seen_points, F.count(F.lit(1)).alias("points"))
                 sink(pts.select(pt.line_protocol(pts).alias("line")), batch_id)
             except Exception as exc:
                 errors.append(("points", exc))
             try:
-                write_batch_partition(batch.select(*OBSERVATION_COLUMNS), paths.archive, batch_id)
+                rows = batch.select(*OBSERVATION_COLUMNS).observe(
+                    seen_rows, F.count(F.lit(1)).alias("rows"), F.count("datetime").alias("with_time"))
+                write_batch_partition(rows, paths.archive, batch_id)
             except Exception as exc:
                 errors.append(("archive", exc))
+            if not errors:
+                counted = seen_rows.get
+                received = int(counted["rows"])
+                counts = batch.sparkSession.createDataFrame(
+                    [(received, int(counted["with_time"]), int(seen_points.get["points"]), received)],
+                    "received long, with_time long, points long, archived long")
+                write_batch_partition(counts, paths.counts, batch_id)
         finally:
             batch.unpersist()
         if errors and fail_on_sink_error:
@@ -172,16 +189,8 @@ def stream_ingest_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def start_batch_counts(spark: SparkSession, source: TopicSource, paths: IngestPaths,
                        trigger: Trigger | None = None) -> StreamingQuery:
-    """Record received / timed / point / archived counts for every batch."""
-    ensure_utc(spark)
-    parsed = msg_ops.parse_observations(read_topic_stream(spark, source), keep=())
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        write_batch_partition(batch_counts_of(batch), paths.counts, batch_id)
-
-    return _start(parsed, handle, paths.checkpoint, trigger)
+    """The ingest stream; its per-batch counts land in ``paths.counts``."""
+    return start_ingest(spark, source, paths, trigger=trigger)
 
 
 def summed_counts(spark: SparkSession, path: str) -> DataFrame:
@@ -191,7 +200,7 @@ def summed_counts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-batch counts of the ingest stream, summed over the run."""
+    """Per-batch counts recorded by the ingest stream, summed over the run."""
     paths = IngestPaths(run_folder(spark, "stream_counts"))
     _run(start_batch_counts(spark, table_topic(data_dir), paths))
     return summed_counts(spark, paths.counts)
