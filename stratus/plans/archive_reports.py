@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stratus.operators import approx, models, quality, summaries
 from stratus.operators import observations as obs_ops
