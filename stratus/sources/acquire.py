@@ -147,3 +147,22 @@ def fetch_forecast(locations: DataFrame, base_url: str = FORECAST_URL, fetcher:
     return blocks.withColumn("block_id", F.xxhash64("location_id", "fetched_at")).select(
         "block_id", "location_id", "city_name", "fetched_at", "start_s", "end_s", "step_s",
         *FORECAST_MEASURES)
+
+
+def fetch_or_reuse(locations: DataFrame, responses: DataFrame, base_url: str, api_key: str = "",
+                   fetcher: Fetcher | None = None, ttl_s: int = 3600, now=None) -> DataFrame:
+    """Answers for every location: a fresh successful response when one is
+    younger than ``ttl_s``, otherwise a new poll.
+
+    Only the locations that need a fetch are polled (a left anti-join on the
+    reuse decision); the reused responses are unioned back by name.
+    """
+    from stratus.operators.feeds import response_reuse
+
+    decision = response_reuse(locations, responses, now=now, ttl_s=ttl_s)
+    stale = locations.join(decision.where(F.col("needs_fetch")).select("location_id"), "location_id", "left_semi")
+    reused = responses.join(
+        decision.where(~F.col("needs_fetch")).select(F.col("reused_response_id").alias("response_id")),
+        "response_id", "left_semi",
+    ).select("location_id", "city_name", "lat", "lon", "fetched_at", "status", "body")
+    return fetch_current(stale, base_url, api_key, fetcher).unionByName(reused)

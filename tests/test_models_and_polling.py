@@ -103,3 +103,23 @@ def test_poll_stream_runs_ticks(spark, tmp_path):
     counter.wait(q)
     got = spark.read.parquet(f"{tmp_path}/responses")
     assert got.where("batch_id < 2").count() == 4
+
+
+def test_fetch_or_reuse_polls_only_stale_locations(spark):
+    from stratus.sources.acquire import fetch_or_reuse
+
+    now = dt.datetime(2025, 1, 1, 12, 0, 0)
+    locs = spark.createDataFrame([(1, "A", 1.0, 1.0), (2, "B", 3.0, 3.0), (3, "C", 4.0, 4.0)],
+                                 "location_id long, name string, lat double, lon double")
+    # Made-up earlier polls: a fresh success for A, a stale one for B, a fresh failure for C.
+    responses = spark.createDataFrame(
+        [(10, 1, "A", 1.0, 1.0, now - dt.timedelta(minutes=5), 200, "{}"),
+         (11, 2, "B", 3.0, 3.0, now - dt.timedelta(hours=2), 200, "{}"),
+         (12, 3, "C", 4.0, 4.0, now - dt.timedelta(minutes=1), 500, "x")],
+        "response_id long, location_id long, city_name string, lat double, lon double, "
+        "fetched_at timestamp, status int, body string")
+    got = {r.location_id: r for r in fetch_or_reuse(locs, responses, "https://svc/x", fetcher=fake_service,
+                                                    now=now).collect()}
+    assert set(got) == {1, 2, 3}
+    assert got[1].fetched_at == now - dt.timedelta(minutes=5)
+    assert got[2].fetched_at > now and got[3].fetched_at > now
