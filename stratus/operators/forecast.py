@@ -155,8 +155,12 @@ def _canonical(arr: str) -> Column:
 def cache_repeats(blocks: DataFrame, window_s: int = 3600) -> DataFrame:
     """Blocks repeating an earlier same-content answer within ``window_s``.
 
-    Blocks are partitioned by their content; inside a partition a range
-    frame over the fetch time finds the latest strictly earlier answer.
+    An earlier answer A of block B lies in B's time bucket (of ``window_s``)
+    or the one before.  Each block therefore appears in its own bucket and,
+    as a candidate only, in the next one; a range frame over (content,
+    bucket) then finds the latest strictly earlier answer.  A content that
+    is resent very often is split over its buckets instead of landing in
+    one task.
     """
     from pyspark.sql import Window
 
@@ -165,10 +169,14 @@ def cache_repeats(blocks: DataFrame, window_s: int = 3600) -> DataFrame:
         "block_id", "location_id", "start_s", "end_s", "step_s",
         F.unix_micros("fetched_at").alias("_t"),
         *[_canonical(m).alias(f"_c_{m}") for m in FORECAST_MEASURES],
-    )
-    w = Window.partitionBy(*content).orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
+    ).withColumn("_bucket", F.floor(F.col("_t") / (window_s * _MICROS)))
+    own = keyed.withColumn("_is_b", F.lit(True))
+    carried = keyed.withColumn("_bucket", F.col("_bucket") + 1).withColumn("_is_b", F.lit(False))
+    w = (Window.partitionBy(*content, "_bucket").orderBy("_t")
+         .rangeBetween(Window.unboundedPreceding, -1))
     prev = F.max(F.struct(F.col("_t"), F.col("block_id"))).over(w)
-    found = keyed.select("block_id", "_t", prev.alias("_prev")).where(F.col("_prev").isNotNull())
+    found = (own.unionByName(carried).select("block_id", "_t", "_is_b", prev.alias("_prev"))
+             .where(F.col("_is_b") & F.col("_prev").isNotNull()))
     gap_us = F.col("_t") - F.col("_prev._t")
     return found.where(gap_us <= window_s * _MICROS).select(
         "block_id", F.col("_prev.block_id").alias("previous_block_id"),

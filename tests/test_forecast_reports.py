@@ -150,3 +150,17 @@ def test_cache_repeats(spark, data_dir):
                              int((b["fetched_at"] - a["fetched_at"]).total_seconds() // 1)))
     _, actual = spark_rows(fr.forecast_cache_repeats(spark, data_dir))
     assert_same_bag(actual, expected)
+
+
+def test_cache_repeats_across_buckets(spark):
+    from stratus.operators.forecast import cache_repeats
+
+    # Made-up answers with one content fetched repeatedly over several hours.
+    base = dt.datetime(2025, 1, 1, 0, 30)
+    arr = [1.0, float("nan"), None]
+    rows = [(i, 7, "X", base + dt.timedelta(seconds=s), 0, 3, 1, *([arr] * 12))
+            for i, s in enumerate([0, 1800, 3000, 5000, 9000, 9000])]
+    schema = ("block_id long, location_id long, city_name string, fetched_at timestamp, start_s long, "
+              "end_s long, step_s long, " + ", ".join(f"{m} array<double>" for m in FORECAST_MEASURES))
+    got = sorted(tuple(r) for r in cache_repeats(spark.createDataFrame(rows, schema)).collect())
+    assert got == [(1, 0, 1800), (2, 1, 1200), (3, 2, 2000)]
