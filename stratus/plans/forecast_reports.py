@@ -63,3 +63,84 @@ def forecast_error_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_skill_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean absolute error and bias by forecast lead day."""
     return fc.skill_by_lead(_errors(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# SQL over the tables (DuckDB dialect).
+
+_MEASURES = ["temperature_2m", "relative_humidity_2m", "rain", "wind_speed_10m", "wind_direction_10m",
+             "visibility", "precipitation_probability", "apparent_temperature", "cloud_cover",
+             "cloud_cover_low", "cloud_cover_mid", "cloud_cover_high"]
+
+_AXIS = """
+  SELECT *, CASE WHEN end_s <= start_s THEN 0
+                 WHEN step_s > 0 THEN CAST(ceil(CAST(end_s - start_s AS DOUBLE) / step_s) AS BIGINT)
+            END AS n
+  FROM forecast_blocks
+"""
+
+_MISSING = " OR ".join(f"{m} IS NULL" for m in _MEASURES)
+_MISMATCH = " OR ".join(f"n IS NULL OR len({m}) <> n" for m in _MEASURES)
+
+FORECAST_BLOCK_REJECTS_SQL = f"""
+SELECT block_id, location_id,
+       CASE WHEN {_MISSING} THEN 'missing_array' ELSE 'length_mismatch' END AS reason
+FROM ({_AXIS}) b
+WHERE ({_MISSING}) OR ({_MISMATCH})
+"""
+
+_ROWS = f"""
+SELECT block_id, location_id, city_name, fetched_at, to_timestamp(start_s + k * step_s) AS datetime,
+       {", ".join(f"{m}[k + 1] AS {m}" for m in _MEASURES)}
+FROM (SELECT * FROM ({_AXIS}) b WHERE NOT ({_MISSING}) AND NOT ({_MISMATCH})) v,
+     range(v.n) AS t(k)
+"""
+
+FORECAST_ROWS_SQL = f"""
+SELECT block_id, location_id, city_name, datetime, {", ".join(_MEASURES)} FROM ({_ROWS}) r
+"""
+
+LATEST_FORECAST_PER_HOUR_SQL = f"""
+SELECT location_id, datetime, block_id, city_name, fetched_at, {", ".join(_MEASURES)}
+FROM (SELECT *, row_number() OVER (PARTITION BY location_id, datetime
+                                   ORDER BY fetched_at DESC, block_id DESC) AS rn
+      FROM ({_ROWS}) r) x
+WHERE rn = 1
+"""
+
+FORECAST_DAILY_OUTLOOK_SQL = f"""
+SELECT location_id, CAST(timezone('UTC', datetime) AS DATE) AS date, arg_max(city_name, datetime) AS city_name,
+       count(*) AS steps, max(temperature_2m) AS high_temp, min(temperature_2m) AS low_temp,
+       sum(rain) AS total_rain, max(precipitation_probability) AS max_precip_prob
+FROM ({LATEST_FORECAST_PER_HOUR_SQL}) l
+GROUP BY location_id, CAST(timezone('UTC', datetime) AS DATE)
+"""
+
+_ERRORS = f"""
+WITH obs AS (
+  SELECT city_name, date_trunc('hour', timezone('UTC', datetime)) AS hour,
+         avg(temperature) AS observed_temp, count(*) AS readings
+  FROM (SELECT DISTINCT * FROM (SELECT city_name, datetime, temperature, humidity, wind_speed,
+          cloud_cover, visibility, air_pressure, air_pressure_sea_level, air_pressure_ground_level,
+          apparent_temperature, wind_direction, rain, country FROM observations) o) d
+  WHERE datetime IS NOT NULL AND temperature IS NOT NULL AND NOT isnan(temperature)
+  GROUP BY city_name, date_trunc('hour', timezone('UTC', datetime))),
+fc AS (
+  SELECT location_id, timezone('UTC', datetime) AS hour, city_name, fetched_at,
+         temperature_2m AS forecast_temp
+  FROM ({LATEST_FORECAST_PER_HOUR_SQL}) l
+  WHERE epoch_us(datetime) % 3600000000 = 0 AND temperature_2m IS NOT NULL AND NOT isnan(temperature_2m))
+SELECT fc.location_id, fc.hour, fc.city_name, fc.forecast_temp, obs.observed_temp, obs.readings,
+       fc.forecast_temp - obs.observed_temp AS error, fc.fetched_at
+FROM fc JOIN obs ON fc.city_name = obs.city_name AND fc.hour = obs.hour
+"""
+
+FORECAST_ERROR_HOURLY_SQL = f"""
+SELECT location_id, hour, city_name, forecast_temp, observed_temp, readings, error FROM ({_ERRORS}) e
+"""
+
+FORECAST_SKILL_BY_LEAD_SQL = f"""
+SELECT CAST(floor((epoch(hour) - epoch(timezone('UTC', fetched_at))) / 86400) AS BIGINT) AS lead_day,
+       count(*) AS pairs, avg(abs(error)) AS mean_abs_error, avg(error) AS bias
+FROM ({_ERRORS}) e GROUP BY 1
+"""

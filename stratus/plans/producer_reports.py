@@ -130,3 +130,48 @@ UNION ALL
 SELECT location_id, 'shared_name' FROM locations
 WHERE name IN (SELECT name FROM locations GROUP BY name HAVING count(DISTINCT location_id) > 1)
 """
+
+_SECTIONS = ["main", "wind", "clouds", "sys", "rain"]
+_BAD_SECTION = " OR ".join(
+    f"coalesce(json_type(body, '$.{s}') <> 'OBJECT', false)" for s in _SECTIONS)
+
+_REASONS = f"""
+SELECT *, CASE
+    WHEN status IS NULL THEN 'no_response'
+    WHEN status < 200 OR status >= 400 THEN 'http_error'
+    WHEN body IS NULL OR NOT coalesce(json_valid(body), false)
+         OR coalesce(json_type(body), '') <> 'OBJECT' THEN 'not_json_object'
+    WHEN {_BAD_SECTION} THEN 'bad_section'
+  END AS reason
+FROM responses
+"""
+
+REJECTED_RESPONSES_SQL = f"""
+SELECT response_id, location_id, reason FROM ({_REASONS}) r WHERE reason IS NOT NULL
+"""
+
+_NUM = "TRY_CAST(json_extract_string(body, '{path}') AS DOUBLE)"
+
+
+def _num(path: str) -> str:
+    return _NUM.format(path=path)
+
+
+NORMALIZE_CURRENT_SQL = f"""
+SELECT response_id, city_name,
+       CASE WHEN TRY_CAST(json_extract_string(body, '$.dt') AS BIGINT) IS NOT NULL
+             AND TRY_CAST(json_extract_string(body, '$.timezone') AS BIGINT) IS NOT NULL
+            THEN to_timestamp(TRY_CAST(json_extract_string(body, '$.dt') AS BIGINT))
+            ELSE fetched_at END AS datetime,
+       {_num('$.main.temp')} AS temperature, {_num('$.main.humidity')} AS humidity,
+       {_num('$.wind.speed')} AS wind_speed, {_num('$.clouds.all')} AS cloud_cover,
+       {_num('$.visibility')} AS visibility, {_num('$.main.pressure')} AS air_pressure,
+       {_num('$.main.sea_level')} AS air_pressure_sea_level,
+       {_num('$.main.grnd_level')} AS air_pressure_ground_level,
+       {_num('$.main.feels_like')} AS apparent_temperature, {_num('$.wind.deg')} AS wind_direction,
+       CASE WHEN json_type(body, '/rain/1h') IS NULL THEN 0.0
+            WHEN json_type(body, '/rain/1h') = 'NULL' THEN NULL
+            ELSE {_num('/rain/1h')} END AS rain,
+       json_extract_string(body, '$.sys.country') AS country
+FROM ({_REASONS}) r WHERE reason IS NULL
+"""

@@ -164,3 +164,17 @@ def test_cache_repeats_across_buckets(spark):
               "end_s long, step_s long, " + ", ".join(f"{m} array<double>" for m in FORECAST_MEASURES))
     got = sorted(tuple(r) for r in cache_repeats(spark.createDataFrame(rows, schema)).collect())
     assert got == [(1, 0, 1800), (2, 1, 1200), (3, 2, 2000)]
+
+
+@pytest.mark.parametrize("job,sql", [
+    (fr.forecast_rows, fr.FORECAST_ROWS_SQL),
+    (fr.forecast_block_rejects, fr.FORECAST_BLOCK_REJECTS_SQL),
+    (fr.latest_forecast_per_hour, fr.LATEST_FORECAST_PER_HOUR_SQL),
+    (fr.forecast_daily_outlook, fr.FORECAST_DAILY_OUTLOOK_SQL),
+    (fr.forecast_error_hourly, fr.FORECAST_ERROR_HOURLY_SQL),
+    (fr.forecast_skill_by_lead, fr.FORECAST_SKILL_BY_LEAD_SQL),
+], ids=["rows", "rejects", "latest", "outlook", "error", "skill"])
+def test_matches_sql(spark, data_dir, job, sql):
+    from .compare import assert_matches_sql
+
+    assert_matches_sql(job(spark, data_dir), data_dir, sql)

@@ -128,7 +128,9 @@ def test_request_urls(spark, data_dir):
     (pr.feed_freshness, pr.FEED_FRESHNESS_SQL),
     (pr.response_reuse, pr.RESPONSE_REUSE_SQL),
     (pr.location_catalog_check, pr.LOCATION_CATALOG_CHECK_SQL),
-], ids=["status", "freshness", "reuse", "catalog"])
+    (pr.rejected_responses, pr.REJECTED_RESPONSES_SQL),
+    (pr.normalize_current, pr.NORMALIZE_CURRENT_SQL),
+], ids=["status", "freshness", "reuse", "catalog", "rejected", "normalize"])
 def test_matches_sql(spark, data_dir, job, sql):
     assert_matches_sql(job(spark, data_dir), data_dir, sql)
 
