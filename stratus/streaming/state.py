@@ -106,7 +106,6 @@ def fold_new_distinct(spark: SparkSession, rows: DataFrame, batch_id: int, store
     batch = rows.select(*OBSERVATION_COLUMNS).distinct().withColumn("date", utc_date(F.col("datetime")))
     batch = batch.persist()
     dates = [r[0] for r in batch.select("date").distinct().collect()]
-    new = batch
     if dates and path_exists(spark, store):
         known = [d for d in dates if d is not None]
         date_filter = F.col("date").isin(known) if known else F.lit(False)
@@ -114,11 +113,14 @@ def fold_new_distinct(spark: SparkSession, rows: DataFrame, batch_id: int, store
             date_filter = date_filter | F.col("date").isNull()
         seen = (spark.read.schema(STORE_SCHEMA).parquet(store)
                 .where(date_filter & (F.col("batch_id") < batch_id)))
-        new = batch.join(seen, null_safe_on(batch, seen, OBSERVATION_COLUMNS + ["date"]), "left_anti")
-    new = new.persist()
-    write_batch_partition(new.sortWithinPartitions("date"), store, batch_id)
-    batch.unpersist()
-    return new
+        new = batch.join(seen, null_safe_on(batch, seen, OBSERVATION_COLUMNS + ["date"]), "left_anti").persist()
+        write_batch_partition(new.sortWithinPartitions("date"), store, batch_id)
+        batch.unpersist()
+        return new
+    # Nothing stored yet: every row of the batch is new, and ``batch`` stays
+    # cached for the caller (it unpersists what is returned).
+    write_batch_partition(batch.sortWithinPartitions("date"), store, batch_id)
+    return batch
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
