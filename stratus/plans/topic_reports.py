@@ -11,6 +11,7 @@ from stratus.operators.messages import parsed_struct
 from stratus.schemas import DEFAULT_MEASUREMENT, OBSERVATION_COLUMNS
 from stratus.session import ensure_utc
 from stratus.sources import read_table
+from stratus.sources.tables import spread_for_cpu
 
 # Broker order of messages: append time, then partition, then offset.
 BROKER_ORDER = ["timestamp", "partition", "offset"]
@@ -18,7 +19,7 @@ BROKER_ORDER = ["timestamp", "partition", "offset"]
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
-    return read_table(spark, data_dir, "messages")
+    return spread_for_cpu(read_table(spark, data_dir, "messages"))
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
