@@ -33,6 +33,7 @@ from stratus.schemas import (
 )
 from stratus.session import ensure_utc, run_folder
 from stratus.sinks import write_batch_partition, write_lines
+from stratus.sources.tables import spread_for_cpu
 from stratus.sources.topic import TopicSource, read_topic_stream, table_topic
 from stratus.streaming import state as st
 
@@ -53,6 +54,15 @@ def _run(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
+def parsed_batch(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Parse one micro-batch of messages, spread over all cores first.
+
+    A source with few partitions (a small file, a topic with few
+    partitions) would otherwise parse the whole batch in a few tasks.
+    """
+    return msg_ops.parse_observations(spread_for_cpu(raw), keep=keep)
+
+
 def _table_stream(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
     return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
             .parquet(data_dir))
@@ -129,10 +139,10 @@ def ingest_handler(paths: IngestPaths, point_sink: PointSink | None = None,
 
     sink = point_sink or line_file_sink(paths.points)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
+    def handle(raw: DataFrame, batch_id: int) -> None:
+        if raw.isEmpty():
             return
-        batch = batch.persist()
+        batch = parsed_batch(raw, ("partition", "offset")).persist()
         errors = []
         seen_points = Observation(f"points_{batch_id}")
         seen_rows = Observation(f"rows_{batch_id}")
@@ -168,8 +178,8 @@ def start_ingest(spark: SparkSession, source: TopicSource, paths: IngestPaths,
                  point_sink: PointSink | None = None, trigger: Trigger | None = None) -> StreamingQuery:
     """Topic -> parse with the fixed schema -> points and archive."""
     ensure_utc(spark)
-    parsed = msg_ops.parse_observations(read_topic_stream(spark, source), keep=("partition", "offset"))
-    return _start(parsed, ingest_handler(paths, point_sink), paths.checkpoint, trigger)
+    return _start(read_topic_stream(spark, source), ingest_handler(paths, point_sink),
+                  paths.checkpoint, trigger)
 
 
 def read_archive_output(spark: SparkSession, path: str) -> DataFrame:
@@ -317,10 +327,10 @@ def _daily_combine():
 def fold_handler(spark: SparkSession, paths: FoldPaths, views: tuple[str, ...]):
     """Per batch: add new distinct rows to the store and fold them into views."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
+    def handle(raw: DataFrame, batch_id: int) -> None:
+        if raw.isEmpty():
             return
-        fold_batch(spark, paths, batch, batch_id, views)
+        fold_batch(spark, paths, parsed_batch(raw), batch_id, views)
 
     return handle
 
@@ -342,8 +352,8 @@ def fold_batch(spark: SparkSession, paths: FoldPaths, rows: DataFrame, batch_id:
 def start_fold(spark: SparkSession, source: TopicSource, paths: FoldPaths, views: tuple[str, ...],
                trigger: Trigger | None = None) -> StreamingQuery:
     ensure_utc(spark)
-    parsed = msg_ops.parse_observations(read_topic_stream(spark, source), keep=())
-    return _start(parsed, fold_handler(spark, paths, views), paths.checkpoint, trigger)
+    return _start(read_topic_stream(spark, source), fold_handler(spark, paths, views),
+                  paths.checkpoint, trigger)
 
 
 def stream_dedup_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -417,18 +427,17 @@ def latest_candidates(rows: DataFrame) -> DataFrame:
 def start_latest_conditions(spark: SparkSession, source: TopicSource, paths: FoldPaths,
                             trigger: Trigger | None = None) -> StreamingQuery:
     ensure_utc(spark)
-    parsed = msg_ops.parse_observations(read_topic_stream(spark, source), keep=())
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
+    def handle(raw: DataFrame, batch_id: int) -> None:
+        if raw.isEmpty():
             return
-        current = latest_candidates(batch)
+        current = latest_candidates(parsed_batch(raw))
         prev = st.version_before(spark, paths.latest, batch_id)
         if prev is not None:
             current = latest_candidates(st.read_version(spark, paths.latest, prev).unionByName(current))
         st.write_version(current, paths.latest, batch_id)
 
-    return _start(parsed, handle, paths.checkpoint, trigger)
+    return _start(read_topic_stream(spark, source), handle, paths.checkpoint, trigger)
 
 
 def stream_latest_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -474,17 +483,17 @@ def start_points_feed(spark: SparkSession, source: TopicSource, paths: FoldPaths
                       trigger: Trigger | None = None) -> StreamingQuery:
     """Keep merged points current; each field keeps its latest value by broker order."""
     ensure_utc(spark)
-    parsed = msg_ops.parse_observations(read_topic_stream(spark, source), keep=tuple(BROKER_ORDER))
     combine = {"points": st.add_counts("points"),
                **{f"f_{m}": st.keep_greatest(f"f_{m}") for m in MEASURES}}
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
+    def handle(raw: DataFrame, batch_id: int) -> None:
+        if raw.isEmpty():
             return
+        batch = parsed_batch(raw, tuple(BROKER_ORDER))
         st.merge_versioned(spark, paths.points, batch_id, _point_delta(batch),
                            ["date", "time", "city_name", "country"], combine, slice_col="date")
 
-    return _start(parsed, handle, paths.checkpoint, trigger)
+    return _start(read_topic_stream(spark, source), handle, paths.checkpoint, trigger)
 
 
 def stream_points_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -165,6 +165,9 @@ def merge_versioned(spark: SparkSession, root: str, batch_id: int, delta: DataFr
     as a snapshot so that readers can skip all older versions.
     """
     snapshot = slice_col is not None and batch_id > 0 and batch_id % snapshot_every == 0
+    if slice_col is not None:
+        # Read twice (its slices, then the merge): computed once.
+        delta = delta.persist()
     if slice_col is None:
         prev = version_before(spark, root, batch_id)
         old = None if prev is None else read_version(spark, root, prev)
@@ -190,6 +193,8 @@ def merge_versioned(spark: SparkSession, root: str, batch_id: int, delta: DataFr
     write_version(merged, root, batch_id)
     if snapshot:
         mark_snapshot(spark, root, batch_id)
+    if slice_col is not None:
+        delta.unpersist()
     return read_version(spark, root, batch_id)
 
 

@@ -16,6 +16,7 @@ from stratus.plans.topic_reports import BROKER_ORDER
 from stratus.sources import read_table
 from stratus.sources.topic import TopicSource
 from stratus.streaming import jobs as sj
+from stratus.schemas import MESSAGE
 from stratus.streaming import state as st
 
 from .compare import assert_same_bag, spark_rows
@@ -92,8 +93,7 @@ def test_empty_batch_touches_no_sink(spark, tmp_path):
     paths = sj.IngestPaths(str(tmp_path / "empty"))
     called = []
     handler = sj.ingest_handler(paths, point_sink=lambda lines, b: called.append(b))
-    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in st.OBSERVATION.fields)
-    empty = spark.createDataFrame([], f"partition int, offset long, {columns}")
+    empty = spark.createDataFrame([], MESSAGE)
     handler(empty, 0)
     assert not called and not os.path.exists(paths.archive)
 
