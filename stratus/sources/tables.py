@@ -26,10 +26,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Read an observation archive (a Parquet folder) with the observation schema."""
-    from stratus.schemas import OBSERVATION
+    """Read an observation archive (a Parquet folder) as its 14 columns.
 
-    return spark.read.schema(OBSERVATION).parquet(path)
+    Partition columns of the folder layout (``batch_id``, ``date``) are
+    dropped, so bookkeeping never takes part in comparisons of rows.
+    """
+    from stratus.schemas import OBSERVATION, OBSERVATION_COLUMNS
+
+    return spark.read.schema(OBSERVATION).parquet(path).select(*OBSERVATION_COLUMNS)
 
 
 def spread_for_cpu(df: DataFrame) -> DataFrame:

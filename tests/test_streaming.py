@@ -204,3 +204,16 @@ def test_snapshots_bound_reads_and_keep_results(spark, odd_dir, tmp_path):
     assert st.snapshots(spark, root) == [2, 4]
     got = sj.daily_view(spark, root)
     assert_same_bag(spark_rows(got)[1], spark_rows(summaries.daily_summary(rows.drop("date")))[1], digits=6)
+
+
+def test_views_refresh_from_the_ingested_archive(spark, topic):
+    from stratus.plans.jobs import ViewTargets, refresh_summary_views
+
+    paths = sj.IngestPaths(f"{topic['work']}/ingest_then_refresh")
+    deliver(topic, 4)
+    sj._run(sj.start_ingest(spark, source(topic), paths))
+    targets = ViewTargets(f"{topic['work']}/views/city", f"{topic['work']}/views/daily")
+    assert refresh_summary_views(spark, paths.archive, targets)
+    want = summaries.city_summary(obs_ops.distinct_observations(parsed_batch(spark, topic["data"])))
+    got = spark.read.parquet(targets.city_path)
+    assert_same_bag(spark_rows(got)[1], spark_rows(want)[1])
