@@ -217,3 +217,36 @@ def test_views_refresh_from_the_ingested_archive(spark, topic):
     want = summaries.city_summary(obs_ops.distinct_observations(parsed_batch(spark, topic["data"])))
     got = spark.read.parquet(targets.city_path)
     assert_same_bag(spark_rows(got)[1], spark_rows(want)[1])
+
+
+def _message_rows(spark, readings, first_offset):
+    import json
+
+    from stratus.schemas import MESSAGE
+
+    rows = []
+    for i, (city, when, temp) in enumerate(readings):
+        # Made-up topic messages for the test.
+        value = json.dumps({"city_name": city, "datetime": when.isoformat() + "+00:00",
+                            "temperature": temp, "country": "ZZ"}).encode()
+        rows.append((None, bytearray(value), "weather-data", 0, first_offset + i, when, 0))
+    return spark.createDataFrame(rows, MESSAGE)
+
+
+def test_watermark_drops_late_hours_and_emits_each_once(spark, tmp_path):
+    import datetime as dt
+
+    base = dt.datetime(2025, 1, 1)
+    live = tmp_path / "live"
+    first = [("A", base + dt.timedelta(minutes=20 * i), 10.0) for i in range(3 * 6)]  # hours 0..5
+    _message_rows(spark, first, 0).coalesce(1).write.parquet(str(live / "b0"))
+    root = str(tmp_path / "windows")
+    src = TopicSource(path=str(live / "*"), options={"maxFilesPerTrigger": "1"})
+    sj._run(sj.start_hourly_windows(spark, src, root))
+    late = [("A", base + dt.timedelta(minutes=5), 99.0),            # hour 0: far behind the watermark
+            ("A", base + dt.timedelta(hours=9), 12.0)]               # moves the watermark on
+    _message_rows(spark, late, 100).coalesce(1).write.parquet(str(live / "b1"))
+    sj._run(sj.start_hourly_windows(spark, src, root))
+    out = {r.window_start: r for r in spark.read.parquet(f"{root}/windows").collect()}
+    assert out[base].readings == 3 and out[base].max_temp == 10.0
+    assert sorted(out) == [base + dt.timedelta(hours=h) for h in range(6)]
