@@ -250,3 +250,33 @@ def test_watermark_drops_late_hours_and_emits_each_once(spark, tmp_path):
     out = {r.window_start: r for r in spark.read.parquet(f"{root}/windows").collect()}
     assert out[base].readings == 3 and out[base].max_temp == 10.0
     assert sorted(out) == [base + dt.timedelta(hours=h) for h in range(6)]
+
+
+def test_producer_stream_restart_publishes_each_response_once(spark, odd_dir, tmp_path):
+    from stratus.operators import responses as resp_ops
+    from stratus.schemas import RESPONSE
+
+    staged = str(tmp_path / "staged")
+    read_table(spark, odd_dir, "responses").repartitionByRange(3, "fetched_at").write.parquet(staged)
+    files = sorted(f for f in os.listdir(staged) if f.endswith(".parquet"))
+    live = tmp_path / "live"
+    live.mkdir()
+    root = str(tmp_path / "producer")
+
+    def run(upto):
+        for i, f in enumerate(files[:upto]):
+            dst = live / f"part-{i}.parquet"
+            if not dst.exists():
+                os.link(os.path.join(staged, f), dst)
+        stream = spark.readStream.schema(RESPONSE).option("maxFilesPerTrigger", "1").parquet(str(live))
+        sj._run(sj.start_normalize_responses(spark, stream, root))
+
+    run(1)
+    run(3)
+    run(3)
+    responses = read_table(spark, odd_dir, "responses")
+    got = spark.read.parquet(f"{root}/topic").select("response_id", "key", "value")
+    want = resp_ops.encode_messages(resp_ops.accepted_payloads(responses))
+    assert_same_bag(spark_rows(got)[1], spark_rows(want)[1])
+    rejected = spark.read.parquet(f"{root}/rejected").select("response_id", "location_id", "reason")
+    assert_same_bag(spark_rows(rejected)[1], spark_rows(resp_ops.rejected_responses(responses))[1])
