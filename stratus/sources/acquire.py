@@ -61,13 +61,13 @@ def fetch_current(locations: DataFrame, base_url: str, api_key: str = "",
 
     Returns ``location_id, city_name, lat, lon, fetched_at, status, body``;
     a location without coordinates or without an answer gets null status
-    and body.
+    and body.  Locations are dealt over ``tasks`` tasks (default: all
+    cores), each with up to ``CONCURRENT_REQUESTS`` requests in flight.
     """
     get = fetcher or http_get
     urls = request_urls(locations, base_url).join(
         locations.select("location_id", F.col("name").alias("city_name"), "lat", "lon"), "location_id")
-    if tasks:
-        urls = urls.repartition(tasks)
+    urls = urls.repartition(tasks or urls.sparkSession.sparkContext.defaultParallelism)
 
     def one(rec) -> tuple:
         status, body = (None, None)
@@ -122,7 +122,7 @@ def fetch_forecast(locations: DataFrame, base_url: str = FORECAST_URL, fetcher:
     arrays = ", ".join(f"{m} array<double>" for m in FORECAST_MEASURES)
     schema = ("location_id long, city_name string, fetched_at timestamp, start_s long, end_s long, "
               f"step_s long, {arrays}")
-    spread = locations.repartition(tasks) if tasks else locations
+    spread = locations.repartition(tasks or locations.sparkSession.sparkContext.defaultParallelism)
 
     def one(rec) -> dict | None:
         if pd.isna(rec.lat) or pd.isna(rec.lon):
