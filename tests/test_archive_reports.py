@@ -98,3 +98,16 @@ def test_history_sample_is_bernoulli(spark, mid_dir):
     assert abs(n - mean) <= 4 * math.sqrt(mean * 0.95) + 1
     again = ar.history_sample(spark, mid_dir, fraction=0.05, seed=7)
     assert sorted(map(str, sample.collect())) == sorted(map(str, again.collect()))
+
+
+def test_history_sample_keeps_the_hot_city_share(spark, mid_dir):
+    from pyspark.sql import functions as F
+
+    archive = spark.read.parquet(f"{mid_dir}/observations.parquet")
+    top = archive.groupBy("city_name").count().orderBy(F.desc("count")).first()
+    share_in = top["count"] / archive.count()
+    sample = ar.history_sample(spark, mid_dir, fraction=0.1, seed=11)
+    n = sample.count()
+    assert n >= 1000
+    share_out = sample.where(F.col("city_name").eqNullSafe(top["city_name"])).count() / n
+    assert abs(share_out - share_in) <= 0.05
