@@ -44,7 +44,11 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     round-robin to that many tasks first.  Large inputs already split into
     more tasks than cores and are left as they are.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        scan_tasks = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as is
+        return df
+    if scan_tasks < cores:
         return df.repartition(cores)
     return df
