@@ -98,25 +98,28 @@ def write_lines(lines: DataFrame, path: str) -> None:
 
 
 def send_lines(lines: DataFrame, url: str, token: str | None = None, chunk: int = 5000,
-               timeout_s: float = 30.0) -> None:
+               timeout_s: float = 30.0, poster=None) -> None:
     """Send lines to a time-series store's HTTP write endpoint.
 
     Each partition posts its lines in chunks of ``chunk`` lines, so no
     batch is collected to the driver and request sizes stay bounded.
+    ``poster(url, headers, lines, timeout_s)`` does one request (HTTP POST
+    by default).
     """
     headers = {"Content-Type": "text/plain; charset=utf-8"}
     if token:
         headers["Authorization"] = f"Token {token}"
+    send = poster or _post
 
     def post(rows):
         buf = []
         for row in rows:
             buf.append(row.line)
             if len(buf) >= chunk:
-                _post(url, headers, buf, timeout_s)
+                send(url, headers, buf, timeout_s)
                 buf = []
         if buf:
-            _post(url, headers, buf, timeout_s)
+            send(url, headers, buf, timeout_s)
 
     lines.select("line").foreachPartition(post)
 

@@ -91,3 +91,27 @@ def test_backfill_merges_by_identity(spark, odd_dir, tmp_path):
             assert got[ident][name] in [f[name] for f in fields_list if name in f]
     lines = spark.read.text(str(tmp_path / "store")).count()
     assert lines == len(groups)
+
+
+def test_send_lines_posts_bounded_chunks_from_tasks(spark, tmp_path):
+    import json
+    import uuid
+
+    from stratus.sinks import send_lines
+
+    out = tmp_path / "posts"
+    out.mkdir()
+    folder = str(out)
+
+    def record(url, headers, lines, timeout_s):
+        # Stands in for the store's write endpoint: one file per request.
+        with open(f"{folder}/{uuid.uuid4().hex}.json", "w") as fh:
+            json.dump({"url": url, "auth": headers.get("Authorization"), "lines": lines}, fh)
+
+    lines = spark.range(0, 2500, numPartitions=3).selectExpr("concat('m v=', id, ' 1') AS line")
+    # "t0" is a made-up token for the test.
+    send_lines(lines, "https://store/write", token="t0", chunk=400, poster=record)
+    posts = [json.loads(p.read_text()) for p in out.iterdir()]
+    assert all(len(p["lines"]) <= 400 and p["auth"] == "Token t0" for p in posts)
+    sent = sorted(line for p in posts for line in p["lines"])
+    assert sent == sorted(f"m v={i} 1" for i in range(2500))
