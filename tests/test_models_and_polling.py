@@ -66,6 +66,7 @@ def fake_service(url):
 def test_fetch_current_polls_every_location(spark):
     locs = spark.createDataFrame([(1, "A", 1.0, 1.0), (2, "B", 2.0, 2.0), (3, "C", None, 3.0)],
                                  "location_id long, name string, lat double, lon double")
+    # "k" is a made-up access key for the test.
     rows = {r.location_id: r for r in fetch_current(locs, "https://svc/x", "k", fake_service, tasks=2).collect()}
     assert rows[1].status == 200 and json.loads(rows[1].body)["main"]["temp"] == 1.5
     assert rows[2].status == 500 and rows[3].status is None and rows[3].body is None
