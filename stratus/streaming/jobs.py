@@ -325,7 +325,11 @@ def _daily_combine():
 
 
 def fold_handler(spark: SparkSession, paths: FoldPaths, views: tuple[str, ...]):
-    """Per batch: add new distinct rows to the store and fold them into views."""
+    """Per batch: add new distinct rows to the store and fold them into views.
+
+    Each batch publishes its updated rows as a new version of each view:
+    the whole city view, and every city-day of the dates the batch touched.
+    """
 
     def handle(raw: DataFrame, batch_id: int) -> None:
         if raw.isEmpty():
