@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import sys
 import urllib.request
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 
+from pyspark import cloudpickle as _cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -130,3 +132,8 @@ def _post(url: str, headers: dict[str, str], lines: list[str], timeout_s: float)
     with urllib.request.urlopen(req, timeout=timeout_s) as resp:
         if resp.status >= 300:
             raise RuntimeError(f"point store answered {resp.status}")
+
+
+# The functions of this module run inside Python tasks.  Pickling them by
+# value lets executors run them without the package being installed there.
+_cloudpickle.register_pickle_by_value(sys.modules[__name__])

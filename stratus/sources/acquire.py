@@ -10,15 +10,17 @@ access key is appended inside the task and never lands in a column.
 from __future__ import annotations
 
 import json
+import sys
 import time
 import urllib.error
-from concurrent.futures import ThreadPoolExecutor
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 import pandas as pd
+from pyspark import cloudpickle as _cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -166,3 +168,8 @@ def fetch_or_reuse(locations: DataFrame, responses: DataFrame, base_url: str, ap
         "response_id", "left_semi",
     ).select("location_id", "city_name", "lat", "lon", "fetched_at", "status", "body")
     return fetch_current(stale, base_url, api_key, fetcher).unionByName(reused)
+
+
+# The functions of this module run inside Python tasks.  Pickling them by
+# value lets executors run them without the package being installed there.
+_cloudpickle.register_pickle_by_value(sys.modules[__name__])
