@@ -52,6 +52,39 @@ def daily_summary(distinct_rows: DataFrame) -> DataFrame:
     )
 
 
+def daily_partials(distinct_rows: DataFrame) -> DataFrame:
+    """Per city-day: the daily view's values plus the sums and counts the
+    city view needs, so both views come from one pass over the readings."""
+    t, h = F.col("temperature"), F.col("humidity")
+    return with_utc_date(distinct_rows).groupBy(*DAILY_KEYS).agg(
+        F.max(t).alias("daily_high_temp"), F.min(t).alias("daily_low_temp"),
+        F.sum("rain").alias("daily_total_rain"),
+        F.sum(t).alias("sum_temp"), F.count(t).alias("n_temp"),
+        F.sum(h).alias("sum_hum"), F.count(h).alias("n_hum"),
+    )
+
+
+def daily_from_partials(partials: DataFrame) -> DataFrame:
+    return partials.select(*DAILY_KEYS, "daily_high_temp", "daily_low_temp", "daily_total_rain")
+
+
+def city_from_partials(partials: DataFrame) -> DataFrame:
+    """The city view rolled up from city-day partials (means from sums and counts)."""
+    agg = partials.groupBy(*CITY_KEYS).agg(
+        F.sum("sum_temp").alias("_st"), F.sum("n_temp").alias("_nt"),
+        F.max("daily_high_temp").alias("max_temp"), F.min("daily_low_temp").alias("min_temp"),
+        F.sum("sum_hum").alias("_sh"), F.sum("n_hum").alias("_nh"),
+        F.sum("daily_total_rain").alias("total_rain"),
+    )
+    return agg.select(
+        *CITY_KEYS,
+        F.when(F.col("_nt") > 0, F.col("_st") / F.col("_nt")).alias("avg_temp"),
+        "max_temp", "min_temp",
+        F.when(F.col("_nh") > 0, F.col("_sh") / F.col("_nh")).alias("avg_humidity"),
+        "total_rain",
+    )
+
+
 def order_daily(daily: DataFrame) -> DataFrame:
     """Date, then city, then country, ascending with nulls first."""
     return daily.orderBy(*daily_order())

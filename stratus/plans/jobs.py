@@ -42,8 +42,10 @@ def refresh_summary_views(spark: SparkSession, archive_path: str, targets: ViewT
     """Recompute both views from the whole archive and replace them.
 
     Returns False, touching nothing, when the archive is missing or empty.
-    The distinct archive is computed once and reused by both views; the
-    daily view is ordered by day as it is published.
+    One pass de-duplicates the archive and reduces it to city-day partials
+    (extremes, sums and counts); only those small partials are cached, and
+    both views come from them: the daily view directly (ordered by day),
+    the city view as their roll-up.
     """
     ensure_utc(spark)
     try:
@@ -54,13 +56,14 @@ def refresh_summary_views(spark: SparkSession, archive_path: str, targets: ViewT
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return False
         raise
-    distinct = obs_ops.distinct_observations(archive).persist()
+    partials = summaries.daily_partials(obs_ops.distinct_observations(archive)).persist()
     try:
-        write_view(summaries.city_summary(distinct), targets.city_path, targets.fmt, targets.city_options)
-        write_view(summaries.order_daily(summaries.daily_summary(distinct)), targets.daily_path,
+        write_view(summaries.city_from_partials(partials), targets.city_path, targets.fmt,
+                   targets.city_options)
+        write_view(summaries.order_daily(summaries.daily_from_partials(partials)), targets.daily_path,
                    targets.fmt, targets.daily_options)
     finally:
-        distinct.unpersist()
+        partials.unpersist()
     return True
 
 
