@@ -150,8 +150,13 @@ def forecast_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_store(spark: SparkSession, archive: DataFrame, store_path: str) -> DataFrame:
-    """Rebuild the point store from the archive; returns the merged points."""
-    merged = points.backfill_points(archive).persist()
+    """Rebuild the point store from the archive; returns the merged points.
+
+    The merged points are as large as the timed archive, so they are not
+    cached: the store is written in one pass, and the returned DataFrame is
+    computed again only if the caller acts on it.
+    """
+    merged = points.backfill_points(archive)
     write_lines(merged.select(points.line_protocol(merged).alias("line")), store_path)
     return merged
 
