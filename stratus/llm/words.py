@@ -17,8 +17,14 @@ import pyarrow as pa
 # memory of a task whatever the size of a batch or of a single text.
 STRETCH = 1 << 20
 
-_WORD_BYTE = np.ones(256, bool)
-_WORD_BYTE[[32, 9, 10, 11, 12, 13]] = False
+def _all_but(*breaks: int) -> np.ndarray:
+    out = np.ones(256, bool)
+    out[list(breaks)] = False
+    return out
+
+
+IN_WORD = _all_but(32, 9, 10, 11, 12, 13)
+IN_LINE = _all_but(10)
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
 
@@ -80,34 +86,35 @@ def stretches(offsets: np.ndarray, limit: int = STRETCH) -> Iterator[tuple[int,
         first = end
 
 
-def _cuts(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+def _cuts(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> Iterator[tuple[int, int]]:
     """Byte ranges of about a stretch that never cut a word."""
     at, n = 0, len(data)
     while at < n:
         end = at + STRETCH
         if end < n:
-            gaps = np.flatnonzero(~_WORD_BYTE[data[at:end]])
+            gaps = np.flatnonzero(~inside[data[at:end]])
             starts = offsets[np.searchsorted(offsets, at, "right"):np.searchsorted(offsets, end, "right")]
             end = max([int(gaps[-1]) + at + 1] if len(gaps) else [0], [int(starts[-1])] if len(starts) else [0])[0]
             if end <= at:  # one word longer than a stretch
-                later = np.flatnonzero(~_WORD_BYTE[data[at:]])
+                later = np.flatnonzero(~inside[data[at:]])
                 nexts = offsets[np.searchsorted(offsets, at, "right"):]
                 end = min([n, *(int(x[0]) + plus for x, plus in ((later, at + 1), (nexts, 0)) if len(x))])
         yield at, min(end, n)
         at = min(end, n)
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray,
-               fold_case: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def hash_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False,
+               runs: np.ndarray = IN_WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash every word: 64-bit hashes, start bytes, and offsets of each text's words.
 
-    ``fold_case`` treats A-Z as a-z.  Equal words have equal hashes in every
-    process and on every machine.
+    ``fold_case`` treats A-Z as a-z; ``runs`` tells which bytes a word has
+    (``IN_LINE`` gives lines that aren't empty).  Equal words have equal hashes
+    in every process and on every machine.
     """
     values, hashes, starts = _VALUES[fold_case], [], []
-    for low, high in _cuts(data, offsets):
+    for low, high in _cuts(data, offsets, runs):
         piece = data[low:high]
-        inside = _WORD_BYTE[piece]
+        inside = runs[piece]
         edge = np.zeros(len(piece) + 1, bool)
         edge[0] = edge[-1] = True
         edge[offsets[np.searchsorted(offsets, low):np.searchsorted(offsets, high)] - low] = True
