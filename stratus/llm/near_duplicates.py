@@ -184,7 +184,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     shared = banded.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
     members = cut_lineage(banded.join(shared, "bucket"))
     wanted = members.select(F.col("id").alias("doc_id")).distinct()
-    texts.join(wanted, "doc_id", "left_semi").mapInArrow(_full_sets, "id long, shingles binary").dropDuplicates(["id"]).write.parquet(f"{folder}/sets")
+    texts.join(wanted, "doc_id", "left_semi").mapInArrow(_full_sets, "id long, shingles binary").write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
     links = _confirmed(_star_pairs(members, classes), sets)
     rest = _confirmed(_rest_pairs(members, classes, connected_components(links)), sets)
