@@ -161,10 +161,10 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     # that a passage found everywhere doesn't make one huge list.
     asked = (regions.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(64))).groupBy("first_id", "part")
              .agg(F.collect_list(F.struct("doc_id", "shift", "low", "high")).alias("wanted")).drop("part"))
-    originals = (texts.join(asked, F.col("doc_id") == F.col("first_id")).select("text", "wanted")
+    originals = (texts.join(asked.hint("merge"), F.col("doc_id") == F.col("first_id")).select("text", "wanted")
                  .mapInArrow(_cut_regions, "doc_id long, line int, original binary"))
     laid = originals.groupBy(F.col("doc_id").alias("copy_id")).agg(F.collect_list(F.struct("line", "original")).alias("copied_regions"))
-    joined = docs.join(laid, docs.doc_id == laid.copy_id, "left").drop("copy_id")
+    joined = docs.join(laid.hint("merge"), docs.doc_id == laid.copy_id, "left").drop("copy_id")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     return joined.mapInArrow(_clean(joined.columns), f"{schema}, removed_lines int, removed_words int")
 
