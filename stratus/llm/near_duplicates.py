@@ -10,9 +10,11 @@ similarity of 0.75 or more.  The steps are:
    differ, most precisely where documents are much alike.
 3. Documents with equal sets become one class, so copies cost one row each.
 4. In every band's bucket all members are compared with the member that shares
-   most buckets, which is usually the original of a group of copies.  Whatever
-   is still unconnected within a bucket is then compared pair by pair.
-5. Pairs that pass the sketches are confirmed on their full sets.
+   most buckets, which is usually the original of a group of copies.
+5. Documents that were compared with the same member and are still unconnected
+   are compared with each other, in blocks of a bounded size.  A block returns
+   only links that connect something new, not all its pairs.
+6. Pairs that pass the sketches are confirmed on their full sets.
 """
 
 from __future__ import annotations
@@ -37,8 +39,8 @@ SKETCH_WORDS = 8
 # A sketch may put a pair this far below the limit (four standard deviations
 # and more) before it is dropped unseen.
 SLACK = 0.25
-# Buckets with more unconnected members than this are split by a second band.
-LARGE_BUCKET = 256
+# Unconnected documents are compared in blocks of about this many documents and shingles.
+BLOCK_DOCUMENTS, BLOCK_SHINGLES = 1024, 2_000_000
 
 _FACTORS = mix(np.arange(1, VALUES + 1, dtype=np.uint64)) | np.uint64(1)
 _SHIFTS = mix(np.arange(VALUES + 1, 2 * VALUES + 1, dtype=np.uint64))
@@ -131,35 +133,67 @@ _CLOSE = (f"aggregate(zip_with(sketch_a, sketch_b, (x, y) -> bit_count(x ^ y)),
           f" and 100 * least(size_a, size_b) >= {PERCENT} * greatest(size_a, size_b)")
 
 
-def _side(rows: DataFrame, side: str, *more: str) -> DataFrame:
-    """``rows`` with the columns of one side of a pair."""
+def _side(rows: DataFrame, side: str) -> DataFrame:
+    """What sketches and sizes tell of one side of a pair."""
     return rows.select(F.col("id").alias(side), F.col("sketch").alias(f"sketch_{side}"),
-                       F.col("n_shingles").alias(f"size_{side}"), *more)
+                       F.col("n_shingles").alias(f"size_{side}"))
 
 
-def _star_pairs(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """Each member of a bucket with the bucket's most connected member."""
+def _stars(members: DataFrame) -> DataFrame:
+    """Each member ``a`` of a bucket with the bucket's most connected member ``b``."""
     ranks = members.groupBy("id").agg(F.sum("n").alias("rank"))
     centres = (members.join(ranks, "id").groupBy("bucket")
                .agg(F.min(F.struct(-F.col("rank"), "id"))["id"].alias("b")))
-    pairs = members.join(centres, "bucket").filter("id <> b").select(F.col("id").alias("a"), "b").distinct()
-    return pairs.join(_side(classes, "a"), "a").join(_side(classes, "b"), "b").filter(_CLOSE).select("a", "b")
-
-
-def _rest_pairs(members: DataFrame, classes: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs that share a bucket but are not connected yet."""
-    own = members.join(components, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
-    mixed = (own.groupBy("bucket").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-             .filter("low <> high").select("bucket", "n"))
-    rows = own.join(mixed, "bucket").join(classes, "id")
-    # Unlike documents that share one long passage can fill a bucket.  A pair at
-    # the limit has ten bands in common, so a second one tells the others apart.
-    rows = rows.select("id", "component", "sketch", "n_shingles", F.explode(F.expr(
-        f"if(n <= {LARGE_BUCKET}, array(bucket), transform(filter(bands, x -> x <> bucket), "
-        "x -> xxhash64(least(x, bucket), greatest(x, bucket))))")).alias("bucket")).distinct()
-    left = _side(rows, "a", "bucket", F.col("component").alias("component_a"))
-    right = _side(rows, "b", "bucket", F.col("component").alias("component_b"))
-    return left.join(right, (left.bucket == right.bucket) & F.expr(f"a < b and component_a <> component_b and {_CLOSE}")).select("a", "b").distinct()
+    return cut_lineage(members.join(centres, "bucket").select(F.col("id").alias("a"), "b").distinct())
+
+
+def _block_links(group: pa.Table) -> pa.Table:
+    """Links between documents of a group that connect different components."""
+    ids, components, blocks = (group[name].to_numpy() for name in ("id", "component", "block"))
+    components, within = components.copy(), group["low"][0] == group["high"][0]
+    sketches = np.array(group["sketch"].to_pylist(), np.int64).view(np.uint64)
+    sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in group["shingles"]]
+    sizes = np.array(list(map(len, sets)))
+    ends = np.cumsum(sizes)
+    starts = ends - sizes
+    distinct, places = np.unique(np.concatenate(sets), return_inverse=True)
+    held = np.zeros(len(distinct), np.int32)
+    links = []
+    for i in range(len(ids) - 1):
+        rest = slice(i + 1, None)
+        distance = np.bitwise_count(sketches[rest] ^ sketches[i]).sum(axis=1)
+        near = (distance <= max_sketch_distance()) & (100 * np.minimum(sizes[rest], sizes[i]) >= PERCENT * np.maximum(sizes[rest], sizes[i]))
+        near &= (components[rest] != components[i]) & (within | (blocks[rest] != blocks[i]))
+        others = np.flatnonzero(near) + i + 1
+        if not len(others):
+            continue
+        held[places[starts[i]:ends[i]]] = 1
+        if 4 * len(others) > len(ids):
+            shared = np.add.reduceat(held[places], starts)[others]
+        else:
+            shared = np.array([held[places[starts[k]:ends[k]]].sum() for k in others])
+        held[places[starts[i]:ends[i]]] = 0
+        for k in others[100 * shared >= PERCENT * (sizes[others] + sizes[i] - shared)]:
+            if components[k] != components[i]:
+                links.append((ids[i], ids[k]))
+                components[components == components[k]] = components[i]
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
+def _rest_links(stars: DataFrame, classes: DataFrame, sets: DataFrame, components: DataFrame) -> DataFrame:
+    """Links between documents that share a star's centre but are not connected yet."""
+    own = (stars.select("b", F.col("a").alias("id")).join(components, "id", "left")
+           .join(classes.select("id", "n_shingles", "sketch"), "id")
+           .select("b", "id", F.coalesce("component", "id").alias("component"), "n_shingles", "sketch"))
+    mixed = (own.groupBy("b").agg(F.min("component").alias("first"), F.max("component").alias("last"),
+                                  F.ceil(F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
+             .filter("first <> last").select("b", "blocks"))
+    # Each pair of blocks is one group, so a document goes to as many groups as there are blocks.
+    rows = (own.join(mixed, "b").withColumn("block", F.expr("pmod(xxhash64(id), blocks)"))
+            .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
+            .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
+    return cut_lineage(rows.select("b", "low", "high", "block", "id", "component", "sketch").join(sets, "id")
+                       .groupBy("b", "low", "high").applyInArrow(_block_links, "a long, b long"))
 
 
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -186,9 +220,10 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     wanted = members.select(F.col("id").alias("doc_id")).distinct()
     texts.join(wanted, "doc_id", "left_semi").mapInArrow(_full_sets, "id long, shingles binary").write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
-    links = _confirmed(_star_pairs(members, classes), sets)
-    rest = _confirmed(_rest_pairs(members, classes, connected_components(links)), sets)
-    components = connected_components(links.union(rest))
+    stars = _stars(members)
+    pairs = stars.filter("a <> b").join(_side(classes, "a"), "a").join(_side(classes, "b"), "b").filter(_CLOSE).select("a", "b")
+    links = _confirmed(pairs, sets)
+    components = connected_components(links.union(_rest_links(stars, classes, sets, connected_components(links))))
     groups = classes.select("set_key", "id").join(components, "id", "left").select("set_key", F.coalesce("component", "id").alias("component"))
     return (features.select("doc_id", "n_shingles", "set_key").join(groups, "set_key", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
