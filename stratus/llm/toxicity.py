@@ -32,7 +32,7 @@ from stratus.sources.tables import read_table
 
 # The classifier is trained on at most so many labelled documents of each
 # class, and on the start of each; everything else covers all rows.
-TRAINING_TOXIC, TRAINING_CLEAN, TRAINING_CHARS = 2000, 4000, 20_000
+TRAINING_TOXIC, TRAINING_CLEAN, TRAINING_CHARS = 1500, 2500, 20_000
 LANDMARKS = 400
 ROUNDS = 4
 # Standard deviations by which a letter group must be too frequent in toxic texts.
@@ -123,8 +123,8 @@ def _joined(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return data, ends - sizes, ends
 
 
-def _likeness(words: list[bytes], landmarks: list[bytes]) -> np.ndarray:
-    """Kernel values of words and landmarks."""
+def _likeness(words: list[bytes], landmarks: list[bytes], root: np.ndarray | None = None) -> np.ndarray:
+    """Kernel values of words and landmarks, or those times ``root``."""
     data, starts, ends = _joined(landmarks)
     norms, owner = _norms(ends - starts), np.repeat(np.arange(len(starts)), ends - starts + 1)
     found = [(code[inside], owner[inside], weight) for code, inside, weight in _codes(data, starts, ends)]
@@ -135,28 +135,30 @@ def _likeness(words: list[bytes], landmarks: list[bytes]) -> np.ndarray:
     index = np.zeros(SIZE, np.int32)
     index[known] = np.arange(1, len(known) + 1)
     out = []
-    for k in range(0, len(words), 1000):
-        data, starts, ends = _joined(words[k:k + 1000])
+    for k in range(0, len(words), 500):
+        data, starts, ends = _joined(words[k:k + 500])
         total = np.zeros((len(data), len(landmarks)), np.float32)
         for code, inside, weight in _codes(data, starts, ends):
             total += rows[np.where(inside, index[code], 0)] * np.float32(weight)
-        out.append(np.add.reduceat(total, starts - 1) / _norms(ends - starts)[:, None])
+        values = (np.add.reduceat(total, starts - 1) / _norms(ends - starts)[:, None]).astype(np.float32)
+        out.append(values if root is None else values @ root)
     return np.concatenate(out)
 
 
-def _support_vectors(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Weights (the last is the offset) of a squared-hinge machine.
-
-    A text has hundreds of clean words for one insult, so those weigh more.
-    """
-    x = np.column_stack([features, np.ones(len(features))]).astype(np.float64)
-    sign = np.where(labels, 1.0, -1.0)
-    cost = np.where(labels, 0.2 / max(1, labels.sum()), 0.8 / max(1, (~labels).sum()))
-    weights, ridge = np.zeros(x.shape[1]), 1e-5 * np.eye(x.shape[1])
+def _support_vectors(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """Weights (the last is the offset) of a squared-hinge machine; ``signs`` are 1 or -1."""
+    size = features.shape[1] + 1
+    weights = np.zeros(size)
     for _ in range(12):
-        active = sign * (x @ weights) < 1
-        part = x[active] * cost[active, None]
-        new = np.linalg.solve(part.T @ x[active] + ridge, part.T @ sign[active])
+        square, target = 1e-5 * np.eye(size), np.zeros(size)
+        for k in range(0, len(features), 4096):
+            x = np.column_stack([features[k:k + 4096], np.ones(len(features[k:k + 4096]))]).astype(np.float64)
+            sign = signs[k:k + 4096]
+            active = sign * (x @ weights) < 1
+            part = x[active] * costs[k:k + 4096][active, None]
+            square += part.T @ x[active]
+            target += part.T @ sign[active]
+        new = np.linalg.solve(square, target)
         if np.allclose(new, weights, atol=1e-6):
             break
         weights = new
@@ -167,18 +169,22 @@ def _train_table(positive: list[bytes], negative: list[bytes], generator: np.ran
     """The subsequence weights and offset of a machine trained on words."""
     pick = lambda words, n: [words[i] for i in generator.permutation(len(words))[:n]]
     # The commonest insults are landmarks, and some of the rare ones and of clean words.
-    common = [word for word, _ in sorted(Counter(positive).items(), key=lambda x: (-x[1], x[0]))]
+    counts = Counter(positive)
+    common = sorted(counts, key=lambda word: (-counts[word], word))
     landmarks = common[:LANDMARKS // 2] + pick(common[LANDMARKS // 2:], LANDMARKS // 4)
     landmarks += pick(sorted(set(negative) - set(landmarks)), LANDMARKS - len(landmarks))
     # Spellings made up from the insults, with a character put between letters.
     cuts = [(word, int(generator.integers(1, max(2, len(word)))), bytes([mark]))
-            for word, mark in zip(positive, generator.choice(list(b".-*_"), len(positive)))]
-    positive = positive + [word[:k] + mark + word[k:] for word, k, mark in cuts]
+            for word, mark in zip(common, generator.choice(list(b".-*_"), len(common)))]
+    words = common + [word[:k] + mark + word[k:] for word, k, mark in cuts] + negative
+    signs = np.where(np.arange(len(words)) < 2 * len(common), 1.0, -1.0)
+    # A text has hundreds of clean words for one insult, so those weigh more.
+    shares = np.array([counts[word] for word in common] * 2, float)
+    costs = np.concatenate([0.2 * shares / shares.sum(), np.full(len(negative), 0.8 / max(1, len(negative)))])
     values, vectors = np.linalg.eigh(_likeness(landmarks, landmarks).astype(np.float64))
     good = values > 1e-4 * values.max()
-    root = vectors[:, good] / np.sqrt(values[good])
-    words = positive + negative
-    weights = _support_vectors(_likeness(words, landmarks) @ root, np.arange(len(words)) < len(positive))
+    root = (vectors[:, good] / np.sqrt(values[good])).astype(np.float32)
+    weights = _support_vectors(_likeness(words, landmarks, root), signs, costs)
     by_landmark = root @ weights[:-1]
     data, starts, ends = _joined(landmarks)
     share = np.repeat(by_landmark / _norms(ends - starts), ends - starts + 1)
