@@ -60,25 +60,22 @@ _CLASSES = _letter_classes()
 _LETTER_KEYS = (mix(np.arange(1, 257, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32).reshape(4, 64)
 
 
-def kernel_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end bytes of the words of texts that begin with a blank, and each text's first word.
+def squeeze(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Texts without marks inside words ("a.b-c") and without blanks between single letters ("a b c")."""
+    blank = np.concatenate(([True, True], np.isin(data, (32, 9, 10, 11, 12, 13)), [True, True]))
+    blank[offsets[1:-1] + 2] = True
+    letter = ~blank[2:-2]
+    single = np.concatenate(([False], letter & blank[1:-3] & blank[3:-1], [False]))
+    keep = ~(letter & (_CLASSES[data] == OTHER) & ~blank[1:-3] & ~blank[3:-1]) & ~(~letter & single[:-2] & single[2:])
+    keep[offsets[:-1][offsets[:-1] < len(data)]] = True
+    return data[keep], np.concatenate(([0], np.cumsum(keep)))[offsets]
 
-    Letters set apart by blanks ("a b c") count as one word.
-    """
+
+def kernel_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end bytes of the words of texts that begin with a blank, and each text's first word."""
     _, starts, at = hash_words(data, offsets)
-    if not len(starts):
-        return starts, starts, at
-    gap = np.flatnonzero(np.isin(data, (32, 9, 10, 11, 12, 13)))
-    gap = np.append(gap, len(data))
-    ends = gap[np.searchsorted(gap, starts)]
-    ends = np.minimum(ends, offsets[np.searchsorted(offsets, starts, "right")])
-    single = ends - starts == 1
-    joined = np.zeros(len(starts), bool)
-    joined[1:] = single[1:] & single[:-1] & (starts[1:] - ends[:-1] == 1)
-    joined[at[:-1][at[:-1] < len(starts)]] = False
-    keep = np.flatnonzero(~joined)
-    last = np.append(keep[1:], len(starts)) - 1
-    return starts[keep], ends[last], np.searchsorted(keep, at)
+    gap = np.append(np.flatnonzero(np.isin(data, (32, 9, 10, 11, 12, 13))), len(data))
+    return starts, gap[np.searchsorted(gap, starts)], at
 
 
 def _codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
@@ -178,9 +175,8 @@ def _train_table(positive: list[bytes], negative: list[bytes], generator: np.ran
             for word, mark in zip(common, generator.choice(list(b".-*_"), len(common)))]
     words = common + [word[:k] + mark + word[k:] for word, k, mark in cuts] + negative
     signs = np.where(np.arange(len(words)) < 2 * len(common), 1.0, -1.0)
-    # A text has hundreds of clean words for one insult, so those weigh more.
     shares = np.array([counts[word] for word in common] * 2, float)
-    costs = np.concatenate([0.2 * shares / shares.sum(), np.full(len(negative), 0.8 / max(1, len(negative)))])
+    costs = np.concatenate([0.5 * shares / shares.sum(), np.full(len(negative), 0.5 / max(1, len(negative)))])
     values, vectors = np.linalg.eigh(_likeness(landmarks, landmarks).astype(np.float64))
     good = values > 1e-4 * values.max()
     root = (vectors[:, good] / np.sqrt(values[good])).astype(np.float32)
@@ -222,6 +218,7 @@ class ToxicityModel:
 
     def worst(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The highest word score of each text; texts start with a blank."""
+        data, offsets = squeeze(data, offsets)
         starts, ends, at = kernel_words(data, offsets)
         out = np.full(len(offsets) - 1, -2.0)
         full = np.flatnonzero(np.diff(at))
@@ -240,7 +237,7 @@ def train(texts: list[str], toxic: list[bool], seed: int = 0) -> ToxicityModel:
     if not labels.any() or labels.all():
         share = float(labels.mean()) if len(labels) else 0.0
         return ToxicityModel(np.zeros(SIZE, np.float32), 0.0, -30.0 if share == 0 else 30.0)
-    raw = [b" " + text.encode() for text in texts]
+    raw = [squeeze(np.frombuffer(text, np.uint8), np.array([0, len(text)]))[0].tobytes() for text in (b" " + text.encode() for text in texts)]
     excess, table = _excess(raw, labels), None
     positive: list[bytes] = []
     negative: set[bytes] = set()
@@ -252,7 +249,7 @@ def train(texts: list[str], toxic: list[bool], seed: int = 0) -> ToxicityModel:
             starts, ends, _ = kernel_words(data, np.array([0, len(data)]))
             if not len(starts):
                 continue
-            word = lambda k: text[starts[k]:ends[k]].replace(b" ", b"_")
+            word = lambda k: text[starts[k]:ends[k]]
             if label:
                 telling = _telling(data, starts, ends, excess)
                 positive += {word(k) for k in np.flatnonzero(telling >= max(telling.max() / 2, LEAST_EXCESS))}
