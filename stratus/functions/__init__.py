@@ -2,6 +2,7 @@
 
 from stratus.functions.text import (
     is_json_object,
+    json_objects,
     json_number,
     json_string,
     plain_decimal,
@@ -17,6 +18,8 @@ from stratus.functions.timefmt import (
 )
 
 __all__ = [
-    "epoch_seconds_text", "is_json_object", "local_iso_text", "json_number", "json_string",
+    "epoch_seconds_text", "is_json_object",
+    "json_objects", "local_iso_text", "json_number", "json_objects",
+    "json_string",
     "offset_text", "plain_decimal", "utc_date", "utc_hour", "utc_iso_text", "utf8_text",
 ]

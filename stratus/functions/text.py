@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # JSON's insignificant white space: space, tab, line feed, carriage return.
 _JSON_WS = "[ \\t\\n\\r]*"
@@ -15,17 +16,22 @@ def utf8_text(binary: Column | str) -> Column:
     return F.make_valid_utf8(col.cast("string"))
 
 
-def is_json_object(text: Column) -> Column:
-    """True when ``text`` is one complete JSON object (``{}`` included).
+def json_objects(text: Column, schema: str | StructType) -> Column:
+    """``text`` parsed as an array of one struct; null unless one complete JSON object.
 
-    Spark's ``from_json`` yields a row of nulls for arrays, scalars, plain
-    text and truncated input alike, so object-ness is tested on its own: the
-    text must be wrapped in braces and parse as a JSON map.  Bare ``NaN``
-    values are accepted, as the topic reader accepts them.
+    The text is wrapped in brackets, so joined objects, text after an object
+    and unbalanced braces don't pass as one.  Single quotes and invalid UTF-8
+    are refused; bare ``NaN`` is accepted, as the topic reader accepts it.
     """
-    braces = text.rlike("^" + _JSON_WS + "\\{") & text.rlike("\\}" + _JSON_WS + "$")
-    as_map = F.from_json(text, "map<string,string>")
-    return F.coalesce(braces & as_map.isNotNull(), F.lit(False))
+    fields = schema if isinstance(schema, str) else schema.simpleString()
+    array = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{fields}>", {"allowSingleQuotes": "false"})
+    object_like = text.rlike("^" + _JSON_WS + "\\{") & F.is_valid_utf8(text)
+    return F.when(object_like & (F.size(array) == 1) & array[0].isNotNull(), array)
+
+
+def is_json_object(text: Column) -> Column:
+    """True when ``text`` is one complete JSON object (``{}`` included)."""
+    return json_objects(text, "struct<_:string>").isNotNull()
 
 
 def json_string(col: Column) -> Column:

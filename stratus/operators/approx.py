@@ -49,10 +49,11 @@ def frequent_labels(parsed: DataFrame, share: float = 0.05) -> DataFrame:
 
 
 def sample_rows(observations: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Bernoulli sample: each row kept independently with ``fraction``.
+    """Bernoulli sample of stored rows: each is kept independently with ``fraction``.
 
-    Repeats decide on their own; the same input files and seed give the
-    same sample.
+    A row decides by its file and its place in it, so the same files and seed
+    give the same sample however the scan is split.  ``observations`` must
+    come straight from files.
     """
-    return observations.select(*OBSERVATION_COLUMNS).sample(
-        withReplacement=False, fraction=fraction, seed=seed)
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return observations.where(F.pmod(place, F.lit(1 << 30)) < int(fraction * (1 << 30))).select(*OBSERVATION_COLUMNS)

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratus.functions import is_json_object, utf8_text
+from stratus.functions import is_json_object, json_objects, utf8_text
 from stratus.schemas import OBSERVATION, OBSERVATION_COLUMNS
 
 
@@ -23,28 +23,27 @@ def replay_text(messages: DataFrame) -> DataFrame:
     )
 
 
-def parsed_struct(value: Column) -> Column:
-    """The observation struct of a message value; null unless a JSON object.
-
-    Keys match column names exactly, unknown keys are ignored, a missing key
-    or JSON null gives null, bare ``NaN`` gives NaN and a value of another
-    type (a quoted number, say) nulls that field only.  ``datetime`` takes
-    ISO-8601 text with an offset, or an integer of epoch seconds.
-    """
-    text = value.cast("string")
-    return F.when(is_json_object(text), F.from_json(text, OBSERVATION))
+# A quoted time that is not ISO-8601 with an offset.
+_OTHER_TIME = r'"datetime"\s*:\s*"(?!\d{4}-\d\d-\d\dT[^"]*(?:[Zz]|[+-]\d\d(?::?\d\d)?)")'
 
 
 def parse_observations(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """One 14-column observation row per message, plus the ``keep`` columns.
 
-    Malformed or null values give a row of nulls, exactly as the archive
-    stores them.
+    Keys match column names exactly, unknown keys are ignored, a missing key
+    or JSON null gives null, bare ``NaN`` gives NaN and a value of another
+    type (a quoted number, say) nulls that field only.  ``datetime`` takes
+    ISO-8601 text with an offset, or an integer of epoch seconds.  Malformed or
+    null values give a row of nulls, exactly as the archive stores them.
+
+    The parsed struct comes out of a generator.  Filters on its fields stay
+    above that, so each message is parsed once whatever is asked of it.
     """
-    return (
-        messages.select(*keep, parsed_struct(F.col("value")).alias("_obs"))
-        .select(*keep, *[F.col(f"_obs.{c}").alias(c) for c in OBSERVATION_COLUMNS])
-    )
+    text = F.col("value").cast("string")
+    parsed = F.coalesce(json_objects(text, OBSERVATION), F.array(F.lit(None).cast(OBSERVATION)))
+    rows = messages.select(*keep, F.coalesce(text.rlike(_OTHER_TIME), F.lit(False)).alias("_other_time"), F.inline(parsed))
+    time = F.when(~F.col("_other_time"), F.col("datetime")).alias("datetime")
+    return rows.select(*keep, *[time if c == "datetime" else F.col(c) for c in OBSERVATION_COLUMNS])
 
 
 def malformed_messages(messages: DataFrame) -> DataFrame:

@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 
 from stratus.functions import utc_date
 from stratus.operators import approx, messages as msg_ops, observations as obs_ops, points, summaries
-from stratus.operators.messages import parsed_struct
 from stratus.schemas import DEFAULT_MEASUREMENT, OBSERVATION_COLUMNS
 from stratus.session import ensure_utc
 from stratus.sources import read_table
-from stratus.sources.tables import spread_for_cpu
 
 # Broker order of messages: append time, then partition, then offset.
 BROKER_ORDER = ["timestamp", "partition", "offset"]
@@ -19,7 +17,7 @@ BROKER_ORDER = ["timestamp", "partition", "offset"]
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
-    return spread_for_cpu(read_table(spark, data_dir, "messages"))
+    return read_table(spark, data_dir, "messages")
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,10 +76,8 @@ def late_arrivals(spark: SparkSession, data_dir: str, late_s: int = 3600) -> Dat
 def local_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """High, low and rain per city on the local day written in each message."""
     m = _messages(spark, data_dir)
-    text = F.col("value").cast("string")
-    raw_time = F.from_json(text, "datetime string")["datetime"]
-    rows = m.select(parsed_struct(F.col("value")).alias("_o"), raw_time.alias("_raw")).select(
-        *[F.col(f"_o.{c}").alias(c) for c in OBSERVATION_COLUMNS], "_raw")
+    raw_time = F.from_json(F.col("value").cast("string"), "datetime string")["datetime"]
+    rows = msg_ops.parse_observations(m, keep=("value",)).withColumn("_raw", raw_time).drop("value")
     local = (
         F.when(F.col("datetime").isNull(), F.lit(None).cast("date"))
         .when(F.col("_raw").rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}T"),

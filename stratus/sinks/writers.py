@@ -106,8 +106,11 @@ def send_lines(lines: DataFrame, url: str, token: str | None = None, chunk: int
     Each partition posts its lines in chunks of ``chunk`` lines, so no
     batch is collected to the driver and request sizes stay bounded.
     ``poster(url, headers, lines, timeout_s)`` does one request (HTTP POST
-    by default).
+    by default).  The lines carry seconds, so the address says so unless it
+    names a precision itself.
     """
+    if "precision=" not in url:
+        url += ("&" if "?" in url else "?") + "precision=s"
     headers = {"Content-Type": "text/plain; charset=utf-8"}
     if token:
         headers["Authorization"] = f"Token {token}"

@@ -35,20 +35,3 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
     return spark.read.schema(OBSERVATION).parquet(path).select(*OBSERVATION_COLUMNS)
 
-
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before CPU-heavy per-row work (JSON parsing).
-
-    A small file with one row group is scanned by one task; when the scan
-    yields fewer tasks than the session has cores, the rows are dealt
-    round-robin to that many tasks first.  Large inputs already split into
-    more tasks than cores and are left as they are.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        scan_tasks = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as is
-        return df
-    if scan_tasks < cores:
-        return df.repartition(cores)
-    return df

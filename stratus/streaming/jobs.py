@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from stratus.functions import utc_date
 from stratus.operators import forecast as fc
@@ -33,7 +34,6 @@ from stratus.schemas import (
 )
 from stratus.session import ensure_utc, run_folder
 from stratus.sinks import write_batch_partition, write_lines
-from stratus.sources.tables import spread_for_cpu
 from stratus.sources.topic import TopicSource, read_topic_stream, table_topic
 from stratus.streaming import state as st
 
@@ -60,7 +60,7 @@ def parsed_batch(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     A source with few partitions (a small file, a topic with few
     partitions) would otherwise parse the whole batch in a few tasks.
     """
-    return msg_ops.parse_observations(spread_for_cpu(raw), keep=keep)
+    return msg_ops.parse_observations(raw, keep=keep)
 
 
 def _table_stream(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
@@ -131,12 +131,9 @@ def ingest_handler(paths: IngestPaths, point_sink: PointSink | None = None,
     failing point sink does not stop the archive write; afterwards the
     batch fails (by default) so it is replayed, and the replay replaces its
     own archive partition instead of adding rows twice.  The batch's counts
-    (received, with a time, points, archived) are gathered with
-    ``observe`` while the sinks are written, without another pass, and
+    (received, with a time, points, archived) come from the cached batch and are
     stored per batch in ``paths.counts``.
     """
-    from pyspark.sql import Observation
-
     sink = point_sink or line_file_sink(paths.points)
 
     def handle(raw: DataFrame, batch_id: int) -> None:
@@ -144,27 +141,20 @@ def ingest_handler(paths: IngestPaths, point_sink: PointSink | None = None,
             return
         batch = parsed_batch(raw, ("partition", "offset")).persist()
         errors = []
-        seen_points = Observation(f"points_{batch_id}")
-        seen_rows = Observation(f"rows_{batch_id}")
         try:
             try:
-                pts = pt.observation_points(batch, measurement).observe(
-                    seen_points, F.count(F.lit(1)).alias("points"))
+                pts = pt.observation_points(batch, measurement)
                 sink(pts.select(pt.line_protocol(pts).alias("line")), batch_id)
             except Exception as exc:
                 errors.append(("points", exc))
             try:
-                rows = batch.select(*OBSERVATION_COLUMNS).observe(
-                    seen_rows, F.count(F.lit(1)).alias("rows"), F.count("datetime").alias("with_time"))
-                write_batch_partition(rows, paths.archive, batch_id)
+                write_batch_partition(batch.select(*OBSERVATION_COLUMNS), paths.archive, batch_id)
             except Exception as exc:
                 errors.append(("archive", exc))
             if not errors:
-                counted = seen_rows.get
-                received = int(counted["rows"])
-                counts = batch.sparkSession.createDataFrame(
-                    [(received, int(counted["with_time"]), int(seen_points.get["points"]), received)],
-                    "received long, with_time long, points long, archived long")
+                points = pt.observation_points(batch, measurement).count()
+                counts = batch.agg(F.count("*").alias("received"), F.count("datetime").alias("with_time"),
+                                   F.lit(points).cast("long").alias("points"), F.count("*").alias("archived"))
                 write_batch_partition(counts, paths.counts, batch_id)
         finally:
             batch.unpersist()
@@ -182,8 +172,16 @@ def start_ingest(spark: SparkSession, source: TopicSource, paths: IngestPaths,
                   paths.checkpoint, trigger)
 
 
+def read_written(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """What a stream wrote below ``path``; no rows if it had nothing to write."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_archive_output(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(OBSERVATION).parquet(path).select(*OBSERVATION_COLUMNS)
+    return read_written(spark, path, OBSERVATION).select(*OBSERVATION_COLUMNS)
 
 
 def stream_ingest_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,7 +202,7 @@ def start_batch_counts(spark: SparkSession, source: TopicSource, paths: IngestPa
 
 
 def summed_counts(spark: SparkSession, path: str) -> DataFrame:
-    df = spark.read.parquet(path)
+    df = read_written(spark, path, "received long, with_time long, points long, archived long")
     return df.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c)
                     for c in ("received", "with_time", "points", "archived")])
 
@@ -244,7 +242,7 @@ def stream_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined messages of a folder's topic, read back."""
     paths = IngestPaths(run_folder(spark, "stream_quarantine"))
     _run(start_reject_quarantine(spark, table_topic(data_dir), paths))
-    return spark.read.parquet(paths.quarantine).select("partition", "offset", "timestamp", "value_text")
+    return read_written(spark, paths.quarantine, "partition int, offset long, timestamp timestamp, value_text string")
 
 
 # ---------------------------------------------------------------------------
@@ -540,7 +538,7 @@ def stream_normalize_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages published from a folder's responses read as a stream."""
     root = run_folder(spark, "stream_responses")
     _run(start_normalize_responses(spark, _table_stream(spark, data_dir, "responses", RESPONSE), root))
-    return spark.read.parquet(f"{root}/topic").select("response_id", "key", "value")
+    return read_written(spark, f"{root}/topic", "response_id long, key binary, value binary")
 
 
 def start_forecast_rows(spark: SparkSession, blocks: DataFrame, root: str,
@@ -674,4 +672,4 @@ def poll_schedule_stream(spark: SparkSession, data_dir: str, ticks: int = 1) ->
     counter = TickCounter(ticks)
     query = start_poll_stream(spark, locations, CURRENT_CONDITIONS_URL, root, on_batch=counter)
     counter.wait(query)
-    return spark.read.parquet(f"{root}/responses").where(F.col("batch_id") < ticks)
+    return spark.read.parquet(f"{root}/responses")
