@@ -174,10 +174,12 @@ def start_ingest(spark: SparkSession, source: TopicSource, paths: IngestPaths,
 
 def read_written(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """What a stream wrote below ``path``; no rows if it had nothing to write."""
+    nothing = spark.createDataFrame([], schema)
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+        return nothing
+    # The batch number in the folder names is left out.
+    return spark.read.schema(schema).parquet(path).select(*nothing.columns)
 
 
 def read_archive_output(spark: SparkSession, path: str) -> DataFrame:
