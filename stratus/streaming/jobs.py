@@ -566,7 +566,8 @@ def stream_forecast_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "stream_forecast")
     _run(start_forecast_rows(spark, _table_stream(spark, data_dir, "forecast_blocks", FORECAST_BLOCK), root))
     cols = ["block_id", "location_id", "city_name", "datetime", *fc.FORECAST_MEASURES]
-    return spark.read.parquet(f"{root}/rows").select(*cols)
+    schema = fc.forecast_rows(spark.createDataFrame([], FORECAST_BLOCK)).select(*cols).schema
+    return read_written(spark, f"{root}/rows", schema)
 
 
 # ---------------------------------------------------------------------------
