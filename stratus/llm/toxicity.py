@@ -10,7 +10,8 @@ Labels are given for documents, while an insult is a word.  Training picks the w
 of toxic sentences that tell them most from clean ones, by how often their letter
 groups occur in either, and trains on those against words of clean sentences.
 Each round adds the words of clean texts that the machine finds worst.  A
-document scores as its worst word does.
+document is judged by its three worst words, because a clean text may have one
+that resembles an insult by chance.
 
 The trained machine is linear in the subsequences, so it becomes one table of
 weights, and scoring a text is a few table look-ups for each of its bytes.
@@ -35,6 +36,8 @@ from stratus.sources.tables import read_table
 TRAINING_TOXIC, TRAINING_CLEAN, TRAINING_CHARS = 1500, 2500, 20_000
 LANDMARKS = 400
 ROUNDS = 4
+# A document is judged by so many of its worst words.
+WORST = 3
 # Standard deviations by which a letter group must be too frequent in toxic texts.
 LEAST_EXCESS = 3.0
 THRESHOLD = 0.3
@@ -162,7 +165,7 @@ def _support_vectors(features: np.ndarray, signs: np.ndarray, costs: np.ndarray)
     return weights
 
 
-def _train_table(positive: list[bytes], negative: list[bytes], generator: np.random.Generator) -> tuple[np.ndarray, float]:
+def _train_table(positive: list[bytes], negative: Counter[bytes], generator: np.random.Generator) -> tuple[np.ndarray, float]:
     """The subsequence weights and offset of a machine trained on words."""
     pick = lambda words, n: [words[i] for i in generator.permutation(len(words))[:n]]
     # The commonest insults are landmarks, and some of the rare ones and of clean words.
@@ -173,10 +176,12 @@ def _train_table(positive: list[bytes], negative: list[bytes], generator: np.ran
     # Spellings made up from the insults, with a character put between letters.
     cuts = [(word, int(generator.integers(1, max(2, len(word)))), bytes([mark]))
             for word, mark in zip(common, generator.choice(list(b".-*_"), len(common)))]
-    words = common + [word[:k] + mark + word[k:] for word, k, mark in cuts] + negative
+    words = common + [word[:k] + mark + word[k:] for word, k, mark in cuts] + sorted(negative)
     signs = np.where(np.arange(len(words)) < 2 * len(common), 1.0, -1.0)
     shares = np.array([counts[word] for word in common] * 2, float)
-    costs = np.concatenate([0.5 * shares / shares.sum(), np.full(len(negative), 0.5 / max(1, len(negative)))])
+    # Words count by how often they were found, so a common clean word outweighs a rare insult like it.
+    clean = np.array([negative[word] for word in sorted(negative)], float)
+    costs = np.concatenate([0.5 * shares / shares.sum(), 0.5 * clean / max(1.0, clean.sum())])
     values, vectors = np.linalg.eigh(_likeness(landmarks, landmarks).astype(np.float64))
     good = values > 1e-4 * values.max()
     root = (vectors[:, good] / np.sqrt(values[good])).astype(np.float32)
@@ -191,43 +196,50 @@ def _train_table(positive: list[bytes], negative: list[bytes], generator: np.ran
 
 
 def _excess(texts: list[bytes], toxic: np.ndarray) -> np.ndarray:
-    """How much more often than by chance toxic texts have a subsequence without gaps."""
+    """How much more often than by chance toxic texts have a subsequence."""
     counts = np.zeros((2, SIZE), np.float32)
     for text, label in zip(texts, toxic):
         data = np.frombuffer(text, np.uint8)
         starts, ends, _ = kernel_words(data, np.array([0, len(data)]))
         if len(starts):
-            code, inside, _ = next(_codes(data, starts, ends))
-            counts[int(label), np.unique(code[inside])] += 1
+            counts[int(label), np.unique(np.concatenate([code[inside] for code, inside, _ in _codes(data, starts, ends)]))] += 1
     expected = counts.sum(axis=0) * toxic.mean()
     # A group that is as common in clean texts marks a language, not an insult.
     return np.where(counts[1] > counts[0], (counts[1] - expected) / np.sqrt(expected + 1), 0).astype(np.float32)
 
 
 def _telling(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, excess: np.ndarray) -> np.ndarray:
-    """The most telling subsequence without gaps of each word."""
-    code, inside, _ = next(_codes(data, starts, ends))
-    return np.maximum.reduceat(np.where(inside, excess[code], -100), starts - 1)
+    """How telling the most telling subsequence of each word is.
+
+    With gaps they span seven letters, so they also tell a compound from its common parts.
+    """
+    return np.max([np.maximum.reduceat(np.where(inside, excess[code], -100), starts - 1)
+                   for code, inside, _ in _codes(data, starts, ends)], axis=0)
 
 
 class ToxicityModel:
-    """A trained table, and how a text's worst word becomes a probability."""
+    """A trained table, and how a text's worst words become a probability."""
 
-    def __init__(self, table: np.ndarray, slope: float, offset: float):
-        self.table, self.slope, self.offset = table, slope, offset
+    def __init__(self, table: np.ndarray, slopes: np.ndarray, offset: float):
+        self.table, self.slopes, self.offset = table, slopes, offset
 
     def worst(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The highest word score of each text; texts start with a blank."""
+        """The highest word scores of each text in falling order, -2 where words lack; texts start with a blank."""
         data, offsets = squeeze(data, offsets)
         starts, ends, at = kernel_words(data, offsets)
-        out = np.full(len(offsets) - 1, -2.0)
+        out = np.full((len(offsets) - 1, WORST), -2.0)
         full = np.flatnonzero(np.diff(at))
         if len(full):
-            out[full] = np.maximum.reduceat(word_scores(data, starts, ends, self.table), at[full])
+            scores = word_scores(data, starts, ends, self.table)
+            owner = np.repeat(np.arange(len(full)), np.diff(at)[full])
+            for k in range(WORST):
+                out[full, k] = highest = np.maximum.reduceat(scores, at[full])
+                found = np.flatnonzero(scores == highest[owner])
+                scores[found[np.unique(owner[found], return_index=True)[1]]] = -2
         return out
 
     def probabilities(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * self.worst(data, offsets) + self.offset, -30, 30)))
+        return 1 / (1 + np.exp(-np.clip(self.worst(data, offsets) @ self.slopes + self.offset, -30, 30)))
 
 
 def train(texts: list[str], toxic: list[bool], seed: int = 0) -> ToxicityModel:
@@ -236,11 +248,11 @@ def train(texts: list[str], toxic: list[bool], seed: int = 0) -> ToxicityModel:
     labels = np.array(toxic, bool)
     if not labels.any() or labels.all():
         share = float(labels.mean()) if len(labels) else 0.0
-        return ToxicityModel(np.zeros(SIZE, np.float32), 0.0, -30.0 if share == 0 else 30.0)
+        return ToxicityModel(np.zeros(SIZE, np.float32), np.zeros(WORST), -30.0 if share == 0 else 30.0)
     raw = [squeeze(np.frombuffer(text, np.uint8), np.array([0, len(text)]))[0].tobytes() for text in (b" " + text.encode() for text in texts)]
     excess, table = _excess(raw, labels), None
     positive: list[bytes] = []
-    negative: set[bytes] = set()
+    negative: Counter[bytes] = Counter()
     for _ in range(ROUNDS):
         for text, label in zip(raw, labels):
             if label and table is not None:
@@ -257,17 +269,17 @@ def train(texts: list[str], toxic: list[bool], seed: int = 0) -> ToxicityModel:
                 worst = [] if table is None else [int(word_scores(data, starts, ends, table).argmax())]
                 negative.update(map(word, {*worst, *generator.integers(0, len(starts), 4).tolist()}))
         if not positive:
-            return ToxicityModel(np.zeros(SIZE, np.float32), 0.0, float(np.log(labels.mean() / (1 - labels.mean()))))
-        table, _ = _train_table(positive, sorted(negative), generator)
-    model = ToxicityModel(table, 1.0, 0.0)
+            return ToxicityModel(np.zeros(SIZE, np.float32), np.zeros(WORST), float(np.log(labels.mean() / (1 - labels.mean()))))
+        table, _ = _train_table(positive, negative, generator)
+    model = ToxicityModel(table, np.ones(WORST), 0.0)
     worst = np.concatenate([model.worst(np.frombuffer(text, np.uint8), np.array([0, len(text)])) for text in raw])
     # Logistic scale by Newton's method, slightly held back so that it stays finite.
-    x, weights = np.column_stack([worst, np.ones(len(worst))]), np.zeros(2)
+    x, weights, held = np.column_stack([worst, np.ones(len(worst))]), np.zeros(WORST + 1), np.append(np.full(WORST, 0.02), 0.001)
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        hessian = (x * (p * (1 - p))[:, None]).T @ x + np.diag([0.02, 0.001])
-        weights += np.linalg.solve(hessian, x.T @ (labels - p) - np.array([0.02, 0.001]) * weights)
-    return ToxicityModel(table, *map(float, weights))
+        hessian = (x * (p * (1 - p))[:, None]).T @ x + np.diag(held)
+        weights += np.linalg.solve(hessian, x.T @ (labels - p) - held * weights)
+    return ToxicityModel(table, weights[:-1], float(weights[-1]))
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
