@@ -1,14 +1,13 @@
 """Removal of passages that repeat across documents, by chunks of lines.
 
-Lines are hashed, and a rolling hash over two neighbouring lines chooses where
-chunks start.  The choice depends on the lines alone, so a passage has the same
-chunks wherever it stands.  A chunk runs on until it has enough words; a line
-that is long enough is a chunk by itself.
+Lines are hashed.  From every line a chunk runs on until it has enough words,
+and to every line one runs from as far back as that takes; a line that is long
+enough is a chunk by itself.  So every line of a repeated passage lies in a
+chunk that is wholly inside the passage, wherever the passage stands.
 
 Of a chunk found more than once the first copy (smallest ``doc_id``, then
 position) stays.  The other copies are laid beside the first and compared byte
-by byte, line by line, also a few lines beyond the chunk on either side; what
-is equal and long enough is removed.
+by byte, line by line; what is equal and long enough is removed.
 """
 
 from __future__ import annotations
@@ -25,11 +24,6 @@ from stratus.session import run_folder
 from stratus.sources.tables import read_table
 
 MIN_WORDS = 50
-# One line in so many starts a chunk, besides all long lines.
-START_EVERY = 2
-# Lines beyond a chunk that are compared too: the part of a passage before its
-# first chunk is longer with a probability of one in 2**12.
-MARGIN = 12
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -45,11 +39,13 @@ def line_chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     owner = np.repeat(np.arange(len(offsets) - 1), np.diff(at))
     if not len(lines):
         return owner, owner, owner, lines
-    # The first line at which a chunk has its words, and whether its text goes so far.
+    # Where the chunk from each line ends and the chunk to each line starts, and whether the text goes so far.
+    number = np.arange(len(lines))
     end = np.searchsorted(before, before[:-1] + MIN_WORDS)
-    whole = end <= at[owner + 1]
-    rolling = mix(lines * _ODD + np.append(lines[1:], lines[:1]))
-    chosen = np.flatnonzero(whole & ((end == np.arange(len(lines)) + 1) | (rolling % np.uint64(START_EVERY) == 0)))
+    start = np.searchsorted(before, before[1:] - MIN_WORDS, "right") - 1
+    onward = end <= at[owner + 1]
+    back = (start >= at[owner]) & (end[start] != number + 1)  # the others are chunks from a line too
+    start, end = np.append(number[onward], start[back]), np.append(end[onward], number[back] + 1)
     powers = np.full(len(lines) + 1, _ODD)
     powers[0] = 1
     powers = np.multiply.accumulate(powers)
@@ -58,8 +54,8 @@ def line_chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     scale = np.full(len(lines), inverse)
     scale[0] = 1
     scale = np.multiply.accumulate(scale)
-    hashes = mix((total[end[chosen]] - total[chosen]) * scale[chosen])
-    return owner[chosen], chosen - at[owner[chosen]], end[chosen] - chosen, hashes
+    hashes = mix((total[end] - total[start]) * scale[start])
+    return owner[start], start - at[owner[start]], end - start, hashes
 
 
 def _chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,9 +79,8 @@ def _cut_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text, wanted in zip(batch.column(0), batch.column(1)):
             lines = _lines(text.as_py().encode())
             for x in wanted.as_py():
-                low = max(0, x["low"] - x["shift"] - MARGIN)
-                part = lines[low:x["high"] - x["shift"] + MARGIN]
-                rows.append((x["doc_id"], low + x["shift"], b"\n".join(part)))
+                part = lines[x["low"] - x["shift"]:x["high"] - x["shift"]]
+                rows.append((x["doc_id"], x["low"], b"\n".join(part)))
         yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.binary()))],
                                          names=["doc_id", "line", "original"])
 
@@ -152,7 +147,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     first = (chunks.groupBy("chunk").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "line")).alias("first"))
              .filter("n > 1").select("chunk", F.col("first.doc_id").alias("first_id"), F.col("first.line").alias("first_line")))
     # Chunks that stand in the same place beside the same original are one region.
-    regions = (chunks.join(first, "chunk").filter("doc_id <> first_id or line <> first_line")
+    # What overlaps the first copy is part of it.
+    regions = (chunks.join(first, "chunk").filter("doc_id <> first_id or line >= first_line + lines")
                .groupBy("doc_id", "first_id", (F.col("line") - F.col("first_line")).alias("shift"))
                .agg(F.min("line").alias("low"), F.max(F.col("line") + F.col("lines")).alias("high")))
     regions.write.parquet(f"{folder}/regions")

@@ -57,6 +57,22 @@ def test_a_shared_passage_stays_once(docs):
     assert rows[12].text == "" and rows[0].removed_lines == 0 and rows[16].text is None
 
 
+def test_passages_of_several_short_lines_go_whole(spark):
+    g = random.Random(6)
+    shapes = [(25, 25, 3), (49, 1), (1, 49), (20, 20, 20), (10, 10, 10, 10, 10), (2, 50), (50, *[2] * 20), (*[1] * 50,)]
+    rows, expected = [], {}
+    for k, shape in enumerate(shapes * 5):
+        passage = "\n".join(sentence(g, n) for n in shape)
+        rows += [(2 * k, f"{sentence(g, 9)}\n{passage}\n{sentence(g, 30)}"), (2 * k + 1, f"{sentence(g, 30)}\n\n{passage}\nend")]
+        expected |= {2 * k: 0, 2 * k + 1: len(shape)}
+    # Too short to go, and a text that repeats within itself: its first 50 words stay.
+    short, again = "\n".join(sentence(g, n) for n in (25, 24)), sentence(g, 25)
+    rows += [(900, short), (901, short), (902, "\n".join([again] * 6))]
+    expected |= {900: 0, 901: 0, 902: 4}
+    out = line_chunks.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.removed_lines for r in out} == expected
+
+
 def test_near_duplicates_match_full_sets(docs):
     def shingles(text):
         words = (text or "").lower().split()
