@@ -107,6 +107,14 @@ def test_benchmark_items_are_found_also_paraphrased(spark, docs):
     assert [(r.doc_id, r.item_id) for r in contamination.find_contamination(docs, benchmark).collect()] == [(3, 1)]
 
 
+def test_benchmark_items_are_found_in_capitals(spark):
+    g = random.Random(10)
+    item = " ".join(sentence(g, 1) + g.choice(("é", "ñ", "è", "ß")) for _ in range(20))
+    docs = spark.createDataFrame([(k, f"{sentence(g, 40)} {text} {sentence(g, 40)}") for k, text in enumerate((item, item.upper(), ""))], "doc_id long, text string")
+    found = contamination.find_contamination(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.common_share) for r in found) == [(0, 1.0), (1, 1.0)]
+
+
 def test_common_length():
     assert contamination.common_length([1, 2, 3, 4], [2, 9, 4, 1]) == 2
     assert contamination.common_length([1, 1, 2], [1, 2, 1]) == 2
