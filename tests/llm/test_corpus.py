@@ -115,6 +115,20 @@ def test_benchmark_items_are_found_in_capitals(spark):
     assert sorted((r.doc_id, r.common_share) for r in found) == [(0, 1.0), (1, 1.0)]
 
 
+def test_short_and_long_items_are_found_in_a_large_corpus(spark):
+    g = random.Random(11)
+    common, few, long = (sentence(g, n).split() for n in (8, 3, 400))
+    changed = [*common[:3], "other", *common[4:]]
+    reworded = [word if k % 10 else "other" for k, word in enumerate(long)]
+    parts = [common, changed, few, long, few[::-1]]
+    rows = [(k, f"{sentence(g, 50)} {' '.join(part)} {sentence(g, 50)}") for k, part in enumerate(parts)]
+    # The words of the first item are common, but never stand together.
+    rows += [(k, f"{common[k % 8]} {sentence(g, 3)} {common[k // 8 % 8]}") for k in range(10, 3000)]
+    benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate((common, few, reworded))], "item_id long, text string")
+    found = contamination.find_contamination(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 0), (1, 0), (2, 1), (3, 2)]
+
+
 def test_common_length():
     assert contamination.common_length([1, 2, 3, 4], [2, 9, 4, 1]) == 2
     assert contamination.common_length([1, 1, 2], [1, 2, 1]) == 2
