@@ -37,6 +37,8 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
                    "small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 SILENT = frozenset("head script style title noscript template svg math iframe object select textarea".split())
+# Any other tag, and any text, ends a head whose end tag is left out.
+IN_HEAD = frozenset("head base basefont bgsound link meta title style script noscript noframes template".split())
 ENDS_PARAGRAPH = frozenset("p li dt dd tr td th option".split())
 PIECES = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
                     r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
@@ -61,13 +63,26 @@ def page_blocks(page: str) -> list[Block]:
         parts.clear()
         link = False
 
+    def leave_head() -> None:
+        nonlocal silent
+        if stack and stack[-1][0] == "head":
+            stack.pop()
+            silent -= 1
+
+    def read(text: str) -> None:
+        if text.strip():
+            leave_head()
+        if not silent:
+            parts.append(text)
+
     for m in PIECES.finditer(page):
-        if not silent and m.start() > at:
-            parts.append(page[at:m.start()])
+        read(page[at:m.start()])
         at = m.end()
         if not m[3]:
             continue
         tag, closing = m[3].lower(), bool(m[2])
+        if not closing and tag not in IN_HEAD:
+            leave_head()
         if tag in INLINE:
             link |= tag == "a"
             if tag == "br":
@@ -84,8 +99,7 @@ def page_blocks(page: str) -> list[Block]:
             names = [word.lower() for found in NAMES.findall(m[4]) for word in re.split(r"[\s_-]+", "".join(found)) if word]
             stack.append((tag, (tag, *(f".{word}" for word in names))))
         silent = sum(name in SILENT for name, _ in stack)
-    if not silent:
-        parts.append(page[at:] if "<" not in page[at:] else page[at:].split("<")[0])
+    read(page[at:].split("<")[0])
     finish()
     return blocks
 

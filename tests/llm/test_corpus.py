@@ -182,6 +182,12 @@ def test_toxicity_generalises_to_spellings():
     assert min(map(score, ("you z.o.r.k.w.i.t", "you p l u m o x"))) >= toxicity.THRESHOLD > score("")
 
 
+@pytest.mark.parametrize("body", ["<body><p>One</p><p>Two", "<p>One<p>Two", "One<p>Two", "<b>One</b><div>Two</div>", "</head><body>One<p>Two"])
+def test_a_head_may_lack_its_end_tag(body):
+    page = f"<html><head><meta charset=utf-8><title>t</title>\n<noscript>n</noscript><script>s</script>{body}"
+    assert [(text, "head" in names) for names, text, _ in page_text.page_blocks(page)] == [("One", False), ("Two", False)]
+
+
 def test_page_text_keeps_the_article():
     g = random.Random(3)
     page = lambda: (f"<html><head><title>t</title><script>var a='</p>'</script></head><body><nav><li>{sentence(g, 1)}</li></nav><article><h1>{sentence(g, 5)}</h1>"
