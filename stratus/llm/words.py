@@ -25,6 +25,8 @@ def _all_but(*breaks: int) -> np.ndarray:
 
 IN_WORD = _all_but(32, 9, 10, 11, 12, 13)
 IN_LINE = _all_but(10)
+# Letters, digits and all bytes of characters outside ASCII.
+IN_TERM = _all_but(*range(48), *range(58, 65), *range(91, 97), *range(123, 128))
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
 
@@ -108,7 +110,7 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False,
     """Hash every word: 64-bit hashes, start bytes, and offsets of each text's words.
 
     ``fold_case`` treats A-Z as a-z; ``runs`` tells which bytes a word has
-    (``IN_LINE`` gives lines that aren't empty).  Equal words have equal hashes
+    (``IN_LINE`` gives lines that aren't empty, ``IN_TERM`` words without punctuation).  Equal words have equal hashes
     in every process and on every machine.
     """
     values, hashes, starts = _VALUES[fold_case], [], []
