@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.llm.bidiagonal import right_singular_vectors
+from stratus.llm.partial_sums import summed_arrays
 from stratus.session import cut_lineage
 from stratus.sources.tables import read_table
 
@@ -110,21 +111,15 @@ def _distinct_vectors(vectors: DataFrame) -> DataFrame:
     return cut_lineage(vectors.select("embedding").mapInArrow(pack, "key binary").distinct())
 
 
-def _added(partials: DataFrame) -> dict[int, tuple]:
-    """Sums of ``values`` by place; every task has one row with ``n`` and its values."""
-    rows = partials.select("n", F.posexplode("values")).groupBy("pos").agg(F.sum("n").alias("n"), F.sum("col").alias("sum"))
-    return {row.pos: (row.n, row.sum) for row in rows.collect()}
-
-
 def _sums(distinct: DataFrame, size: int) -> tuple[int, np.ndarray]:
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n, total = 0, np.zeros(size, np.int64)
+        total = np.zeros(size + 1, np.int64)  # the last place counts the vectors
         for x in _blocks(batches, size):
-            n, total = n + len(x), total + x.sum(axis=0)
-        yield pa.RecordBatch.from_pylist([{"n": n, "values": total.tolist()}])
+            total += np.append(x.sum(axis=0), len(x))
+        yield pa.RecordBatch.from_pylist([{"sums": total.tolist()}])
 
-    added = _added(distinct.mapInArrow(add, "n long, values array<long>"))
-    return added[0][0], np.array([added[i][1] for i in range(size)], np.int64)
+    total = summed_arrays(distinct.mapInArrow(add, "sums array<long>"), "sums", size + 1)
+    return int(total[-1]), total[:-1]
 
 
 def _triangle(rows: np.ndarray) -> np.ndarray:
@@ -179,11 +174,11 @@ def fit_whitening(vectors: DataFrame, components: int = COMPONENTS) -> Whitening
         for x in _blocks(batches, size):
             whitened = fit.centred(x) @ fit.directions
             total += whitened.T @ whitened
-        yield pa.RecordBatch.from_pylist([{"n": 0, "values": total.ravel().tolist()}])
+        yield pa.RecordBatch.from_pylist([{"sums": total.ravel().tolist()}])
 
     if count:
-        added = _added(distinct.mapInArrow(products, "n long, values array<double>"))
-        covariance = np.array([added[i][1] for i in range(count ** 2)]).reshape(count, count) / n
+        total = summed_arrays(distinct.mapInArrow(products, "sums array<double>"), "sums", count ** 2)
+        covariance = total.reshape(count, count) / n
         fit.identity_error = float(np.abs(covariance - np.eye(count)).max())
     return fit
 
