@@ -2,9 +2,13 @@
 
 from stratus.functions.text import (
     is_json_object,
-    json_objects,
+    json_double,
+    json_instant,
+    json_long,
     json_number,
+    json_objects,
     json_string,
+    json_text,
     plain_decimal,
     utf8_text,
 )
@@ -18,8 +22,7 @@ from stratus.functions.timefmt import (
 )
 
 __all__ = [
-    "epoch_seconds_text", "is_json_object",
-    "json_objects", "local_iso_text", "json_number", "json_objects",
-    "json_string",
-    "offset_text", "plain_decimal", "utc_date", "utc_hour", "utc_iso_text", "utf8_text",
+    "epoch_seconds_text", "is_json_object", "json_double", "json_instant", "json_long", "json_number",
+    "json_objects", "json_string", "json_text", "local_iso_text", "offset_text", "plain_decimal",
+    "utc_date", "utc_hour", "utc_iso_text", "utf8_text",
 ]

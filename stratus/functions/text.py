@@ -1,4 +1,4 @@
-"""Text helpers: UTF-8 decoding, JSON detection and JSON/number spelling."""
+"""Text helpers: UTF-8 decoding, JSON detection, JSON values and JSON/number spelling."""
 
 from __future__ import annotations
 
@@ -34,6 +34,32 @@ def is_json_object(text: Column) -> Column:
     return json_objects(text, "struct<_:string>").isNotNull()
 
 
+# ISO-8601 with an offset; other time text has no instant.
+_ISO_TIME = r"^\d{4}-\d\d-\d\dT.*([Zz]|[+-]\d\d(:?\d\d)?)$"
+
+
+def json_text(value: Column) -> Column:
+    """A VARIANT's text if it is a JSON string, else null."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
+def json_double(value: Column) -> Column:
+    """A VARIANT as a double if it is a JSON number or bare ``NaN``, else null."""
+    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), F.try_variant_get(value, "$", "double"))
+
+
+def json_long(value: Column) -> Column:
+    """A VARIANT as a whole number if it is a JSON number, else null."""
+    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), F.try_variant_get(value, "$", "bigint"))
+
+
+def json_instant(value: Column) -> Column:
+    """A VARIANT as an instant: ISO-8601 text with an offset, or an integer of epoch seconds."""
+    text = json_text(value)
+    return (F.when(text.rlike(_ISO_TIME), F.try_to_timestamp(text))
+            .when(F.schema_of_variant(value) == "BIGINT", F.timestamp_seconds(F.try_variant_get(value, "$", "bigint"))))
+
+
 def json_string(col: Column) -> Column:
     """A JSON string literal for ``col`` (``null`` for SQL null)."""
     wrapped = F.to_json(F.array(col))

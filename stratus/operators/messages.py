@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from stratus.functions import is_json_object, json_objects, utf8_text
-from stratus.schemas import OBSERVATION, OBSERVATION_COLUMNS
+from stratus.functions import is_json_object, json_double, json_instant, json_objects, json_text, utf8_text
+from stratus.schemas import OBSERVATION_COLUMNS
 
 
 def decode_values(messages: DataFrame) -> DataFrame:
@@ -23,8 +24,17 @@ def replay_text(messages: DataFrame) -> DataFrame:
     )
 
 
-# A quoted time that is not ISO-8601 with an offset.
-_OTHER_TIME = r'"datetime"\s*:\s*"(?!\d{4}-\d\d-\d\dT[^"]*(?:[Zz]|[+-]\d\d(?::?\d\d)?)")'
+def json_values(messages: DataFrame, names: list[str], keep: tuple[str, ...]) -> DataFrame:
+    """The ``keep`` columns and the values of these JSON keys as VARIANTs.
+
+    A missing key gives null, as do all keys of a value that is not one
+    complete JSON object.  The parsed struct comes out of a generator.  Filters
+    on its fields stay above that, so each message is parsed once whatever is
+    asked of it.
+    """
+    kind = T.StructType([T.StructField(name, T.VariantType()) for name in names])
+    parsed = F.coalesce(json_objects(F.col("value").cast("string"), kind), F.array(F.lit(None).cast(kind)))
+    return messages.select(*keep, F.inline(parsed))
 
 
 def parse_observations(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
@@ -35,15 +45,10 @@ def parse_observations(messages: DataFrame, keep: tuple[str, ...] = ("partition"
     type (a quoted number, say) nulls that field only.  ``datetime`` takes
     ISO-8601 text with an offset, or an integer of epoch seconds.  Malformed or
     null values give a row of nulls, exactly as the archive stores them.
-
-    The parsed struct comes out of a generator.  Filters on its fields stay
-    above that, so each message is parsed once whatever is asked of it.
     """
-    text = F.col("value").cast("string")
-    parsed = F.coalesce(json_objects(text, OBSERVATION), F.array(F.lit(None).cast(OBSERVATION)))
-    rows = messages.select(*keep, F.coalesce(text.rlike(_OTHER_TIME), F.lit(False)).alias("_other_time"), F.inline(parsed))
-    time = F.when(~F.col("_other_time"), F.col("datetime")).alias("datetime")
-    return rows.select(*keep, *[time if c == "datetime" else F.col(c) for c in OBSERVATION_COLUMNS])
+    read = {"city_name": json_text, "country": json_text, "datetime": json_instant}
+    values = json_values(messages, OBSERVATION_COLUMNS, keep)
+    return values.select(*keep, *[read.get(c, json_double)(F.col(c)).alias(c) for c in OBSERVATION_COLUMNS])
 
 
 def malformed_messages(messages: DataFrame) -> DataFrame:

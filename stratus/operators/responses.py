@@ -3,7 +3,7 @@
 A poll response is accepted when it has a status from 200 to 399, its body
 is a JSON object and each of the sections ``main``, ``wind``, ``clouds``,
 ``sys`` and ``rain`` is either absent or an object.  The body is parsed once
-into a ``VARIANT``, which keeps the difference between a missing key and a
+into ``VARIANT`` values, which keep the difference between a missing key and a
 JSON null that the rain default depends on.
 """
 
@@ -11,11 +11,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stratus.functions import (
     epoch_seconds_text,
+    json_double,
+    json_long,
     json_number,
+    json_objects,
     json_string,
+    json_text,
     local_iso_text,
     plain_decimal,
     utc_iso_text,
@@ -24,45 +29,40 @@ from stratus.schemas import MEASURES, OBSERVATION_COLUMNS
 
 SECTIONS = ["main", "wind", "clouds", "sys", "rain"]
 
-# Where each measure sits in the current-conditions payload.
-PAYLOAD_PATHS = {
-    "temperature": "$.main.temp",
-    "humidity": "$.main.humidity",
-    "wind_speed": "$.wind.speed",
-    "cloud_cover": "$.clouds.all",
-    "visibility": "$.visibility",
-    "air_pressure": "$.main.pressure",
-    "air_pressure_sea_level": "$.main.sea_level",
-    "air_pressure_ground_level": "$.main.grnd_level",
-    "apparent_temperature": "$.main.feels_like",
-    "wind_direction": "$.wind.deg",
+# Keys of the payload that are read, and where each measure sits in it.
+PAYLOAD = T.StructType([T.StructField(key, T.VariantType()) for key in [*SECTIONS, "visibility", "dt", "timezone"]])
+MEASURE_PLACES = {
+    "temperature": ("main", "$.temp"),
+    "humidity": ("main", "$.humidity"),
+    "wind_speed": ("wind", "$.speed"),
+    "cloud_cover": ("clouds", "$.all"),
+    "visibility": ("visibility", "$"),
+    "air_pressure": ("main", "$.pressure"),
+    "air_pressure_sea_level": ("main", "$.sea_level"),
+    "air_pressure_ground_level": ("main", "$.grnd_level"),
+    "apparent_temperature": ("main", "$.feels_like"),
+    "wind_direction": ("wind", "$.deg"),
 }
 
-_JSON_WS = "[ \\t\\n\\r]*"
-
-
-def _section_is_object(path: str) -> Column:
-    # A JSON null, number, string or array fails the cast to a map; {} passes.
-    return F.try_variant_get(F.col("_v"), path, "map<string,variant>").isNotNull()
-
 
 def with_payload(responses: DataFrame) -> DataFrame:
-    """Add ``_v`` (the body as VARIANT) and ``reason`` (null when accepted)."""
-    body = F.col("body")
-    v = F.try_parse_json(body)
+    """Add ``_v`` (the body's values, null unless one JSON object) and ``reason`` (null when accepted).
+
+    ``_v`` comes out of a generator, so a body is parsed once whatever is asked of it.
+    """
+    parsed = F.coalesce(json_objects(F.col("body"), PAYLOAD), F.array(F.lit(None).cast(PAYLOAD)))
     status = F.col("status")
-    wrapped = body.rlike("^" + _JSON_WS + "\\{") & body.rlike("\\}" + _JSON_WS + "$")
     bad_section = F.lit(False)
-    for sec in SECTIONS:
-        part = F.variant_get(F.col("_v"), f"$.{sec}", "variant")
-        bad_section = bad_section | (part.isNotNull() & ~_section_is_object(f"$.{sec}"))
+    for section in SECTIONS:
+        kind = F.schema_of_variant(F.col("_v")[section])
+        bad_section = bad_section | F.coalesce(~kind.startswith("OBJECT"), F.lit(False))
     reason = (
         F.when(status.isNull(), F.lit("no_response"))
         .when((status < 200) | (status >= 400), F.lit("http_error"))
-        .when(F.coalesce(~wrapped, F.lit(True)) | F.col("_v").isNull(), F.lit("not_json_object"))
+        .when(F.col("_v").isNull(), F.lit("not_json_object"))
         .when(bad_section, F.lit("bad_section"))
     )
-    return responses.withColumn("_v", v).withColumn("reason", reason)
+    return responses.select("*", F.explode(parsed).alias("_v")).withColumn("reason", reason)
 
 
 def rejected_responses(responses: DataFrame) -> DataFrame:
@@ -76,21 +76,21 @@ def accepted_payloads(responses: DataFrame) -> DataFrame:
     return with_payload(responses).where(F.col("reason").isNull())
 
 
+def _value(key: str, path: str) -> Column:
+    return F.variant_get(F.col("_v")[key], path, "variant")
+
+
 def _dt() -> Column:
-    return F.try_variant_get(F.col("_v"), "$.dt", "bigint")
+    return json_long(F.col("_v")["dt"])
 
 
 def _tz() -> Column:
-    return F.try_variant_get(F.col("_v"), "$.timezone", "bigint")
+    return json_long(F.col("_v")["timezone"])
 
 
 def _rain() -> Column:
-    one_hour = F.variant_get(F.col("_v"), '$.rain["1h"]', "variant")
-    return (
-        F.when(one_hour.isNull(), F.lit(0.0))
-        .when(F.is_variant_null(one_hour), F.lit(None).cast("double"))
-        .otherwise(F.try_variant_get(one_hour, "$", "double"))
-    )
+    one_hour = _value("rain", '$["1h"]')
+    return F.when(one_hour.isNull(), F.lit(0.0)).otherwise(json_double(one_hour))
 
 
 def observation_exprs() -> dict[str, Column]:
@@ -98,7 +98,8 @@ def observation_exprs() -> dict[str, Column]:
 
     The time is the instant ``dt`` when both ``dt`` and ``timezone`` are
     present (``dt`` 0 included), else the fetch time.  A missing section or
-    key gives null; rain is 0.0 when absent and null when JSON null.
+    key gives null, as does a value of another type; rain is 0.0 when absent
+    and null when JSON null.
     """
     dt, tz = _dt(), _tz()
     exprs = {
@@ -107,8 +108,8 @@ def observation_exprs() -> dict[str, Column]:
             F.col("fetched_at")),
     }
     for m in MEASURES:
-        exprs[m] = _rain() if m == "rain" else F.try_variant_get(F.col("_v"), PAYLOAD_PATHS[m], "double")
-    exprs["country"] = F.try_variant_get(F.col("_v"), "$.sys.country", "string")
+        exprs[m] = _rain() if m == "rain" else json_double(_value(*MEASURE_PLACES[m]))
+    exprs["country"] = json_text(_value("sys", "$.country"))
     return exprs
 
 

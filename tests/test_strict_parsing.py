@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from stratus.operators.messages import malformed_messages, parse_observations
-from stratus.plans import archive_reports
+from stratus.operators.responses import accepted_payloads, normalize_current, rejected_responses
+from stratus.plans import archive_reports, producer_reports
+from stratus.schemas import RESPONSE
 from stratus.streaming.jobs import IngestPaths, ingest_handler, summed_counts
 
 SCHEMA = "partition int, offset long, timestamp timestamp, value binary"
@@ -36,6 +38,30 @@ def test_times_need_an_offset(spark, text, known):
     assert (row.datetime is not None) == known
 
 
+def test_values_of_another_type_null_only_their_field(spark):
+    value = b"""{"x": {"datetime": "2024"}, "datetime": "2024-01-02T00:00:00Z", "city_name": 5, "country": "y",
+                 "temperature": "NaN", "humidity": "5.5", "rain": NaN, "visibility": 7, "wind_speed": true}"""
+    row = parse_observations(messages(spark, [value])).first()
+    assert row.datetime is not None and row.country == "y" and row.visibility == 7.0 and row.rain != row.rain
+    assert row.city_name is row.temperature is row.humidity is row.wind_speed is None
+
+
+def test_response_bodies_must_be_one_object(spark):
+    # Made-up answers of the service; a repeated key is no fault.
+    good = ['{"dt": 5, "dt": 6, "timezone": 0}', ' {"main": {"temp": "5.5"}, "sys": {"country": 3}} ', "{}"]
+    bad = ['{"a":1}{"b":2}', '{"dt": 1} x }', "{'dt': 1}", "[{}]", "[]", "", '{"dt": 1', "7"]
+    df = spark.createDataFrame([(i, i, "x", None, None, None, 200, body) for i, body in enumerate(good + bad)], RESPONSE)
+    assert {r.response_id: r.reason for r in rejected_responses(df).collect()} == {3 + i: "not_json_object" for i in range(len(bad))}
+    rows = {r.response_id: r for r in normalize_current(accepted_payloads(df)).collect()}
+    assert rows[0].datetime.second == 6 and rows[1].temperature is None and rows[1].country is None and rows[2].rain == 0.0
+
+
+def test_each_response_body_is_parsed_once(spark, small_dir):
+    for job in (producer_reports.encode_messages, producer_reports.normalize_current, producer_reports.rejected_responses):
+        plan = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json") + plan.count("jsontostructs") <= 4
+
+
 def test_each_message_is_parsed_once(spark, small_dir):
     from stratus.plans.topic_reports import observation_points
 
