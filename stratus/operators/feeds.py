@@ -19,6 +19,23 @@ def status_report(responses: DataFrame) -> DataFrame:
     )
 
 
+def retry_report(answers: DataFrame) -> DataFrame:
+    """Requests, attempts and failures per service, location and address.
+
+    Every row of ``answers`` is one attempt; the attempts of one address at one
+    tick are one request.  It recovered if an attempt failed and another did
+    not, and was given up if all failed.  Both groupings combine map-side.
+    """
+    failed = F.col("status").isNull() | (F.col("status") < 200) | (F.col("status") >= 400)
+    requests = answers.groupBy("service", "location_id", "url", "tick").agg(
+        F.count(F.lit(1)).alias("attempts"), F.count_if(failed).alias("failed"))
+    return requests.groupBy("service", "location_id", "url").agg(
+        F.count(F.lit(1)).alias("requests"), F.sum("attempts").alias("attempts"), F.sum("failed").alias("failed_attempts"),
+        (F.sum("failed") / F.sum("attempts")).alias("error_rate"),
+        F.count_if((F.col("failed") > 0) & (F.col("failed") < F.col("attempts"))).alias("recovered"),
+        F.count_if(F.col("failed") == F.col("attempts")).alias("given_up"))
+
+
 def longest_gaps(events: DataFrame, key: str, ts: str, bucket_s: int = 3600) -> DataFrame:
     """The largest difference between consecutive ``ts`` values per ``key``.
 

@@ -166,9 +166,12 @@ def encode_messages(accepted: DataFrame) -> DataFrame:
     )
 
 
+def request_address(base: str) -> Column:
+    """The request address of a location row; the access key is added by the fetcher."""
+    return F.concat(F.lit(base), F.lit("?lat="), plain_decimal(F.col("lat")), F.lit("&lon="),
+                    plain_decimal(F.col("lon")), F.lit("&units=metric"))
+
+
 def request_urls(locations: DataFrame, base: str) -> DataFrame:
-    """The request address per location; the access key is added by the fetcher."""
-    lat, lon = F.col("lat"), F.col("lon")
-    url = F.concat(F.lit(base), F.lit("?lat="), plain_decimal(lat), F.lit("&lon="),
-                   plain_decimal(lon), F.lit("&units=metric"))
-    return locations.select("location_id", url.alias("url"))
+    """The request address per location."""
+    return locations.select("location_id", request_address(base).alias("url"))

@@ -22,7 +22,7 @@ from stratus.operators import responses as resp_ops
 from stratus.operators import summaries
 from stratus.schemas import OBSERVATION, OBSERVATION_COLUMNS
 from stratus.session import ensure_utc, run_folder
-from stratus.sinks import TopicTarget, publish_messages, read_back, write_lines, write_view
+from stratus.sinks import TopicTarget, path_exists, publish_messages, read_back, write_lines, write_view
 from stratus.sources import read_table
 from stratus.sources.tables import read_archive
 
@@ -73,16 +73,19 @@ def summary_views_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     targets = ViewTargets(f"{out}/city_summary", f"{out}/daily_summary")
     from stratus.sources.tables import table_path
 
-    if not refresh_summary_views(spark, table_path(data_dir, "observations"), targets):
-        return spark.createDataFrame([], summaries_city_schema())
-    return read_back(spark, targets.city_path, summaries_city_schema())
+    refresh_summary_views(spark, table_path(data_dir, "observations"), targets)
+    return read_view(spark, targets.city_path, CITY_VIEW)
 
 
-def summaries_city_schema() -> T.StructType:
-    return T.StructType(
-        [T.StructField("city_name", T.StringType()), T.StructField("country", T.StringType())]
-        + [T.StructField(c, T.DoubleType())
-           for c in ("avg_temp", "max_temp", "min_temp", "avg_humidity", "total_rain")])
+CITY_VIEW = ("city_name string, country string, avg_temp double, max_temp double, min_temp double, "
+             "avg_humidity double, total_rain double")
+DAILY_VIEW = ("city_name string, country string, date date, daily_high_temp double, daily_low_temp double, "
+              "daily_total_rain double")
+
+
+def read_view(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A written view; no rows if it was never written."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def rewrite_by_date(spark: SparkSession, archive: DataFrame, path: str) -> None:
@@ -110,15 +113,16 @@ def publish_current_conditions(responses: DataFrame, target: TopicTarget, quaran
 
     The validated responses are cached once (memory, spilling to disk) and
     written to both outputs; measured, this is three times faster than
-    parsing the bodies once per output.  Re-running replaces both outputs,
-    so no response is published twice.
+    parsing the bodies once per output.  Messages carry their ``response_id``:
+    after a crash the whole table can be published again, and only the missing
+    messages are added.
     """
     payload = resp_ops.with_payload(responses).persist()
     try:
         rejects = payload.where(F.col("reason").isNotNull()).select("response_id", "location_id", "reason")
         write_view(rejects, quarantine_path)
         accepted = payload.where(F.col("reason").isNull())
-        publish_messages(resp_ops.encode_messages(accepted), target)
+        publish_messages(resp_ops.encode_messages(accepted), target, ["response_id"])
     finally:
         payload.unpersist()
 
@@ -132,12 +136,33 @@ def current_conditions_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_back(spark, target.path).select("response_id", "key", "value")
 
 
+def rebuild_archive(responses: DataFrame, archive_path: str, targets: ViewTargets, quarantine_path: str) -> None:
+    """Replace the archive and both views by what the raw poll log gives.
+
+    The responses are parsed as the producer does, without a detour over
+    messages, and the views are read from the new archive.
+    """
+    write_view(resp_ops.rejected_responses(responses), quarantine_path)
+    accepted = resp_ops.accepted_payloads(responses)
+    write_view(resp_ops.normalize_current(accepted).drop("response_id"), archive_path)
+    refresh_summary_views(responses.sparkSession, archive_path, targets)
+
+
+def rebuild_from_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild archive and views from a folder's responses; return the ordered daily view."""
+    ensure_utc(spark)
+    out = run_folder(spark, "rebuild")
+    targets = ViewTargets(f"{out}/city_summary", f"{out}/daily_summary")
+    rebuild_archive(read_table(spark, data_dir, "responses"), f"{out}/archive", targets, f"{out}/rejected")
+    return summaries.order_daily(read_view(spark, targets.daily_path, DAILY_VIEW))
+
+
 def publish_forecasts(blocks: DataFrame, target: TopicTarget, quarantine_path: str) -> None:
     """Reject ragged blocks whole, unnest the rest and publish one message per hour."""
     blocks = blocks.persist()
     try:
         write_view(fc.block_rejects(blocks), quarantine_path)
-        publish_messages(fc.forecast_message_columns(fc.forecast_rows(blocks)), target)
+        publish_messages(fc.forecast_message_columns(fc.forecast_rows(blocks)), target, ["block_id", "datetime"])
     finally:
         blocks.unpersist()
 

@@ -7,26 +7,29 @@ from pyspark.sql import DataFrame, SparkSession
 from stratus.operators import feeds, quality, responses as resp_ops
 from stratus.session import ensure_utc
 from stratus.sources import read_table
+from stratus.sources.acquire import fetch_current, fetch_forecast
 
 # Address of the current-conditions service; the access key is appended by
 # the fetcher at request time and never stored.
 CURRENT_CONDITIONS_URL = "https://api.openweathermap.org/data/2.5/weather"
 
 
-def fetch_current_conditions(spark: SparkSession, data_dir: str, api_key: str = "") -> DataFrame:
-    """Poll the current-conditions service once for every listed location."""
-    from stratus.sources.acquire import fetch_current
-
+def fetch_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Poll every listed location once, played back from the folder's recorded session."""
     ensure_utc(spark)
-    return fetch_current(read_table(spark, data_dir, "locations"), CURRENT_CONDITIONS_URL, api_key)
+    return fetch_current(read_table(spark, data_dir, "locations"), CURRENT_CONDITIONS_URL,
+                         recorded=read_table(spark, data_dir, "service_answers"))
 
 
 def fetch_hourly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch one hourly forecast block per listed location, with retries."""
-    from stratus.sources.acquire import fetch_forecast
-
+    """One hourly forecast block per listed location, with the recorded session's failures and retries."""
     ensure_utc(spark)
-    return fetch_forecast(read_table(spark, data_dir, "locations"))
+    return fetch_forecast(read_table(spark, data_dir, "locations"), recorded=read_table(spark, data_dir, "service_answers"))
+
+
+def request_retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed, recovered and given-up requests per service, location and address."""
+    return feeds.retry_report(read_table(spark, data_dir, "service_answers"))
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +97,18 @@ SELECT location_id, status, count(*) AS polls, min(fetched_at) AS first_at, max(
 FROM responses GROUP BY location_id, status
 """
 
+REQUEST_RETRY_REPORT_SQL = """
+WITH requests AS (
+  SELECT service, location_id, url, tick, count(*) AS attempts,
+         count(*) FILTER (WHERE status IS NULL OR status < 200 OR status >= 400) AS failed
+  FROM service_answers GROUP BY ALL)
+SELECT service, location_id, url, count(*) AS requests, CAST(sum(attempts) AS BIGINT) AS attempts,
+       CAST(sum(failed) AS BIGINT) AS failed_attempts, sum(failed) / sum(attempts) AS error_rate,
+       count(*) FILTER (WHERE failed > 0 AND failed < attempts) AS recovered,
+       count(*) FILTER (WHERE failed = attempts) AS given_up
+FROM requests GROUP BY service, location_id, url
+"""
+
 FEED_FRESHNESS_SQL = """
 WITH ok AS (SELECT location_id, fetched_at,
               fetched_at - lag(fetched_at) OVER (PARTITION BY location_id ORDER BY fetched_at) AS gap

@@ -67,12 +67,27 @@ FORECAST_BLOCK = T.StructType(
     + [T.StructField(m, T.ArrayType(T.DoubleType())) for m in FORECAST_MEASURES]
 )
 
+# One HTTP attempt of a recorded session with the weather services.
+SERVICE_ANSWER = T.StructType([
+    T.StructField("answer_id", T.LongType()),
+    T.StructField("service", T.StringType()),
+    T.StructField("location_id", T.LongType()),
+    T.StructField("tick", T.LongType()),
+    T.StructField("attempt", T.LongType()),
+    T.StructField("url", T.StringType()),
+    T.StructField("requested_at", T.TimestampType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("body", T.StringType()),
+])
+
 TABLE_SCHEMAS = {
     "observations": OBSERVATION,
     "messages": MESSAGE,
     "locations": LOCATION,
     "responses": RESPONSE,
     "forecast_blocks": FORECAST_BLOCK,
+    "service_answers": SERVICE_ANSWER,
 }
 
 # Default measurement name of time-series points.

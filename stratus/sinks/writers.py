@@ -74,24 +74,59 @@ class TopicTarget:
 
     ``format="kafka"`` with ``kafka.bootstrap.servers`` and ``topic`` options
     publishes with an idempotent producer; ``format="parquet"`` with a
-    ``path`` writes the message columns as files (offline and in tests).
+    ``path`` appends the message columns as files (offline and in tests).
+    ``read_options`` bound what is searched for messages sent before, for
+    example ``startingTimestamp`` on Kafka.
     """
 
     format: str = "parquet"
     path: str | None = None
     options: dict[str, str] = field(default_factory=dict)
+    read_options: dict[str, str] = field(default_factory=dict)
 
 
-def publish_messages(df: DataFrame, target: TopicTarget, batch_id: int | None = None) -> None:
-    """Publish ``key``/``value`` rows (extra columns are kept in file form)."""
+# Header that tells messages apart: neither key nor value does.
+ID_HEADER = "message_id"
+_HEADERS = "array<struct<key:string,value:binary>>"
+
+
+def published_ids(spark: SparkSession, target: TopicTarget) -> DataFrame:
+    """The ids (``message_id``) of the messages that a topic holds."""
+    if target.format == "kafka":
+        servers = {k: v for k, v in target.options.items() if k.startswith("kafka.")}
+        headers = (spark.read.format("kafka").options(subscribe=target.options["topic"], includeHeaders="true")
+                   .options(**servers).options(**target.read_options).load().select("headers"))
+    elif path_exists(spark, target.path):
+        headers = spark.read.schema(f"headers {_HEADERS}").parquet(target.path)
+    else:
+        headers = spark.createDataFrame([], f"headers {_HEADERS}")
+    return (headers.select(F.explode("headers").alias("h")).where(F.col("h.key") == ID_HEADER)
+            .select(F.col("h.value").cast("string").alias(ID_HEADER)))
+
+
+def publish_messages(df: DataFrame, target: TopicTarget, id_columns: Iterable[str], only_missing: bool = True) -> None:
+    """Publish ``key``/``value`` rows once (extra columns are kept in file form).
+
+    Every message carries an id, made of ``id_columns``, in a header.  Messages
+    whose id the topic holds already are left out, so a publisher that stopped
+    midway can simply send everything again.  Pass ``only_missing=False``
+    where none can have been sent before.
+    """
+    df = df.withColumn(ID_HEADER, F.concat_ws("/", *[F.col(c).cast("string") for c in id_columns]))
+    if only_missing:
+        df = df.join(published_ids(df.sparkSession, target), ID_HEADER, "left_anti")
+    header = F.struct(F.lit(ID_HEADER).alias("key"), F.col(ID_HEADER).cast("binary").alias("value"))
+    df = df.withColumn("headers", F.array(header)).drop(ID_HEADER)
     if target.format == "kafka":
         opts = {"kafka.enable.idempotence": "true", "kafka.acks": "all", **target.options}
-        df.select("key", "value").write.format("kafka").options(**opts).save()
-        return
-    if batch_id is None:
-        write_view(df, target.path)
+        df.select("key", "value", "headers").write.format("kafka").options(**opts).save()
     else:
-        write_batch_partition(df, target.path, batch_id)
+        df.write.mode("append").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(target.path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder))
 
 
 def write_lines(lines: DataFrame, path: str) -> None:

@@ -24,8 +24,9 @@ from pyspark import cloudpickle as _cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratus.operators.responses import request_urls
+from stratus.operators.responses import request_address
 from stratus.schemas import FORECAST_MEASURES
+from stratus.sources.recorded import Playback, with_recorded
 
 Fetcher = Callable[[str], tuple]
 
@@ -57,37 +58,44 @@ def _now() -> datetime:
     return datetime.now(timezone.utc)
 
 
-def fetch_current(locations: DataFrame, base_url: str, api_key: str = "",
-                  fetcher: Fetcher | None = None, tasks: int | None = None) -> DataFrame:
-    """One poll of the current-conditions service per location.
+def fetch_current(locations: DataFrame, base_url: str, api_key: str = "", fetcher: Fetcher | None = None,
+                  tasks: int | None = None, recorded: DataFrame | None = None) -> DataFrame:
+    """One poll of the current-conditions service per location row.
 
-    Returns ``location_id, city_name, lat, lon, fetched_at, status, body``;
-    a location without coordinates or without an answer gets null status
-    and body.  Locations are dealt over ``tasks`` tasks (default: all
-    cores), each with up to ``CONCURRENT_REQUESTS`` requests in flight.
+    Returns ``location_id, city_name, lat, lon, fetched_at, status, body``, and
+    ``tick`` if the rows have one; a location without coordinates or without an
+    answer gets null status and body.  Locations are dealt over ``tasks`` tasks
+    (default: all cores), each with up to ``CONCURRENT_REQUESTS`` requests in
+    flight.  With ``recorded`` answers these are played back, with their times.
     """
-    get = fetcher or http_get
-    urls = request_urls(locations, base_url).join(
-        locations.select("location_id", F.col("name").alias("city_name"), "lat", "lon"), "location_id")
-    urls = urls.repartition(tasks or urls.sparkSession.sparkContext.defaultParallelism)
+    get, live = fetcher or http_get, recorded is None
+    ticks = ["tick"] if "tick" in locations.columns else []
+    requests = locations.select("location_id", F.col("name").alias("city_name"), "lat", "lon", *ticks,
+                                request_address(base_url).alias("url"))
+    if not live:
+        requests = with_recorded(requests, recorded, "current")
+    requests = requests.repartition(tasks or requests.sparkSession.sparkContext.defaultParallelism)
+    columns = ["location_id", "city_name", "lat", "lon", "fetched_at", "status", "body", *ticks]
 
     def one(rec) -> tuple:
+        send = get if live else Playback(rec.recorded)
         status, body = (None, None)
         if isinstance(rec.url, str):
             url = rec.url + (f"&appid={urllib.parse.quote(api_key)}" if api_key else "")
-            status, body = get(url)
-        return (rec.location_id, rec.city_name, rec.lat, rec.lon, _now(), status, body)
+            status, body = send(url)
+        at = _now() if live else send.at
+        return (rec.location_id, rec.city_name, rec.lat, rec.lon, at, status, body, *(getattr(rec, t) for t in ticks))
 
     def poll(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             with ThreadPoolExecutor(max_workers=CONCURRENT_REQUESTS) as pool:
                 out = list(pool.map(one, pdf.itertuples(index=False)))
-            frame = pd.DataFrame(out, columns=["location_id", "city_name", "lat", "lon",
-                                               "fetched_at", "status", "body"])
+            frame = pd.DataFrame(out, columns=columns)
             frame["status"] = frame["status"].astype("Int32")
+            frame["fetched_at"] = pd.to_datetime(frame["fetched_at"], utc=True)
             yield frame
 
-    return urls.mapInPandas(poll, RESPONSE_COLUMNS)
+    return requests.mapInPandas(poll, RESPONSE_COLUMNS + (", tick long" if ticks else ""))
 
 
 def get_with_retries(get: Fetcher, url: str, retries: int = FORECAST_RETRIES,
@@ -97,7 +105,8 @@ def get_with_retries(get: Fetcher, url: str, retries: int = FORECAST_RETRIES,
     for attempt in range(retries):
         if status is not None and status != 429 and status < 500:
             break
-        time.sleep(backoff_s * (2 ** attempt))
+        if not isinstance(get, Playback):
+            time.sleep(backoff_s * (2 ** attempt))
         status, body = get(url)
     return status, body
 
@@ -106,10 +115,10 @@ def forecast_block_of(body: str) -> dict | None:
     """The axis and twelve arrays of a forecast answer (unix-time format)."""
     try:
         hourly = json.loads(body)["hourly"]
-        times = hourly["time"]
+        times = list(hourly["time"])
+        step = (times[1] - times[0]) if len(times) > 1 else 3600
     except (ValueError, KeyError, TypeError):
         return None
-    step = (times[1] - times[0]) if len(times) > 1 else 3600
     block = {"start_s": times[0] if times else 0, "step_s": step,
              "end_s": (times[-1] + step) if times else 0}
     for m in FORECAST_MEASURES:
@@ -118,13 +127,19 @@ def forecast_block_of(body: str) -> dict | None:
 
 
 def fetch_forecast(locations: DataFrame, base_url: str = FORECAST_URL, fetcher: Fetcher | None = None,
-                   tasks: int | None = None) -> DataFrame:
-    """One hourly forecast block per location (answers that fail are dropped)."""
-    get = fetcher or http_get
+                   tasks: int | None = None, recorded: DataFrame | None = None) -> DataFrame:
+    """One hourly forecast block per location (answers that fail are dropped).
+
+    With ``recorded`` answers these are played back, one for each attempt.
+    """
+    get, live = fetcher or http_get, recorded is None
     arrays = ", ".join(f"{m} array<double>" for m in FORECAST_MEASURES)
     schema = ("location_id long, city_name string, fetched_at timestamp, start_s long, end_s long, "
               f"step_s long, {arrays}")
-    spread = locations.repartition(tasks or locations.sparkSession.sparkContext.defaultParallelism)
+    places = locations.select("location_id", "name", "lat", "lon")
+    if not live:
+        places = with_recorded(places, recorded, "forecast")
+    spread = places.repartition(tasks or places.sparkSession.sparkContext.defaultParallelism)
 
     def one(rec) -> dict | None:
         if pd.isna(rec.lat) or pd.isna(rec.lon):
@@ -132,11 +147,13 @@ def fetch_forecast(locations: DataFrame, base_url: str = FORECAST_URL, fetcher:
         query = urllib.parse.urlencode({
             "latitude": rec.lat, "longitude": rec.lon, "hourly": ",".join(FORECAST_MEASURES),
             "timezone": FORECAST_TIMEZONE, "timeformat": "unixtime"})
-        status, body = get_with_retries(get, f"{base_url}?{query}")
+        send = get if live else Playback(rec.recorded)
+        status, body = get_with_retries(send, f"{base_url}?{query}")
         block = forecast_block_of(body) if status == 200 and body else None
         if block is None:
             return None
-        return {"location_id": rec.location_id, "city_name": rec.name, "fetched_at": _now(), **block}
+        return {"location_id": rec.location_id, "city_name": rec.name,
+                "fetched_at": _now() if live else send.at, **block}
 
     def poll(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -145,7 +162,7 @@ def fetch_forecast(locations: DataFrame, base_url: str = FORECAST_URL, fetcher:
             cols = ["location_id", "city_name", "fetched_at", "start_s", "end_s", "step_s", *FORECAST_MEASURES]
             yield pd.DataFrame(out, columns=cols)
 
-    blocks = spread.select("location_id", "name", "lat", "lon").mapInPandas(poll, schema)
+    blocks = spread.mapInPandas(poll, schema)
     return blocks.withColumn("block_id", F.xxhash64("location_id", "fetched_at")).select(
         "block_id", "location_id", "city_name", "fetched_at", "start_s", "end_s", "step_s",
         *FORECAST_MEASURES)

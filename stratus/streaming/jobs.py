@@ -18,24 +18,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from stratus.functions import utc_date
 from stratus.operators import forecast as fc
 from stratus.operators import messages as msg_ops
 from stratus.operators import points as pt
 from stratus.operators import responses as resp_ops
-from stratus.plans.topic_reports import BROKER_ORDER
 from stratus.schemas import (
     DEFAULT_MEASUREMENT,
     FORECAST_BLOCK,
-    MEASURES,
     OBSERVATION,
     OBSERVATION_COLUMNS,
     RESPONSE,
 )
 from stratus.session import ensure_utc, run_folder
-from stratus.sinks import write_batch_partition, write_lines
+from stratus.sinks import TopicTarget, path_exists, publish_messages, write_batch_partition, write_lines
 from stratus.sources.topic import TopicSource, read_topic_stream, table_topic
-from stratus.streaming import state as st
 
 Trigger = dict
 
@@ -54,15 +50,6 @@ def _run(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def parsed_batch(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Parse one micro-batch of messages, spread over all cores first.
-
-    A source with few partitions (a small file, a topic with few
-    partitions) would otherwise parse the whole batch in a few tasks.
-    """
-    return msg_ops.parse_observations(raw, keep=keep)
-
-
 def _table_stream(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
     return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
             .parquet(data_dir))
@@ -139,7 +126,7 @@ def ingest_handler(paths: IngestPaths, point_sink: PointSink | None = None,
     def handle(raw: DataFrame, batch_id: int) -> None:
         if raw.isEmpty():
             return
-        batch = parsed_batch(raw, ("partition", "offset")).persist()
+        batch = msg_ops.parse_observations(raw).persist()
         errors = []
         try:
             try:
@@ -175,8 +162,7 @@ def start_ingest(spark: SparkSession, source: TopicSource, paths: IngestPaths,
 def read_written(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """What a stream wrote below ``path``; no rows if it had nothing to write."""
     nothing = spark.createDataFrame([], schema)
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+    if not path_exists(spark, path):
         return nothing
     # The batch number in the folder names is left out.
     return spark.read.schema(schema).parquet(path).select(*nothing.columns)
@@ -248,292 +234,39 @@ def stream_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# De-duplicated archive and continuously maintained views
-
-
-@dataclass
-class FoldPaths:
-    root: str
-
-    @property
-    def store(self) -> str:
-        return f"{self.root}/distinct"
-
-    @property
-    def city(self) -> str:
-        return f"{self.root}/city_state"
-
-    @property
-    def daily(self) -> str:
-        return f"{self.root}/daily_state"
-
-    @property
-    def latest(self) -> str:
-        return f"{self.root}/latest_state"
-
-    @property
-    def points(self) -> str:
-        return f"{self.root}/points_state"
-
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.root}/_checkpoint"
-
-
-def city_delta(new_rows: DataFrame) -> DataFrame:
-    """Mergeable city aggregates (counts, sums, extremes) of new distinct rows."""
-    t, h, r = F.col("temperature"), F.col("humidity"), F.col("rain")
-    return new_rows.groupBy("city_name", "country").agg(
-        F.count(t).alias("n_temp"), F.sum(t).alias("sum_temp"), F.max(t).alias("max_temp"),
-        F.min(t).alias("min_temp"), F.count(h).alias("n_hum"), F.sum(h).alias("sum_hum"),
-        F.sum(r).alias("total_rain"))
-
-
-
-def _city_combine():
-    return {
-        "n_temp": st.add_counts("n_temp"), "sum_temp": st.add_sums("sum_temp"),
-        "max_temp": st.keep_greatest("max_temp"), "min_temp": st.keep_least("min_temp"),
-        "n_hum": st.add_counts("n_hum"), "sum_hum": st.add_sums("sum_hum"),
-        "total_rain": st.add_sums("total_rain"),
-    }
-
-
-def city_view(state: DataFrame) -> DataFrame:
-    """The published city summary of a city state."""
-    return state.select(
-        "city_name", "country",
-        F.when(F.col("n_temp") > 0, F.col("sum_temp") / F.col("n_temp")).alias("avg_temp"),
-        "max_temp", "min_temp",
-        F.when(F.col("n_hum") > 0, F.col("sum_hum") / F.col("n_hum")).alias("avg_humidity"),
-        "total_rain",
-    )
-
-
-def daily_delta(new_rows: DataFrame) -> DataFrame:
-    return new_rows.groupBy("city_name", "country", "date").agg(
-        F.max("temperature").alias("daily_high_temp"), F.min("temperature").alias("daily_low_temp"),
-        F.sum("rain").alias("daily_total_rain"))
-
-
-def _daily_combine():
-    return {
-        "daily_high_temp": st.keep_greatest("daily_high_temp"),
-        "daily_low_temp": st.keep_least("daily_low_temp"),
-        "daily_total_rain": st.add_sums("daily_total_rain"),
-    }
+# Producer streams: responses and forecast blocks
 
 
-def fold_handler(spark: SparkSession, paths: FoldPaths, views: tuple[str, ...]):
-    """Per batch: add new distinct rows to the store and fold them into views.
+def publish_handler(root: str, target: TopicTarget):
+    """Per batch of responses: publish the accepted ones, keep rejects with their reason.
 
-    Each batch publishes its updated rows as a new version of each view:
-    the whole city view, and every city-day of the dates the batch touched.
+    Only the first batch after a start can be a replay, so only there the topic
+    is searched for messages that were sent before the stop.
     """
-
-    def handle(raw: DataFrame, batch_id: int) -> None:
-        if raw.isEmpty():
-            return
-        fold_batch(spark, paths, parsed_batch(raw), batch_id, views)
-
-    return handle
-
-
-def fold_batch(spark: SparkSession, paths: FoldPaths, rows: DataFrame, batch_id: int,
-               views: tuple[str, ...]) -> None:
-    new = st.fold_new_distinct(spark, rows, batch_id, paths.store)
-    try:
-        if "city" in views:
-            st.merge_versioned(spark, paths.city, batch_id, city_delta(new),
-                               ["city_name", "country"], _city_combine())
-        if "daily" in views:
-            st.merge_versioned(spark, paths.daily, batch_id, daily_delta(new),
-                               ["city_name", "country", "date"], _daily_combine(), slice_col="date")
-    finally:
-        new.unpersist()
-
-
-def start_fold(spark: SparkSession, source: TopicSource, paths: FoldPaths, views: tuple[str, ...],
-               trigger: Trigger | None = None) -> StreamingQuery:
-    ensure_utc(spark)
-    return _start(read_topic_stream(spark, source), fold_handler(spark, paths, views),
-                  paths.checkpoint, trigger)
-
-
-def stream_dedup_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct parsed reading stored once; return the archive."""
-    paths = FoldPaths(run_folder(spark, "stream_dedup"))
-    _run(start_fold(spark, table_topic(data_dir), paths, ()))
-    return st.read_store(spark, paths.store)
-
-
-def stream_city_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """City summary maintained batch by batch; return the final view."""
-    paths = FoldPaths(run_folder(spark, "stream_city"))
-    _run(start_fold(spark, table_topic(data_dir), paths, ("city",)))
-    return _final(spark, paths.city, city_view, CITY_VIEW_SCHEMA)
-
-
-def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily summary maintained batch by batch; return the final view."""
-    paths = FoldPaths(run_folder(spark, "stream_daily"))
-    _run(start_fold(spark, table_topic(data_dir), paths, ("daily",)))
-    return daily_view(spark, paths.daily)
-
-
-def daily_view(spark: SparkSession, root: str) -> DataFrame:
-    """The current daily view of a date-sliced daily state."""
-    state = st.current_slices(spark, root, "date")
-    if state is None:
-        return spark.createDataFrame([], DAILY_VIEW_SCHEMA)
-    return state.select(*DAILY_VIEW_SCHEMA_COLUMNS)
-
-
-CITY_VIEW_SCHEMA = ("city_name string, country string, avg_temp double, max_temp double, "
-                    "min_temp double, avg_humidity double, total_rain double")
-DAILY_VIEW_SCHEMA_COLUMNS = ["city_name", "country", "date", "daily_high_temp", "daily_low_temp",
-                             "daily_total_rain"]
-DAILY_VIEW_SCHEMA = ("city_name string, country string, date date, daily_high_temp double, "
-                     "daily_low_temp double, daily_total_rain double")
-
-
-def _final(spark: SparkSession, root: str, publish, schema: str) -> DataFrame:
-    state = st.latest_view(spark, root)
-    if state is None:
-        return spark.createDataFrame([], schema)
-    return publish(state)
-
-
-def incremental_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily view seeded from the archive, then folded batch by batch."""
-    from stratus.operators.summaries import order_daily
-    from stratus.sources import read_table
-
-    ensure_utc(spark)
-    paths = FoldPaths(run_folder(spark, "incremental_daily"))
-    if not st.versions(spark, paths.daily):
-        fold_batch(spark, paths, read_table(spark, data_dir, "observations"), -1, ("daily",))
-    _run(start_fold(spark, table_topic(data_dir), paths, ("daily",)))
-    return order_daily(daily_view(spark, paths.daily))
-
-
-# ---------------------------------------------------------------------------
-# Latest conditions
-
-
-def latest_candidates(rows: DataFrame) -> DataFrame:
-    """Distinct rows at each group's greatest time within ``rows``."""
-    from stratus.operators.summaries import latest_conditions
-
-    return latest_conditions(rows)
-
-
-def start_latest_conditions(spark: SparkSession, source: TopicSource, paths: FoldPaths,
-                            trigger: Trigger | None = None) -> StreamingQuery:
-    ensure_utc(spark)
-
-    def handle(raw: DataFrame, batch_id: int) -> None:
-        if raw.isEmpty():
-            return
-        current = latest_candidates(parsed_batch(raw))
-        prev = st.version_before(spark, paths.latest, batch_id)
-        if prev is not None:
-            current = latest_candidates(st.read_version(spark, paths.latest, prev).unionByName(current))
-        st.write_version(current, paths.latest, batch_id)
-
-    return _start(read_topic_stream(spark, source), handle, paths.checkpoint, trigger)
-
-
-def stream_latest_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest reading per city over the whole stream."""
-    paths = FoldPaths(run_folder(spark, "stream_latest"))
-    _run(start_latest_conditions(spark, table_topic(data_dir), paths))
-    view = st.latest_view(spark, paths.latest)
-    return view if view is not None else spark.createDataFrame([], OBSERVATION)
-
-
-# ---------------------------------------------------------------------------
-# Time-series feed with merge by identity
-
-
-def _point_delta(batch: DataFrame) -> DataFrame:
-    """Per identity: points, and per field the (order, value) of its last value."""
-    rows = batch.where(F.col("datetime").isNotNull())
-    valid = {m: F.col(m).isNotNull() & ~F.isnan(m) for m in MEASURES}
-    any_valid = F.lit(False)
-    for m in MEASURES:
-        any_valid = any_valid | valid[m]
-    order = [F.col(c) for c in BROKER_ORDER]
-    return (
-        rows.withColumn("time", pt.point_seconds(F.col("datetime")))
-        .groupBy(utc_date(F.timestamp_seconds("time")).alias("date"), "time", "city_name", "country")
-        .agg(F.count_if(any_valid).alias("points"),
-             *[F.max(F.when(valid[m], F.struct(*order, F.col(m).alias("value")))).alias(f"f_{m}")
-               for m in MEASURES])
-        .where(F.col("points") > 0)
-    )
-
-
-def points_view(state: DataFrame, measurement: str = DEFAULT_MEASUREMENT) -> DataFrame:
-    return state.select(
-        F.lit(measurement).alias("measurement"), "time",
-        pt.tags_map(F.col("city_name"), F.col("country")).alias("tags"),
-        pt.fields_map({m: F.col(f"f_{m}.value") for m in MEASURES}).alias("fields"),
-        F.col("points").cast("long").alias("points"),
-    )
-
-
-def start_points_feed(spark: SparkSession, source: TopicSource, paths: FoldPaths,
-                      trigger: Trigger | None = None) -> StreamingQuery:
-    """Keep merged points current; each field keeps its latest value by broker order."""
-    ensure_utc(spark)
-    combine = {"points": st.add_counts("points"),
-               **{f"f_{m}": st.keep_greatest(f"f_{m}") for m in MEASURES}}
-
-    def handle(raw: DataFrame, batch_id: int) -> None:
-        if raw.isEmpty():
-            return
-        batch = parsed_batch(raw, tuple(BROKER_ORDER))
-        st.merge_versioned(spark, paths.points, batch_id, _point_delta(batch),
-                           ["date", "time", "city_name", "country"], combine, slice_col="date")
-
-    return _start(read_topic_stream(spark, source), handle, paths.checkpoint, trigger)
-
-
-def stream_points_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merged points maintained from the topic stream."""
-    paths = FoldPaths(run_folder(spark, "stream_points"))
-    _run(start_points_feed(spark, table_topic(data_dir), paths))
-    state = st.current_slices(spark, paths.points, "date")
-    if state is None:
-        return spark.createDataFrame(
-            [], "measurement string, time bigint, tags map<string,string>, "
-                "fields map<string,double>, points bigint")
-    return points_view(state)
-
-
-# ---------------------------------------------------------------------------
-# Producer streams: responses and forecast blocks
-
-
-def start_normalize_responses(spark: SparkSession, responses: DataFrame, root: str,
-                              trigger: Trigger | None = None) -> StreamingQuery:
-    """Validate and encode responses as they arrive; quarantine rejects."""
-    ensure_utc(spark)
+    replay = [True]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
         payload = resp_ops.with_payload(batch).persist()
         try:
-            rejects = payload.where(F.col("reason").isNotNull()).select("response_id", "location_id", "reason")
-            write_batch_partition(rejects, f"{root}/rejected", batch_id)
+            ids = [c for c in ("response_id", "location_id", "tick") if c in batch.columns]
+            write_batch_partition(payload.where(F.col("reason").isNotNull()).select(*ids, "reason"),
+                                  f"{root}/rejected", batch_id)
             accepted = payload.where(F.col("reason").isNull())
-            write_batch_partition(resp_ops.encode_messages(accepted), f"{root}/topic", batch_id)
+            publish_messages(resp_ops.encode_messages(accepted), target, ["response_id"], only_missing=replay[0])
+            replay[0] = False
         finally:
             payload.unpersist()
 
-    return _start(responses, handle, f"{root}/_checkpoint", trigger)
+    return handle
+
+
+def start_normalize_responses(spark: SparkSession, responses: DataFrame, root: str, target: TopicTarget | None = None,
+                              trigger: Trigger | None = None) -> StreamingQuery:
+    """Validate and publish responses as they arrive, to Kafka or (by default) to files under ``root``."""
+    ensure_utc(spark)
+    return _start(responses, publish_handler(root, target or TopicTarget(path=f"{root}/topic")), f"{root}/_checkpoint", trigger)
 
 
 def stream_normalize_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -609,70 +342,3 @@ def stream_hourly_windows_watermarked(spark: SparkSession, data_dir: str) -> Dat
     root = run_folder(spark, "stream_windows")
     _run(start_hourly_windows(spark, table_topic(data_dir), root))
     return spark.read.parquet(f"{root}/windows")
-
-
-# ---------------------------------------------------------------------------
-# Periodic polling
-
-
-def start_poll_stream(spark: SparkSession, locations: DataFrame, base_url: str, root: str,
-                      api_key: str = "", fetcher=None, every: str = "10 seconds",
-                      on_batch: Callable[[int], None] | None = None) -> StreamingQuery:
-    """Poll every location on each tick of a rate source; append the responses.
-
-    Each tick is one micro-batch: the locations are polled from tasks and
-    the responses land in that batch's partition, so a replayed tick
-    replaces its own responses.  The stream runs until stopped.
-    """
-    from stratus.sources.acquire import fetch_current
-
-    ensure_utc(spark)
-    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        responses = fetch_current(locations, base_url, api_key, fetcher)
-        write_batch_partition(responses, f"{root}/responses", batch_id)
-        if on_batch is not None:
-            on_batch(batch_id)
-
-    return _start(ticks, handle, f"{root}/_checkpoint", {"processingTime": every})
-
-
-class TickCounter:
-    """Counts finished polling batches; ``wait`` returns once ``n`` are done."""
-
-    def __init__(self, n: int) -> None:
-        import threading
-
-        self.n = n
-        self.done: list[int] = []
-        self.event = threading.Event()
-
-    def __call__(self, batch_id: int) -> None:
-        self.done.append(batch_id)
-        if len(self.done) >= self.n:
-            self.event.set()
-
-    def wait(self, query: StreamingQuery, timeout_s: float = 300.0) -> None:
-        import time
-
-        deadline = time.monotonic() + timeout_s
-        while not self.event.wait(0.2):
-            if query.exception() is not None or time.monotonic() > deadline:
-                break
-        query.stop()
-        if query.exception() is not None:
-            raise RuntimeError(str(query.exception()))
-
-
-def poll_schedule_stream(spark: SparkSession, data_dir: str, ticks: int = 1) -> DataFrame:
-    """Run the ten-second polling stream for ``ticks`` ticks; return the responses."""
-    from stratus.plans.producer_reports import CURRENT_CONDITIONS_URL
-    from stratus.sources import read_table
-
-    root = run_folder(spark, "poll_stream")
-    locations = read_table(spark, data_dir, "locations")
-    counter = TickCounter(ticks)
-    query = start_poll_stream(spark, locations, CURRENT_CONDITIONS_URL, root, on_batch=counter)
-    counter.wait(query)
-    return spark.read.parquet(f"{root}/responses")

@@ -67,7 +67,7 @@ def test_publishers_equal_their_operators(spark, odd_dir, tmp_path):
     blocks = read_table(spark, odd_dir, "forecast_blocks")
     target = TopicTarget(path=str(tmp_path / "forecast_topic"))
     jobs.publish_forecasts(blocks, target, str(tmp_path / "forecast_rejected"))
-    got = spark.read.parquet(target.path)
+    got = spark.read.parquet(target.path).drop("headers")
     want = fc.forecast_message_columns(fc.forecast_rows(blocks))
     assert_same_bag(spark_rows(got)[1], spark_rows(want)[1])
     rejected_ids = {r.block_id for r in spark.read.parquet(str(tmp_path / "forecast_rejected")).collect()}

@@ -5,12 +5,21 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
+from collections import Counter
+
+import pytest
 
 from stratus.operators import models
+from stratus.operators.responses import accepted_payloads
 from stratus.plans import archive_reports as ar
-from stratus.schemas import FORECAST_MEASURES
+from stratus.plans import producer_reports as pr
+from stratus.schemas import FORECAST_MEASURES, OBSERVATION
+from stratus.sinks import TopicTarget
 from stratus.sources.acquire import fetch_current, fetch_forecast, get_with_retries
-from stratus.streaming import jobs as sj
+from stratus.streaming import polling
+
+from .brute import load
+from .compare import assert_same_bag, spark_rows
 
 
 def obs_rows(spark, rows):
@@ -52,7 +61,8 @@ def test_nowcast_persistence_error_matches_hand_count(spark):
 
 
 def test_registered_models_run(spark, odd_dir):
-    assert ar.reading_anomalies(spark, odd_dir).count() >= 0
+    reasons = {r.reason for r in ar.reading_anomalies(spark, odd_dir).select("reason").distinct().collect()}
+    assert reasons and reasons <= {"not_a_number", "out_of_range", "outlier"}
     assert ar.temperature_nowcast(spark, odd_dir).count() > 0
 
 
@@ -98,14 +108,81 @@ def test_fetch_forecast_builds_blocks(spark):
 def test_poll_stream_runs_ticks(spark, tmp_path):
     locs = spark.createDataFrame([(1, "A", 1.0, 1.0), (2, "B", 3.0, 3.0)],
                                  "location_id long, name string, lat double, lon double")
-    counter = sj.TickCounter(2)
-    q = sj.start_poll_stream(spark, locs, "https://svc/x", str(tmp_path), fetcher=fake_service,
+    counter = polling.TickCounter(2)
+    q = polling.start_poll_stream(spark, locs, "https://svc/x", str(tmp_path), fetcher=fake_service,
                              every="1 second", on_batch=counter)
     counter.wait(q)
     got = spark.read.parquet(f"{tmp_path}/responses")
     assert got.where("batch_id < 2").count() == 4
 
 
+def recorded_attempts(data_dir, service):
+    """Attempts of the recording by location and tick, in order."""
+    out = {}
+    for row in sorted(load(data_dir, "service_answers"), key=lambda r: r["attempt"]):
+        if row["service"] == service:
+            out.setdefault((row["location_id"], row["tick"]), []).append(row)
+    return out
+
+
+def test_played_back_polls_are_the_recorded_ones(spark, odd_dir):
+    attempts = recorded_attempts(odd_dir, "current")
+    listed = {row["location_id"]: row for row in load(odd_dir, "locations")}
+    last = max(tick for _, tick in attempts)
+    want = Counter()
+    for location_id, row in listed.items():
+        for tick in range(last + 1):
+            asked = row["lat"] is not None and row["lon"] is not None
+            answer = attempts.get((location_id, tick), [{}])[0] if asked else {}
+            want[location_id, tick, answer.get("status"), answer.get("body")] += 1
+    got = polling.poll_schedule_stream(spark, odd_dir).collect()
+    assert Counter((r.location_id, r.tick, r.status, r.body) for r in got) == want
+    assert len({r.response_id for r in got}) == len(got)
+
+
+def test_played_back_forecasts_need_as_many_attempts_as_recorded(spark, mid_dir):
+    want = {}
+    for (location_id, _), rows in recorded_attempts(mid_dir, "forecast").items():
+        # A client with five retries sends six requests and stops at the first answer that is no failure.
+        answer = next((r for r in rows[:6] if r["status"] is not None and r["status"] != 429 and r["status"] < 500), None)
+        if answer and answer["status"] == 200:
+            try:
+                want[location_id] = (answer["fetched_at"].replace(tzinfo=None), json.loads(answer["body"])["hourly"]["temperature_2m"])
+            except (ValueError, KeyError):
+                pass
+    listed = {row["location_id"] for row in load(mid_dir, "locations") if row["lat"] is not None}
+    got = {r.location_id: (r.fetched_at, r.temperature_2m) for r in pr.fetch_hourly_forecast(spark, mid_dir).collect()}
+    assert set(got) <= listed and len(got) > 40
+    for location_id, block in got.items():
+        assert block == want[location_id]
+
+
+def test_session_that_stops_midway_ends_as_one_that_does_not(spark, odd_dir, tmp_path):
+    whole, stopped = str(tmp_path / "whole"), str(tmp_path / "stopped")
+    targets = polling.run_session(spark, odd_dir, whole)
+    calls = []
+
+    def crash(responses, batch_id):
+        polling.publish_handler(f"{stopped}/polls", TopicTarget(path=f"{stopped}/topic"))(responses, batch_id)
+        calls.append(batch_id)
+        if batch_id == 1:
+            raise OSError("stopped after publishing")
+
+    with pytest.raises(Exception):
+        polling.play_session(spark, odd_dir, f"{stopped}/polls", crash)
+    again = polling.run_session(spark, odd_dir, stopped)
+    assert calls == [0, 1]
+    archive = {}
+    for root in (whole, stopped):
+        archive[root] = spark_rows(spark.read.schema(OBSERVATION).parquet(f"{root}/ingest/archive").select(*OBSERVATION.names))[1]
+    assert_same_bag(archive[stopped], archive[whole])
+    accepted = accepted_payloads(polling.read_written(spark, f"{whole}/polls/responses", polling.POLLS))
+    assert len(archive[whole]) == accepted.count() > 0
+    for path in ("city_path", "daily_path"):
+        views = [spark_rows(spark.read.parquet(getattr(t, path)))[1] for t in (targets, again)]
+        assert_same_bag(*views)
+
+
 def test_fetch_or_reuse_polls_only_stale_locations(spark):
     from stratus.sources.acquire import fetch_or_reuse
 

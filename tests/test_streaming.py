@@ -16,8 +16,8 @@ from stratus.plans.topic_reports import BROKER_ORDER
 from stratus.sources import read_table
 from stratus.sources.topic import TopicSource
 from stratus.streaming import jobs as sj
-from stratus.schemas import MESSAGE
-from stratus.streaming import state as st
+from stratus.schemas import MESSAGE, OBSERVATION
+from stratus.streaming import views
 
 from .compare import assert_same_bag, spark_rows
 
@@ -120,53 +120,53 @@ def test_quarantine_and_archive_cover_every_message(spark, topic):
 
 
 def test_folded_views_equal_batch_views(spark, topic):
-    paths = sj.FoldPaths(f"{topic['work']}/fold")
+    paths = views.ViewPaths(f"{topic['work']}/fold")
     deliver(topic, 1)
-    sj._run(sj.start_fold(spark, source(topic), paths, ("city", "daily")))
+    sj._run(views.start_fold(spark, source(topic), paths, ("city", "daily")))
     deliver(topic, 4)
-    sj._run(sj.start_fold(spark, source(topic), paths, ("city", "daily")))
+    sj._run(views.start_fold(spark, source(topic), paths, ("city", "daily")))
     distinct = obs_ops.distinct_observations(parsed_batch(spark, topic["data"]))
-    assert_same_bag(spark_rows(st.read_store(spark, paths.store))[1], spark_rows(distinct)[1])
-    city = sj.city_view(st.latest_view(spark, paths.city))
+    assert_same_bag(spark_rows(sj.read_written(spark, paths.distinct, OBSERVATION))[1], spark_rows(distinct)[1])
+    city = views.city_view(spark, paths.city)
     assert_same_bag(spark_rows(city)[1], spark_rows(summaries.city_summary(distinct))[1], digits=6)
-    daily = sj.daily_view(spark, paths.daily)
+    daily = views.daily_view(spark, paths.daily)
     assert_same_bag(spark_rows(daily)[1], spark_rows(summaries.daily_summary(distinct))[1], digits=6)
 
 
 def test_replayed_fold_batch_counts_once(spark, odd_dir, tmp_path):
-    paths = sj.FoldPaths(str(tmp_path / "replay"))
+    paths = views.ViewPaths(str(tmp_path / "replay"))
     rows = parsed_batch(spark, odd_dir)
     first, second = rows.randomSplit([0.5, 0.5], seed=3)
-    sj.fold_batch(spark, paths, first, 0, ("daily",))
-    sj.fold_batch(spark, paths, second, 1, ("daily",))
-    sj.fold_batch(spark, paths, second, 1, ("daily",))
-    daily = sj.daily_view(spark, paths.daily)
+    views.fold_batch(spark, paths, first, 0, ("daily",))
+    views.fold_batch(spark, paths, second, 1, ("daily",))
+    views.fold_batch(spark, paths, second, 1, ("daily",))
+    daily = views.daily_view(spark, paths.daily)
     want = summaries.daily_summary(obs_ops.distinct_observations(rows))
     assert_same_bag(spark_rows(daily)[1], spark_rows(want)[1], digits=6)
 
 
 def test_incremental_daily_refresh_equals_full_recompute(spark, odd_dir):
-    got = sj.incremental_daily_refresh(spark, odd_dir)
-    archive = read_table(spark, odd_dir, "observations").select(*st.OBSERVATION_COLUMNS)
+    got = views.incremental_daily_refresh(spark, odd_dir)
+    archive = read_table(spark, odd_dir, "observations").select(*OBSERVATION.names)
     union = archive.unionByName(parsed_batch(spark, odd_dir))
     want = summaries.order_daily(summaries.daily_summary(obs_ops.distinct_observations(union)))
     assert_same_bag(spark_rows(got)[1], spark_rows(want)[1], digits=6)
 
 
 def test_latest_conditions_stream(spark, topic):
-    paths = sj.FoldPaths(f"{topic['work']}/latest")
+    paths = views.ViewPaths(f"{topic['work']}/latest")
     deliver(topic, 4)
-    sj._run(sj.start_latest_conditions(spark, source(topic), paths))
-    got = st.latest_view(spark, paths.latest)
+    sj._run(views.start_latest_conditions(spark, source(topic), paths))
+    got = views.latest_view(spark, paths.latest)
     want = summaries.latest_conditions(parsed_batch(spark, topic["data"]))
     assert_same_bag(spark_rows(got)[1], spark_rows(want)[1])
 
 
 def test_points_feed_equals_batch_merge(spark, topic):
-    paths = sj.FoldPaths(f"{topic['work']}/points")
+    paths = views.ViewPaths(f"{topic['work']}/points")
     deliver(topic, 4)
-    sj._run(sj.start_points_feed(spark, source(topic), paths))
-    got = sj.points_view(st.current_slices(spark, paths.points, "date"))
+    sj._run(views.start_points_feed(spark, source(topic), paths))
+    got = views.points_view(spark, paths.points)
     want = pt.merge_points(parsed_batch(spark, topic["data"], keep=tuple(BROKER_ORDER)), BROKER_ORDER)
     assert_same_bag(spark_rows(got)[1], spark_rows(want)[1])
 
@@ -190,20 +190,31 @@ def test_watermarked_windows_emit_closed_hours_once(spark, odd_dir):
     assert got.where(F.col("window_end") != F.col("window_start") + F.expr("INTERVAL 1 HOUR")).count() == 0
 
 
-def test_snapshots_bound_reads_and_keep_results(spark, odd_dir, tmp_path):
-    from stratus.streaming.jobs import _daily_combine, daily_delta
+def test_a_batch_leaves_what_earlier_batches_wrote(spark, odd_dir, tmp_path):
+    paths = views.ViewPaths(str(tmp_path / "many"))
+    parts = parsed_batch(spark, odd_dir).randomSplit([1.0] * 5, seed=5)
+    before: dict[str, float] = {}
+    for batch_id, part in enumerate(parts):
+        views.fold_batch(spark, paths, part, batch_id, ("city", "daily"))
+        files = {str(f): f.stat().st_mtime_ns for f in tmp_path.rglob("*.parquet")}
+        assert all(files.get(f) == written for f, written in before.items())
+        assert all(f"batch_id={batch_id}/" in f for f in files.keys() - before.keys())
+        before = files
+    distinct = obs_ops.distinct_observations(parsed_batch(spark, odd_dir))
+    assert_same_bag(spark_rows(views.daily_view(spark, paths.daily))[1], spark_rows(summaries.daily_summary(distinct))[1], digits=6)
+    assert_same_bag(spark_rows(views.city_view(spark, paths.city))[1], spark_rows(summaries.city_summary(distinct))[1], digits=6)
 
-    rows = obs_ops.distinct_observations(parsed_batch(spark, odd_dir)).withColumn(
-        "date", F.to_date("datetime"))
-    parts = rows.randomSplit([1.0, 1.0, 1.0, 1.0, 1.0], seed=5)
-    root = str(tmp_path / "daily")
-    keys = ["city_name", "country", "date"]
-    for i, part in enumerate(parts):
-        st.merge_versioned(spark, root, i, daily_delta(part), keys, _daily_combine(),
-                           slice_col="date", snapshot_every=2)
-    assert st.snapshots(spark, root) == [2, 4]
-    got = sj.daily_view(spark, root)
-    assert_same_bag(spark_rows(got)[1], spark_rows(summaries.daily_summary(rows.drop("date")))[1], digits=6)
+
+def test_views_of_an_empty_topic_have_no_rows(spark, tmp_path):
+    import shutil
+
+    empty = tmp_path / "empty"
+    spark.createDataFrame([], MESSAGE).coalesce(1).write.parquet(str(tmp_path / "staged"))
+    empty.mkdir()
+    shutil.copy(next((tmp_path / "staged").glob("*.parquet")), empty / "messages.parquet")
+    for job in (views.stream_dedup_archive, views.stream_city_summary, views.stream_daily_summary,
+                views.stream_latest_conditions, views.stream_points_feed):
+        assert job(spark, str(empty)).count() == 0
 
 
 def test_views_refresh_from_the_ingested_archive(spark, topic):
@@ -222,7 +233,7 @@ def test_views_refresh_from_the_ingested_archive(spark, topic):
 def _message_rows(spark, readings, first_offset):
     import json
 
-    from stratus.schemas import MESSAGE
+    from stratus.schemas import MESSAGE, OBSERVATION
 
     rows = []
     for i, (city, when, temp) in enumerate(readings):
