@@ -147,6 +147,39 @@ def skill_by_lead(errors: DataFrame) -> DataFrame:
     )
 
 
+def calibrated_outlook(latest: DataFrame, errors: DataFrame, now: Column) -> DataFrame:
+    """Coming forecasts less the median error that their location had before ``now``.
+
+    Only hours that had ended by then count, so later observations change
+    nothing.  A location without such hours keeps its forecast.
+    """
+    past = errors.where(F.unix_micros("hour") + 3600 * _MICROS <= F.unix_micros(now)).groupBy("location_id").agg(
+        F.count(F.lit(1)).alias("pairs"), F.median("error").alias("bias"))
+    coming = latest.where(F.col("datetime") > now).join(past, "location_id", "left")
+    bias = F.coalesce("bias", F.lit(0.0))
+    return coming.select("location_id", "datetime", "city_name", "fetched_at", F.col("temperature_2m").alias("forecast_temp"),
+                         F.coalesce("pairs", F.lit(0)).alias("pairs"), bias.alias("bias"),
+                         (F.col("temperature_2m") - bias).alias("corrected_temp"))
+
+
+def rain_reliability(rows: DataFrame, distinct_rows: DataFrame) -> DataFrame:
+    """How often it rained, by the probability that was forecast.
+
+    ``rows`` carries ``fetched_at``.  Of each location's whole hours that were
+    forecast before they began, the last forecast counts if its city has a rain
+    reading in that hour.  Readings are reduced to city-hours before the join.
+    """
+    whole = (F.pmod(F.unix_micros("datetime"), F.lit(3600 * _MICROS)) == 0) & (F.col("datetime") > F.col("fetched_at"))
+    chance = F.col("precipitation_probability")
+    forecasts = latest_per_hour(rows.where(whole)).where(chance.isNotNull() & ~F.isnan(chance))
+    observed = (distinct_rows.where(F.col("rain").isNotNull() & ~F.isnan("rain"))
+                .groupBy("city_name", utc_hour(F.col("datetime")).alias("datetime")).agg(F.max("rain").alias("most")))
+    return (forecasts.join(observed, ["city_name", "datetime"])
+            .groupBy((F.floor(chance / 10) * 10).cast("long").alias("band"))
+            .agg(F.count(F.lit(1)).alias("hours"), F.avg(chance).alias("mean_probability"),
+                 (100 * F.count_if(F.col("most") > 0) / F.count(F.lit(1))).alias("wet_percent")))
+
+
 def _canonical(arr: str) -> Column:
     # One NaN bit pattern and 0.0 for -0.0, so equal content compares equal.
     return F.transform(F.col(arr), lambda x: F.when(F.isnan(x), F.lit(float("nan"))).otherwise(x + 0.0))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stratus.functions import is_json_object, json_double, json_instant, json_objects, json_text, utf8_text
-from stratus.schemas import OBSERVATION_COLUMNS
+from stratus.schemas import FORECAST_MEASURES, OBSERVATION_COLUMNS
 
 
 def decode_values(messages: DataFrame) -> DataFrame:
@@ -51,6 +51,18 @@ def parse_observations(messages: DataFrame, keep: tuple[str, ...] = ("partition"
     return values.select(*keep, *[read.get(c, json_double)(F.col(c)).alias(c) for c in OBSERVATION_COLUMNS])
 
 
+FORECAST_RECORD = ("partition int, offset long, published_at timestamp, city_name string, datetime timestamp, "
+                   + ", ".join(f"{m} double" for m in FORECAST_MEASURES))
+
+
+def forecast_records(messages: DataFrame) -> DataFrame:
+    """The forecast records among the messages: those with the key ``temperature_2m``, even if it is null."""
+    values = json_values(messages, ["city_name", "datetime", *FORECAST_MEASURES], ("partition", "offset", "timestamp"))
+    return values.where(F.col("temperature_2m").isNotNull()).select(
+        "partition", "offset", F.col("timestamp").alias("published_at"), json_text(F.col("city_name")).alias("city_name"),
+        json_instant(F.col("datetime")).alias("datetime"), *[json_double(F.col(m)).alias(m) for m in FORECAST_MEASURES])
+
+
 def malformed_messages(messages: DataFrame) -> DataFrame:
     """Messages whose value is null or not a JSON object, for inspection."""
     text = utf8_text("value")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratus.operators import approx, models, quality, summaries
+from stratus.operators import approx, models, quality, rainfall, summaries
 from stratus.operators import observations as obs_ops
 from stratus.session import ensure_utc
 from stratus.sources import read_table
@@ -125,6 +125,16 @@ def temperature_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.temperature_nowcast(_distinct(spark, data_dir))
 
 
+def wet_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When it rained: each city's continuous wet periods."""
+    return rainfall.wet_periods(_distinct(spark, data_dir))
+
+
+def daily_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rain per city and day in which overlapping readings count once."""
+    return rainfall.daily_rainfall(_distinct(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------
 # The same results in SQL over the tables (DuckDB dialect).
 

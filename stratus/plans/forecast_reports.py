@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stratus.operators import forecast as fc
 from stratus.operators import observations as obs_ops
-from stratus.session import ensure_utc
+from stratus.session import ensure_utc, run_folder
+from stratus.sinks import write_view
 from stratus.sources import read_table
 
 
@@ -65,6 +67,22 @@ def forecast_skill_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.skill_by_lead(_errors(spark, data_dir))
 
 
+def calibrated_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the coming hours' temperatures, corrected by each location's past error."""
+    blocks = _blocks(spark, data_dir)
+    now = blocks.select(F.max("fetched_at")).scalar()
+    outlook = fc.calibrated_outlook(_latest(spark, data_dir), _errors(spark, data_dir), now)
+    path = f"{run_folder(spark, 'outlook')}/calibrated"
+    write_view(outlook, path)
+    return spark.read.schema(outlook.schema).parquet(path)
+
+
+def rain_forecast_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast rain probabilities against how often it rained."""
+    rows = fc.forecast_rows(_blocks(spark, data_dir), extra=("fetched_at",))
+    return fc.rain_reliability(rows, obs_ops.distinct_observations(read_table(spark, data_dir, "observations")))
+
+
 # ---------------------------------------------------------------------------
 # SQL over the tables (DuckDB dialect).
 

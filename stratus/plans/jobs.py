@@ -8,6 +8,7 @@ entry points do.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from stratus.operators import observations as obs_ops
 from stratus.operators import points
 from stratus.operators import responses as resp_ops
 from stratus.operators import summaries
+from stratus.operators.messages import parse_observations
 from stratus.schemas import OBSERVATION, OBSERVATION_COLUMNS
 from stratus.session import ensure_utc, run_folder
 from stratus.sinks import TopicTarget, path_exists, publish_messages, read_back, write_lines, write_view
@@ -83,7 +85,7 @@ DAILY_VIEW = ("city_name string, country string, date date, daily_high_temp doub
               "daily_total_rain double")
 
 
-def read_view(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_view(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
     """A written view; no rows if it was never written."""
     return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
@@ -108,6 +110,33 @@ def archive_date_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schema).parquet(out)
 
 
+def repair_gaps(parsed: DataFrame, archive: DataFrame, repairs_path: str) -> str:
+    """Append the topic's rows that the archive lacks; return the folder of this run's rows.
+
+    The archive is ``archive`` and everything in ``repairs_path``, so a second
+    run finds nothing to add.
+    """
+    earlier = read_view(parsed.sparkSession, repairs_path, OBSERVATION)
+    added = f"{repairs_path}/repair_id={uuid.uuid4().hex}"
+    write_view(obs_ops.missing_rows(parsed, archive.select(*OBSERVATION_COLUMNS).union(earlier.select(*OBSERVATION_COLUMNS))), added)
+    return added
+
+
+def archive_gap_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages' readings that the archive lacked, appended beside it."""
+    ensure_utc(spark)
+    parsed = parse_observations(read_table(spark, data_dir, "messages"), keep=())
+    added = repair_gaps(parsed, read_table(spark, data_dir, "observations"), f"{run_folder(spark, 'gap_repair')}/repairs")
+    return read_view(spark, added, OBSERVATION)
+
+
+def archive_label_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive rewritten with the location list's names for variant labels."""
+    out = f"{run_folder(spark, 'label_repair')}/archive"
+    write_view(obs_ops.repair_labels(read_table(spark, data_dir, "observations"), read_table(spark, data_dir, "locations")), out)
+    return read_view(spark, out, OBSERVATION)
+
+
 def publish_current_conditions(responses: DataFrame, target: TopicTarget, quarantine_path: str) -> None:
     """Validate responses, quarantine rejects, publish keyed observation messages.
 

@@ -8,6 +8,8 @@ so that none is published twice.
 """
 
 from stratus.sinks.writers import (
+    ACCEPTED,
+    PointStore,
     TopicTarget,
     path_exists,
     publish_messages,
@@ -19,6 +21,6 @@ from stratus.sinks.writers import (
 )
 
 __all__ = [
-    "TopicTarget", "path_exists", "publish_messages", "read_back", "send_lines",
+    "ACCEPTED", "PointStore", "TopicTarget", "path_exists", "publish_messages", "read_back", "send_lines",
     "write_batch_partition", "write_lines", "write_view",
 ]

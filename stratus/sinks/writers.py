@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import sys
+import time
+import urllib.error
+import urllib.parse
 import urllib.request
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyspark import cloudpickle as _cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -134,42 +138,83 @@ def write_lines(lines: DataFrame, path: str) -> None:
     lines.select("line").write.mode("overwrite").text(path)
 
 
-def send_lines(lines: DataFrame, url: str, token: str | None = None, chunk: int = 5000,
-               timeout_s: float = 30.0, poster=None) -> None:
-    """Send lines to a time-series store's HTTP write endpoint.
+Poster = Callable[[str, dict, bytes, float], int]
 
-    Each partition posts its lines in chunks of ``chunk`` lines, so no
-    batch is collected to the driver and request sizes stay bounded.
-    ``poster(url, headers, lines, timeout_s)`` does one request (HTTP POST
-    by default).  The lines carry seconds, so the address says so unless it
-    names a precision itself.
+
+def _post(url: str, headers: dict[str, str], body: bytes, timeout_s: float) -> int:
+    """One HTTP POST; the status, or 0 when no answer came."""
+    request = urllib.request.Request(url, data=body, headers=headers, method="POST")
+    try:
+        with urllib.request.urlopen(request, timeout=timeout_s) as response:
+            return response.status
+    except urllib.error.HTTPError as error:
+        return error.code
+    except OSError:
+        return 0
+
+
+@dataclass(frozen=True)
+class PointStore:
+    """A time-series store's write endpoint and how to talk to it.
+
+    ``poster(address, headers, body, timeout_s)`` sends one request and returns
+    the status (HTTP POST by default).  A request that fails for lack of an
+    answer, with 429 or with 5xx is sent again up to ``retries`` times.
+    ``keep_lines`` keeps the accepted lines in the account of what was sent.
+    """
+
+    url: str
+    org: str = "primary"
+    bucket: str = "primary"
+    token: str | None = None
+    lines_per_request: int = 5000
+    retries: int = 5
+    backoff_s: float = 0.2
+    timeout_s: float = 30.0
+    poster: Poster = _post
+    keep_lines: bool = False
+
+    @property
+    def address(self) -> str:
+        """The write address; points are stamped in whole seconds."""
+        return f"{self.url}?{urllib.parse.urlencode({'org': self.org, 'bucket': self.bucket, 'precision': 's'})}"
+
+    def send(self, lines: list[str]) -> int:
+        """Send lines in one request until it is accepted; returns the attempts it took."""
+        headers = {"Content-Type": "text/plain; charset=utf-8"}
+        if self.token:
+            headers["Authorization"] = f"Token {self.token}"
+        body = "\n".join(lines).encode()
+        for attempt in range(1, self.retries + 2):
+            status = self.poster(self.address, headers, body, self.timeout_s)
+            if 200 <= status < 300:
+                return attempt
+            if 0 < status < 500 and status != 429:
+                break
+            time.sleep(self.backoff_s * 2 ** (attempt - 1))
+        raise RuntimeError(f"the point store did not accept {len(lines)} lines (last answer {status})")
+
+
+ACCEPTED = "address string, n_lines long, attempts long, lines array<string>"
+
+
+def send_lines(lines: DataFrame, store: PointStore) -> DataFrame:
+    """Requests that send all lines, one row for each that the store accepted.
+
+    The requests are sent when the result is written, from all tasks, so write it
+    exactly once.  A request that is never accepted fails the job; sending
+    everything again is harmless, because the store merges equal points.
     """
-    if "precision=" not in url:
-        url += ("&" if "?" in url else "?") + "precision=s"
-    headers = {"Content-Type": "text/plain; charset=utf-8"}
-    if token:
-        headers["Authorization"] = f"Token {token}"
-    send = poster or _post
-
-    def post(rows):
-        buf = []
-        for row in rows:
-            buf.append(row.line)
-            if len(buf) >= chunk:
-                send(url, headers, buf, timeout_s)
-                buf = []
-        if buf:
-            send(url, headers, buf, timeout_s)
-
-    lines.select("line").foreachPartition(post)
-
-
-def _post(url: str, headers: dict[str, str], lines: list[str], timeout_s: float) -> None:
-    body = ("\n".join(lines)).encode("utf-8")
-    req = urllib.request.Request(url, data=body, headers=headers, method="POST")
-    with urllib.request.urlopen(req, timeout=timeout_s) as resp:
-        if resp.status >= 300:
-            raise RuntimeError(f"point store answered {resp.status}")
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(0).to_pylist()
+            for at in range(0, len(texts), store.lines_per_request):
+                part = texts[at:at + store.lines_per_request]
+                yield pa.RecordBatch.from_pydict({
+                    "address": [store.address], "n_lines": [len(part)], "attempts": [store.send(part)],
+                    "lines": pa.array([part if store.keep_lines else None], pa.list_(pa.string()))})
+
+    return lines.select("line").mapInArrow(post, ACCEPTED)
 
 
 # The functions of this module run inside Python tasks.  Pickling them by

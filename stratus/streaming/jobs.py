@@ -30,7 +30,16 @@ from stratus.schemas import (
     RESPONSE,
 )
 from stratus.session import ensure_utc, run_folder
-from stratus.sinks import TopicTarget, path_exists, publish_messages, write_batch_partition, write_lines
+from stratus.sinks import (
+    ACCEPTED,
+    PointStore,
+    TopicTarget,
+    path_exists,
+    publish_messages,
+    send_lines,
+    write_batch_partition,
+    write_lines,
+)
 from stratus.sources.topic import TopicSource, read_topic_stream, table_topic
 
 Trigger = dict
@@ -96,16 +105,15 @@ def line_file_sink(path: str) -> PointSink:
     return write
 
 
-def http_line_sink(url: str, token: str | None = None, chunk: int = 5000) -> PointSink:
-    """A point sink posting each batch's lines to a store's HTTP write endpoint.
+def store_sink(store: PointStore, account: str) -> PointSink:
+    """A point sink sending each batch's lines to a time-series store.
 
-    The store merges points by identity, so a replayed batch rewrites the
-    same points instead of adding new ones.
+    What the store accepted is noted per batch below ``account``.  The batch
+    fails if a request is never accepted, and its replay sends all its lines
+    again; the store merges points by identity, so none is added twice.
     """
-    from stratus.sinks import send_lines
-
     def write(lines: DataFrame, batch_id: int) -> None:
-        send_lines(lines, url, token, chunk)
+        write_batch_partition(send_lines(lines, store), account, batch_id)
     return write
 
 
@@ -179,6 +187,62 @@ def stream_ingest_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_archive_output(spark, paths.archive)
 
 
+# ---------------------------------------------------------------------------
+# Live time-series feed
+
+
+def start_store_feed(spark: SparkSession, source: TopicSource, store: PointStore, root: str,
+                     trigger: Trigger | None = None) -> StreamingQuery:
+    """Send the topic's points to a store as they arrive; the account is in ``root``."""
+    ensure_utc(spark)
+    send = store_sink(store, f"{root}/accepted")
+
+    def handle(raw: DataFrame, batch_id: int) -> None:
+        if not raw.isEmpty():
+            points = pt.observation_points(msg_ops.parse_observations(raw))
+            send(points.select(pt.line_protocol(points).alias("line")), batch_id)
+
+    return _start(read_topic_stream(spark, source), handle, f"{root}/_checkpoint", trigger)
+
+
+def accepted_points(spark: SparkSession, account: str) -> DataFrame:
+    """The distinct points in an account that kept its lines, with the organisation, bucket and precision of their requests."""
+    lines = (read_written(spark, account, ACCEPTED).select("address", F.explode("lines").alias("line")).distinct())
+    named = [F.url_decode(F.parse_url("address", F.lit("QUERY"), F.lit(name))).alias(name) for name in ("org", "bucket", "precision")]
+    return pt.read_lines(lines.select(*named, "line"))
+
+
+def live_store_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed a folder's topic to a stand-in for the store that accepts every request; return what it received."""
+    root = run_folder(spark, "store_feed")
+    store = PointStore("http://point-store/api/v2/write", poster=lambda *request: 204, keep_lines=True)
+    _run(start_store_feed(spark, table_topic(data_dir), store, root))
+    return accepted_points(spark, f"{root}/accepted")
+
+
+# ---------------------------------------------------------------------------
+# Forecast records of the shared topic
+
+
+def start_forecast_archive(spark: SparkSession, source: TopicSource, root: str,
+                           trigger: Trigger | None = None) -> StreamingQuery:
+    """Archive the topic's forecast records with all their measures."""
+    ensure_utc(spark)
+
+    def handle(raw: DataFrame, batch_id: int) -> None:
+        if not raw.isEmpty():
+            write_batch_partition(msg_ops.forecast_records(raw), f"{root}/forecasts", batch_id)
+
+    return _start(read_topic_stream(spark, source), handle, f"{root}/_checkpoint", trigger)
+
+
+def stream_forecast_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast records of a folder's topic, ingested as a stream."""
+    root = run_folder(spark, "forecast_archive")
+    _run(start_forecast_archive(spark, table_topic(data_dir), root))
+    return read_written(spark, f"{root}/forecasts", msg_ops.FORECAST_RECORD)
+
+
 # ---------------------------------------------------------------------------
 # Per-batch bookkeeping counts
 

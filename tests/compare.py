@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["locations", "responses", "messages", "observations", "forecast_blocks"]
+TABLES = ["locations", "responses", "messages", "observations", "forecast_blocks", "service_answers"]
 
 
 def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

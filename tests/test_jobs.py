@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from stratus.operators import forecast as fc
 from stratus.operators import observations as obs_ops
 from stratus.operators import responses as resp_ops
 from stratus.operators import summaries
+from stratus.operators.messages import parse_observations
 from stratus.plans import jobs
-from stratus.sinks import TopicTarget
+from stratus.sinks import PointStore, TopicTarget, send_lines
 from stratus.sources import read_table
 from stratus.sources.tables import table_path
 
 from . import brute
-from .compare import assert_same_bag, spark_rows
+from .compare import as_bag, assert_same_bag, spark_rows
 
 
 def test_views_replaced_not_appended(spark, odd_dir, tmp_path):
@@ -93,25 +95,76 @@ def test_backfill_merges_by_identity(spark, odd_dir, tmp_path):
     assert lines == len(groups)
 
 
-def test_send_lines_posts_bounded_chunks_from_tasks(spark, tmp_path):
+def test_lines_are_sent_in_bounded_requests(spark, tmp_path):
     import json
     import uuid
 
-    from stratus.sinks import send_lines
+    folder = str(tmp_path)
 
-    out = tmp_path / "posts"
-    out.mkdir()
-    folder = str(out)
-
-    def record(url, headers, lines, timeout_s):
+    def record(url, headers, body, timeout_s):
         # Stands in for the store's write endpoint: one file per request.
         with open(f"{folder}/{uuid.uuid4().hex}.json", "w") as fh:
-            json.dump({"url": url, "auth": headers.get("Authorization"), "lines": lines}, fh)
+            json.dump({"url": url, "auth": headers.get("Authorization"), "lines": body.decode().split("\n")}, fh)
+        return 204
 
     lines = spark.range(0, 2500, numPartitions=3).selectExpr("concat('m v=', id, ' 1') AS line")
     # "t0" is a made-up token for the test.
-    send_lines(lines, "https://store/write", token="t0", chunk=400, poster=record)
-    posts = [json.loads(p.read_text()) for p in out.iterdir()]
+    store = PointStore("https://store/write", org="o p", token="t0", lines_per_request=400, poster=record)
+    accepted = send_lines(lines, store).collect()
+    posts = [json.loads(p.read_text()) for p in tmp_path.glob("*.json")]
     assert all(len(p["lines"]) <= 400 and p["auth"] == "Token t0" for p in posts)
-    sent = sorted(line for p in posts for line in p["lines"])
-    assert sent == sorted(f"m v={i} 1" for i in range(2500))
+    assert {p["url"] for p in posts} == {"https://store/write?org=o+p&bucket=primary&precision=s"}
+    assert sorted(line for p in posts for line in p["lines"]) == sorted(f"m v={i} 1" for i in range(2500))
+    assert sum(r.n_lines for r in accepted) == 2500 and len(accepted) == len(posts) and {r.lines for r in accepted} == {None}
+
+
+@pytest.mark.parametrize("answers, attempts", [([204], 1), ([0, 503, 429, 200], 4), ([400, 204], None), ([500] * 9, None)])
+def test_a_request_is_sent_until_accepted(answers, attempts):
+    left = list(answers)
+    store = PointStore("u", backoff_s=0.0, poster=lambda *request: left.pop(0))
+    if attempts is None:
+        with pytest.raises(RuntimeError):
+            store.send(["m v=1 1"])
+        assert len(answers) - len(left) == (1 if answers[0] == 400 else 6)
+    else:
+        assert store.send(["m v=1 1"]) == attempts
+
+
+def test_gap_repair_appends_each_row_as_often_as_it_is_missing(spark, odd_dir, tmp_path):
+    topic = Counter(brute.parse_row(m["value"]) for m in brute.load(odd_dir, "messages"))
+    parsed = parse_observations(read_table(spark, odd_dir, "messages"), keep=())
+    held = parsed.limit(700).unionByName(parsed.limit(300)).checkpoint()
+    repairs = str(tmp_path / "repairs")
+    added = spark.read.parquet(jobs.repair_gaps(parsed, held, repairs)).select(*jobs.OBSERVATION_COLUMNS)
+    want = as_bag(topic.elements()) - as_bag(spark_rows(held)[1])
+    assert_same_bag(spark_rows(added)[1], list(want.elements()))
+    assert spark.read.parquet(jobs.repair_gaps(parsed, held, repairs)).count() == 0
+
+
+def test_rows_that_are_missing_very_often_are_all_added(spark):
+    row = spark.createDataFrame([(None,) * 14], jobs.OBSERVATION)
+    many = row.crossJoin(spark.range(2503)).drop("id")
+    assert obs_ops.missing_rows(many, row, chunk=100).count() == 2502
+
+
+def test_labels_are_repaired_only_where_one_name_fits(spark, odd_dir):
+    # Made-up labels: two names differ in case only, so neither replaces a third spelling.
+    names = spark.createDataFrame([("Port Ashby",), ("Port Ashby",), ("OLD Town",), ("Old Town",), (" Pad ",)], "name string")
+    labels = ["port ashby", " Port Ashby ", "Port  Ashby", "old town", "Old Town", "pad", None, "Elsewhere"]
+    rows = spark.createDataFrame([(label, *[None] * 13) for label in labels * 2], jobs.OBSERVATION)
+    once = obs_ops.repair_labels(rows, names)
+    want = ["Port Ashby", "Port Ashby", "Port  Ashby", "old town", "Old Town", " Pad ", None, "Elsewhere"]
+    assert Counter(r.city_name for r in once.collect()) == Counter(want * 2)
+    assert_same_bag(spark_rows(obs_ops.repair_labels(once, names))[1], spark_rows(once)[1])
+
+
+def test_rebuilt_archive_equals_the_ingested_messages(spark, odd_dir, tmp_path):
+    responses = read_table(spark, odd_dir, "responses")
+    targets = jobs.ViewTargets(str(tmp_path / "city"), str(tmp_path / "daily"))
+    for _ in range(2):
+        jobs.rebuild_archive(responses, str(tmp_path / "archive"), targets, str(tmp_path / "rejected"))
+    messages = resp_ops.encode_messages(resp_ops.accepted_payloads(responses))
+    archive = spark.read.parquet(str(tmp_path / "archive"))
+    assert_same_bag(spark_rows(archive)[1], spark_rows(parse_observations(messages, keep=()))[1])
+    daily = summaries.daily_summary(obs_ops.distinct_observations(archive))
+    assert_same_bag(spark_rows(jobs.rebuild_from_responses(spark, odd_dir))[1], spark_rows(daily)[1])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
 import os
 import tempfile
 
@@ -16,10 +18,12 @@ from stratus.plans.topic_reports import BROKER_ORDER
 from stratus.sources import read_table
 from stratus.sources.topic import TopicSource
 from stratus.streaming import jobs as sj
-from stratus.schemas import MESSAGE, OBSERVATION
+from stratus.schemas import FORECAST_MEASURES, MESSAGE, OBSERVATION
+from stratus.sinks import PointStore
 from stratus.streaming import views
 
-from .compare import assert_same_bag, spark_rows
+from .brute import as_object, load
+from .compare import assert_same_bag, norm, spark_rows
 
 
 def split_topic(spark, data_dir, parts: int, out: str) -> list[str]:
@@ -217,6 +221,49 @@ def test_views_of_an_empty_topic_have_no_rows(spark, tmp_path):
         assert job(spark, str(empty)).count() == 0
 
 
+def test_store_feed_survives_failed_requests(spark, topic):
+    root, failed = f"{topic['work']}/feed", f"{topic['work']}/failed"
+    os.makedirs(failed)
+
+    def flaky(url, headers, body, timeout_s):
+        # Stands in for the store: refuses every request the first time.
+        mark = f"{failed}/{hashlib.sha1(body).hexdigest()}"
+        if not os.path.exists(mark):
+            open(mark, "w").close()
+            return 503
+        return 204
+
+    deliver(topic, 2)
+    store = PointStore("http://store/write", bucket="b", lines_per_request=200, backoff_s=0.0, poster=flaky, keep_lines=True)
+    sj._run(sj.start_store_feed(spark, source(topic), store, root))
+    deliver(topic, 4)
+    sj._run(sj.start_store_feed(spark, source(topic), store, root))
+    assert {r.attempts for r in spark.read.parquet(f"{root}/accepted").collect()} == {2}
+    got = sj.accepted_points(spark, f"{root}/accepted")
+    points = pt.observation_points(parsed_batch(spark, topic["data"], keep=("partition", "offset"))).drop("partition", "offset")
+    as_keys = lambda rows: {tuple(norm(v) for v in row) for row in rows}
+    rows = [("primary", "b", "s", *row) for row in spark_rows(points)[1]]
+    assert as_keys(spark_rows(got)[1]) == as_keys(rows) and got.count() == len(as_keys(rows))
+
+
+def test_forecast_records_are_archived_once(spark, topic):
+    root = f"{topic['work']}/forecasts"
+    for upto in (1, 4, 4):
+        deliver(topic, upto)
+        sj._run(sj.start_forecast_archive(spark, source(topic), root))
+    want = []
+    for m in load(topic["data"], "messages"):
+        value = as_object(m["value"])
+        if value is not None and "temperature_2m" in value:
+            numbers = [value.get(k) for k in FORECAST_MEASURES]
+            want.append((m["partition"], m["offset"], m["timestamp"].replace(tzinfo=None), value.get("city_name"),
+                         dt.datetime.fromisoformat(value["datetime"]).astimezone(dt.timezone.utc).replace(tzinfo=None),
+                         *[None if x is None else float(x) for x in numbers]))
+    got = sj.read_written(spark, f"{root}/forecasts", msg_ops.FORECAST_RECORD)
+    assert want
+    assert_same_bag(spark_rows(got)[1], want)
+
+
 def test_views_refresh_from_the_ingested_archive(spark, topic):
     from stratus.plans.jobs import ViewTargets, refresh_summary_views
 
@@ -233,7 +280,6 @@ def test_views_refresh_from_the_ingested_archive(spark, topic):
 def _message_rows(spark, readings, first_offset):
     import json
 
-    from stratus.schemas import MESSAGE, OBSERVATION
 
     rows = []
     for i, (city, when, temp) in enumerate(readings):
