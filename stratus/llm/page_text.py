@@ -9,7 +9,8 @@ paragraphs is judged by its place.
 Pages carry no labels.  Training takes them from pages that mark their parts
 with the tags made for that (``article``, ``nav``, ``footer`` ...), and shows
 the network the same pages with those tags renamed and with further menus,
-notices and comments put in, so that it does not depend on one layout.
+notices and comments put in, so that it does not depend on one layout.  Where
+no page marks its parts, the made-up layouts hold the pages' long and short texts.
 """
 
 from __future__ import annotations
@@ -27,8 +28,10 @@ from pyspark.sql import functions as F
 from stratus.llm.words import hash_words
 from stratus.sources.tables import read_table
 
-# The network is trained on at most so many pages, and on so many blocks of each.
-TRAINING_PAGES, TRAINING_BLOCKS = 400, 64
+# The network is trained on at most so many pages.
+TRAINING_PAGES = 400
+# Blocks that are read at once: pages are padded to the longest of a batch.
+PADDED_BLOCKS = 1 << 14
 HIDDEN, PATH_SIZE, WORD_SIZE = 16, 96, 64
 EPOCHS, BATCH, RATE = 8, 32, 0.01
 REPORT = "page_id long, url string, text string, n_chars long"
@@ -40,8 +43,12 @@ SILENT = frozenset("head script style title noscript template svg math iframe ob
 # Any other tag, and any text, ends a head whose end tag is left out.
 IN_HEAD = frozenset("head base basefont bgsound link meta title style script noscript noframes template".split())
 ENDS_PARAGRAPH = frozenset("p li dt dd tr td th option".split())
-PIECES = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-                    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
+# Comments, elements whose content is no markup, tags, and declarations.  In a
+# tag a quotation mark opens a value only after an equals sign.
+PIECES = re.compile(r"<!--.*?(?P<comment>-->|\Z)|<(?P<raw>script|style|textarea|title)\b[^>]*>.*?(?P<end></(?P=raw)\s*>|\Z)"
+                    r"|<(?P<closing>/?)(?P<tag>[a-zA-Z][\w:-]*)(?P<attributes>(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')|=)*+)>"
+                    r"|<[!?/][^>]*>", re.S | re.I)
+CUT_TAG = re.compile(r"<[a-zA-Z/!?]")
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 SPACES = re.compile(r"\s+")
 
@@ -75,12 +82,14 @@ def page_blocks(page: str) -> list[Block]:
         if not silent:
             parts.append(text)
 
-    for m in PIECES.finditer(page):
+    # After the last ">" no markup can end, so nothing is searched for there.
+    last, m = page.rfind(">") + 1, None
+    for m in PIECES.finditer(page, 0, last):
         read(page[at:m.start()])
         at = m.end()
-        if not m[3]:
+        if not m["tag"]:
             continue
-        tag, closing = m[3].lower(), bool(m[2])
+        tag, closing = m["tag"].lower(), bool(m["closing"])
         if not closing and tag not in IN_HEAD:
             leave_head()
         if tag in INLINE:
@@ -96,10 +105,11 @@ def page_blocks(page: str) -> list[Block]:
         elif tag not in VOID:
             while stack and stack[-1][0] in ENDS_PARAGRAPH and (stack[-1][0] == "p" or stack[-1][0] == tag):
                 stack.pop()
-            names = [word.lower() for found in NAMES.findall(m[4]) for word in re.split(r"[\s_-]+", "".join(found)) if word]
+            names = [word.lower() for found in NAMES.findall(m["attributes"]) for word in re.split(r"[\s_-]+", "".join(found)) if word]
             stack.append((tag, (tag, *(f".{word}" for word in names))))
         silent = sum(name in SILENT for name, _ in stack)
-    read(page[at:].split("<")[0])
+    if not m or "" not in (m["comment"], m["end"]):  # else the page ends inside a comment or script
+        read(CUT_TAG.split(page[at:])[0])
     finish()
     return blocks
 
@@ -208,6 +218,7 @@ class BlockLabeller:
 MAIN = frozenset(("article", "main", ".main", ".article"))
 BESIDE = frozenset("nav header footer aside form .nav .menu .header .footer .sidebar .ad .ads .advert .banner .notice .cookie "
                    ".comments .comment .related .share .breadcrumb".split())
+LONG_TEXT = 80
 # Layouts made up for training: other names for the article, and parts that don't belong to it.
 ARTICLES = (("article",), ("main",), ("div", ".content"), ("div", ".post", ".body"), ("section", ".entry"), ("div",), ("td",))
 PARTS = (("nav", "ul", "li"), ("div", ".menu", "ul", "li"), ("header", "h1"), ("header", "p"), ("aside", "p"), ("aside", "h3"),
@@ -222,6 +233,20 @@ def marked_labels(blocks: Sequence[Block]) -> np.ndarray:
     return np.array([not MAIN.isdisjoint(names) and BESIDE.isdisjoint(names) for names, _, _ in blocks], np.float32)
 
 
+def long_labels(blocks: Sequence[Block]) -> np.ndarray:
+    """A guess for pages that name nothing: long texts without links are the article."""
+    return np.array([len(text) >= LONG_TEXT and not link and BESIDE.isdisjoint(names) for names, text, link in blocks], np.float32)
+
+
+def padded_batches(lengths: Sequence[int], most: int) -> Iterator[tuple[int, int]]:
+    """Cut falling lengths into ranges of at most ``most`` that stay small when padded, or one."""
+    first = 0
+    while first < len(lengths):
+        end = min(len(lengths), first + max(1, min(most, PADDED_BLOCKS // lengths[first])))
+        yield first, end
+        first = end
+
+
 def _varied(blocks: list[Block], labels: np.ndarray, spare: list[str], generator: np.random.Generator) -> tuple[list[Block], np.ndarray]:
     """The same article in a made-up layout."""
     body = ("html", "body", *(("div", ".page") if generator.random() < 0.5 else ()))
@@ -252,17 +277,18 @@ def train(pages: Sequence[str], seed: int = 0) -> BlockLabeller:
     """Train on pages that mark their parts, and on variations of them."""
     generator = np.random.default_rng(seed)
     model = BlockLabeller(generator)
-    known = [(blocks, labels) for blocks in map(page_blocks, pages) if len(blocks) and (labels := marked_labels(blocks)).any()]
-    spare = [text for blocks, _ in known for _, text, _ in blocks]
-    examples = known + [_varied(*example, spare, generator) for example in known for _ in range(3)]
-    data = [(describe(blocks[:TRAINING_BLOCKS]), labels[:TRAINING_BLOCKS]) for blocks, labels in examples]
+    parsed = [blocks for blocks in map(page_blocks, pages) if blocks]
+    known = [(blocks, labels) for blocks in parsed if (labels := marked_labels(blocks)).any()]
+    sources = known or [(blocks, long_labels(blocks)) for blocks in parsed]
+    spare = [text for blocks, _ in sources for _, text, _ in blocks]
+    examples = known + [_varied(*example, spare, generator) for example in sources for _ in range(3 if known else 4)]
+    data = sorted(((describe(blocks), labels) for blocks, labels in examples if blocks), key=lambda x: -len(x[0]))
+    batches = [list(zip(*data[a:b])) for a, b in padded_batches([len(x) for x, _ in data], BATCH)]
     mean, spread, step = [np.zeros_like(w) for w in model.weights], [np.zeros_like(w) for w in model.weights], 0
     for _ in range(EPOCHS):
-        order = generator.permutation(len(data))
-        for k in range(0, len(order), BATCH):
-            batch = sorted((data[i] for i in order[k:k + BATCH]), key=lambda x: -len(x[0]))
+        for k in generator.permutation(len(batches)):
             step += 1
-            for i, gradient in enumerate(model.gradients(*map(list, zip(*batch)))):
+            for i, gradient in enumerate(model.gradients(*map(list, batches[k]))):
                 mean[i] = 0.9 * mean[i] + 0.1 * gradient
                 spread[i] = 0.99 * spread[i] + 0.01 * gradient ** 2
                 model.weights[i] -= RATE * (mean[i] / (1 - 0.9 ** step)) / (np.sqrt(spread[i] / (1 - 0.99 ** step)) + 1e-8)
@@ -273,8 +299,8 @@ def main_texts(pages: Sequence[str], model: BlockLabeller) -> list[str]:
     """The blocks labelled as main text of each page, one a line."""
     out, blocks = [""] * len(pages), [page_blocks(page) for page in pages]
     order = sorted((i for i, own in enumerate(blocks) if own), key=lambda i: -len(blocks[i]))
-    for k in range(0, len(order), 256):
-        some = order[k:k + 256]
+    for first, end in padded_batches([len(blocks[i]) for i in order], 256):
+        some = order[first:end]
         features = describe([block for i in some for block in blocks[i]])
         cuts = np.cumsum([len(blocks[i]) for i in some])[:-1]
         for i, chances in zip(some, model.probabilities(np.split(features, cuts))):
@@ -295,7 +321,7 @@ def _extract(model) -> Callable:
 
 def train_on(pages: DataFrame) -> BlockLabeller:
     """Train on a bounded choice of pages, the same one in every run."""
-    rows = pages.filter("length(html) between 1 and 100000").select("page_id", F.xxhash64("page_id").alias("order"))
+    rows = pages.filter("length(html) > 0").select("page_id", F.xxhash64("page_id").alias("order"))
     chosen = rows.orderBy("order", "page_id").limit(TRAINING_PAGES).select("page_id")
     # At most TRAINING_PAGES ids are broadcast.
     return train([row.html for row in pages.select("page_id", "html").join(F.broadcast(chosen), "page_id").orderBy("page_id").collect()])
