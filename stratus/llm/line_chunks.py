@@ -160,7 +160,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     originals = (texts.join(asked.hint("merge"), F.col("doc_id") == F.col("first_id")).select("text", "wanted")
                  .mapInArrow(_cut_regions, "doc_id long, line int, original binary"))
     laid = originals.groupBy(F.col("doc_id").alias("copy_id")).agg(F.collect_list(F.struct("line", "original")).alias("copied_regions"))
-    joined = docs.join(laid.hint("merge"), docs.doc_id == laid.copy_id, "left").drop("copy_id")
+    joined = docs.join(laid.hint("merge"), docs["doc_id"] == laid["copy_id"], "left").drop(laid["copy_id"])
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     return joined.mapInArrow(_clean(joined.columns), f"{schema}, removed_lines int, removed_words int")
 
@@ -168,9 +168,10 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """The documents without repeated passages.
 
-    A document of which nothing is left goes, as its whole text is in others.
+    A document of which no word is left goes, as its whole text is in others.
     """
-    return (remove_repeated_passages(docs).filter("removed_lines = 0 or length(trim(text)) > 0").select(docs.columns))
+    some_word = F.col("text").rlike(r"[^\x20\x09-\x0D]")
+    return remove_repeated_passages(docs).filter((F.col("removed_lines") == 0) | some_word).select(docs.columns)
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

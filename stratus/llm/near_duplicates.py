@@ -73,6 +73,9 @@ def max_sketch_distance() -> int:
     return round(bits / 2 * (1 - (1 - 2 / bits) ** flips))
 
 
+# A centre's documents are dealt over so many tasks.
+SALTS = 64
+
 FEATURES = "doc_id long, n_shingles long, set_key binary, bands array<long>, sketch array<long>"
 
 
@@ -184,12 +187,13 @@ def _rest_links(stars: DataFrame, classes: DataFrame, sets: DataFrame, component
     """Links between documents that share a star's centre but are not connected yet."""
     own = (stars.select("b", F.col("a").alias("id")).join(components, "id", "left")
            .join(classes.select("id", "n_shingles", "sketch"), "id")
-           .select("b", "id", F.coalesce("component", "id").alias("component"), "n_shingles", "sketch"))
+           .select("b", "id", F.coalesce("component", "id").alias("component"), "n_shingles", "sketch",
+                   F.expr(f"pmod(xxhash64(id, 1), {SALTS})").alias("salt")))
     mixed = (own.groupBy("b").agg(F.min("component").alias("first"), F.max("component").alias("last"),
                                   F.ceil(F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
-             .filter("first <> last").select("b", "blocks"))
+             .filter("first <> last").select("b", "blocks", F.explode(F.expr(f"sequence(0L, {SALTS - 1}L)")).alias("salt")))
     # Each pair of blocks is one group, so a document goes to as many groups as there are blocks.
-    rows = (own.join(mixed, "b").withColumn("block", F.expr("pmod(xxhash64(id), blocks)"))
+    rows = (own.join(mixed, ["b", "salt"]).withColumn("block", F.expr("pmod(xxhash64(id), blocks)"))
             .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
             .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
     return cut_lineage(rows.select("b", "low", "high", "block", "id", "component", "sketch").join(sets, "id")
@@ -201,8 +205,8 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
 
     The group is named by its smallest ``doc_id``, and that document is kept.
     Reads ``doc_id`` and ``text`` only.  Null texts and texts without words are
-    linked with nothing.  Rows with the same ``doc_id`` share a verdict; a row
-    without one stays alone and is kept.
+    linked with nothing.  Rows that share a ``doc_id`` are judged each by its own
+    text; a row without one stays alone and is kept.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -231,8 +235,11 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The documents that are kept, with all their columns."""
-    gone = group_near_duplicates(docs).filter("not kept").select("doc_id").distinct()
+    """The documents that are kept, with all their columns.
+
+    Of rows that share a ``doc_id`` all stay if one is kept.
+    """
+    gone = group_near_duplicates(docs).groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).filter("not kept").select("doc_id")
     return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
 
 

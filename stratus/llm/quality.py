@@ -3,8 +3,8 @@
 Repetitive text compresses far better than prose of the same length, and
 random strings (encoded binaries, keys, scrambled markup) hardly at all.  Both
 limits depend on the length, because a compressor finds more to reuse in a
-longer text.  Fixed chunks are judged as well as the whole document, so a long
-document can't hide a repetitive half behind a sound one.
+longer text.  A document longer than a chunk is also judged in chunks, the last
+of which ends with it, so it can't hide a repetitive half behind a sound one.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from stratus.sources.tables import read_table
 DOCUMENT_BANDS = ((0, 0.35, 1.05), (512, 0.32, 0.90), (1024, 0.28, 0.85), (4096, 0.24, 0.80), (16384, 0.20, 0.78))
 CHUNK_BYTES = 4096
 CHUNK_BAND = (0.22, 0.80)
-# A document goes when more than this share of its full chunks lies outside the band.
+# A document goes when more than this share of its chunks lies outside the band.
 BAD_CHUNK_SHARE = 0.3
 SYMBOLS = b"#*$%&|<>"
 
@@ -59,9 +59,8 @@ def compression_verdict(text: bytes, compressor: zstandard.ZstdCompressor) -> tu
         return False, 0.0, 0.0
     ratio = len(compressor.compress(text)) / len(text)
     low, high = next(band[1:] for band in reversed(DOCUMENT_BANDS) if len(text) >= band[0])
-    full = len(text) // CHUNK_BYTES
-    chunks = [len(compressor.compress(text[k * CHUNK_BYTES:(k + 1) * CHUNK_BYTES])) / CHUNK_BYTES
-              for k in range(full if full > 1 else 0)]
+    starts = [*range(0, len(text) - CHUNK_BYTES, CHUNK_BYTES), len(text) - CHUNK_BYTES] if len(text) > CHUNK_BYTES else []
+    chunks = [len(compressor.compress(text[k:k + CHUNK_BYTES])) / CHUNK_BYTES for k in starts]
     bad = sum(not CHUNK_BAND[0] <= x <= CHUNK_BAND[1] for x in chunks) / max(1, len(chunks))
     return low <= ratio <= high and bad <= BAD_CHUNK_SHARE, ratio, bad
 

@@ -181,8 +181,9 @@ def read_token_shards(spark: SparkSession, path: str, length: int = SEQUENCE_TOK
                      pa.array([body[k:k + 2 * length].to_pybytes() for k in places.tolist()], pa.binary())],
                     names=["slot", "shard", "byte_offset", "doc_ids", "tokens"])
 
-    files = spark.read.schema("path string, modificationTime timestamp, length long, content binary, shard int").format("binaryFile").load(path)
-    return files.filter("length > 0").select("shard", "content").mapInArrow(
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "part-*").load(path)
+    shard = F.regexp_extract("path", r"/shard=(\d+)/", 1).cast("int")
+    return files.filter("length > 0").select(shard.alias("shard"), "content").mapInArrow(
         run, "slot long, shard int, byte_offset long, doc_ids array<long>, tokens binary")
 
 

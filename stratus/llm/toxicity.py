@@ -32,8 +32,10 @@ from stratus.llm.words import hash_words, mix, stretches, text_bytes
 from stratus.sources.tables import read_table
 
 # The classifier is trained on at most so many labelled documents of each
-# class, and on the start of each; everything else covers all rows.
-TRAINING_TOXIC, TRAINING_CLEAN, TRAINING_CHARS = 1500, 2500, 20_000
+# class; everything else covers all rows.
+TRAINING_TOXIC, TRAINING_CLEAN = 1500, 2500
+# Bytes of text whose words are scored at a time.
+SCORED_BYTES = 1 << 18
 LANDMARKS = 400
 ROUNDS = 4
 # A document is judged by so many of its worst words.
@@ -230,7 +232,11 @@ class ToxicityModel:
         out = np.full((len(offsets) - 1, WORST), -2.0)
         full = np.flatnonzero(np.diff(at))
         if len(full):
-            scores = word_scores(data, starts, ends, self.table)
+            cuts = [0]
+            while cuts[-1] < len(starts):
+                cuts.append(max(cuts[-1] + 1, int(np.searchsorted(starts, starts[cuts[-1]] + SCORED_BYTES))))
+            scores = np.concatenate([word_scores(data[low:ends[b - 1]], starts[a:b] - low, ends[a:b] - low, self.table)
+                                     for a, b in zip(cuts, cuts[1:]) for low in [starts[a] - 1]])
             owner = np.repeat(np.arange(len(full)), np.diff(at)[full])
             for k in range(WORST):
                 out[full, k] = highest = np.maximum.reduceat(scores, at[full])
@@ -242,14 +248,35 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.worst(data, offsets) @ self.slopes + self.offset, -30, 30)))
 
 
+def words_to_train_on(text: str) -> bytes:
+    """A whole text's words after a blank each, every word at most ``WORST`` times.
+
+    More repeats don't change which words are the worst, so a long text gives a
+    short list.
+    """
+    raw = b" " + text.encode()
+    words = squeeze(np.frombuffer(raw, np.uint8), np.array([0, len(raw)]))[0].tobytes().split()
+    seen: Counter[bytes] = Counter()
+    out = [b""]
+    for word in words:
+        seen[word] += 1
+        if seen[word] <= WORST:
+            out.append(word)
+    return b" ".join(out)
+
+
 def train(texts: list[str], toxic: list[bool], seed: int = 0) -> ToxicityModel:
-    """Train on labelled texts.  Without both classes every text gets the share of toxic ones."""
+    """Train on labelled texts."""
+    return train_on_words(list(map(words_to_train_on, texts)), toxic, seed)
+
+
+def train_on_words(raw: list[bytes], toxic: list[bool], seed: int = 0) -> ToxicityModel:
+    """Train on the words of labelled texts.  Without both classes every text gets the share of toxic ones."""
     generator = np.random.default_rng(seed)
     labels = np.array(toxic, bool)
     if not labels.any() or labels.all():
         share = float(labels.mean()) if len(labels) else 0.0
         return ToxicityModel(np.zeros(SIZE, np.float32), np.zeros(WORST), -30.0 if share == 0 else 30.0)
-    raw = [squeeze(np.frombuffer(text, np.uint8), np.array([0, len(text)]))[0].tobytes() for text in (b" " + text.encode() for text in texts)]
     excess, table = _excess(raw, labels), None
     positive: list[bytes] = []
     negative: Counter[bytes] = Counter()
@@ -293,9 +320,16 @@ def train_on(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     chosen = [usable.filter(condition).orderBy(F.xxhash64("id"), "id").limit(n)
               for condition, n in (("toxic = 1", TRAINING_TOXIC), ("toxic = 0", TRAINING_CLEAN))]
     # At most TRAINING_TOXIC + TRAINING_CLEAN ids are broadcast.
-    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), F.col("doc_id") == F.col("id"))
-            .select("id", F.substring("text", 1, TRAINING_CHARS).alias("text"), "toxic").orderBy("id").collect())
-    return train([row.text or "" for row in rows], [row.toxic == 1 for row in rows])
+    texts = (docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), F.col("doc_id") == F.col("id"))
+             .select("id", F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic")))
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = [words_to_train_on(text.as_py()) for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.binary()), batch.column(2)], names=["id", "words", "toxic"])
+
+    rows = texts.mapInArrow(split, "id long, words binary, toxic int").orderBy("id").collect()
+    return train_on_words([bytes(row.words) for row in rows], [row.toxic == 1 for row in rows])
 
 
 def _score(model) -> Callable:

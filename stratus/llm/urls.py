@@ -94,9 +94,10 @@ def match_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     events = cut_lineage(keys.unionByName(starts).repartitionByRange(*order).sortWithinPartitions(*order))
     # A partition's first key tells which earlier rules are still open there:
     # those that are its starts.  That is one short list for each partition.
+    longest_key = starts.agg(F.max(F.length("key"))).first()[0] or 1
     first = (events.groupBy(F.spark_partition_id().alias("part")).agg(F.min(F.struct("key", "is_address")).alias("first"))
              .select("part", F.col("first.key").alias("first"),
-                     F.explode(F.expr("transform(sequence(1, length(first.key)), n -> substring(first.key, 1, n))")).alias("key")))
+                     F.explode(F.expr(f"transform(sequence(1, least({longest_key}, length(first.key))), n -> substring(first.key, 1, n))")).alias("key")))
     opened: dict[int, list[tuple[str, str, str]]] = {}
     for row in first.join(starts, "key").orderBy("part", F.length("key")).select("part", "key", "rule", "verdict").collect():
         opened.setdefault(row.part, []).append((row.key, row.rule, row.verdict))

@@ -196,3 +196,30 @@ def test_page_text_keeps_the_article():
     for text in page_text.main_texts([page() for _ in range(20)], model):
         assert text.count("\n") == 2 and " & more" in text and "©" not in text
     assert page_text.main_texts(["", "<p>"], model) == ["", ""]
+
+
+def test_documents_are_removed_for_long_items_only(spark):
+    g = random.Random(12)
+    item = sentence(g, 20)
+    texts = [f"{sentence(g, 30)} {item}", f"Yes, {sentence(g, 30)}", "yes", f"{sentence(g, 30)} {item}", None, sentence(g, 30)]
+    rows = [(None if k in (3, 4) else 7, text, k) for k, text in enumerate(texts)]
+    left = contamination.drop_contaminated(spark.createDataFrame(rows, "doc_id long, text string, _text int"),
+                                           spark.createDataFrame([(1, item), (2, "Yes")], "item_id long, text string"))
+    assert sorted(r[2] for r in left.collect()) == [1, 2, 4, 5] and left.columns == ["doc_id", "text", "_text"]
+
+
+def test_items_are_searched_in_a_space_of_the_corpus(spark):
+    """Words that stand together in the corpus count as alike: a passage is near an item of other words."""
+    g = random.Random(13)
+    topics = [sentence(g, 12).split() for _ in range(4)]
+    corpus = [" ".join(g.choice(topics[k % 4]) for _ in range(30)) for k in range(400)]
+    items = contamination.Items([0], [contamination.hash_words(np.frombuffer(t.encode(), np.uint8), np.array([0, len(t)]))[0]
+                                      for t in [" ".join(sum(topics, []))]])
+    items.weigh({k: 100 for k in range(len(items.terms))}, 400)
+    words = lambda text: items.find(contamination.hash_words(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text)]))[0])
+    counts = np.array([np.bincount(words(text), minlength=len(items.terms) + 1)[:-1] for text in corpus], float)
+    items.span((counts.T @ (counts @ np.random.default_rng(0).normal(size=(len(items.terms), 4)))).astype(np.float32))
+    place = lambda text: contamination._unit((np.bincount(words(text), minlength=len(items.terms) + 1)[:-1] * items.weights @ items.axes)[None])[0]
+    halves = [(" ".join(topic[:6]), " ".join(topic[6:])) for topic in topics]
+    assert all(place(a) @ place(b) > 0.9 for a, b in halves)
+    assert all(abs(place(halves[i][0]) @ place(halves[j][1])) < 0.5 for i in range(4) for j in range(4) if i != j)
