@@ -1,13 +1,16 @@
 """Removal of passages that repeat across documents, by chunks of lines.
 
-Lines are hashed.  From every line a chunk runs on until it has enough words,
-and to every line one runs from as far back as that takes; a line that is long
-enough is a chunk by itself.  So every line of a repeated passage lies in a
-chunk that is wholly inside the passage, wherever the passage stands.
-
-Of a chunk found more than once the first copy (smallest ``doc_id``, then
-position) stays.  The other copies are laid beside the first and compared byte
-by byte, line by line; what is equal and long enough is removed.
+Lines are hashed, and the least hash within a window of a few words marks where a
+chunk begins.  Such boundaries depend on the lines around them only, so a passage
+is cut alike wherever it stands, and every passage that is long enough holds a
+whole chunk.  Chunks found at more than one place tell where to look closer.
+
+There, runs of lines with enough words are compared across documents: one from
+every line onwards and one back from every line, so each line of a repeated
+passage lies in a run that is wholly inside it.  Of a run found more than once the
+first copy (smallest ``doc_id``, then position) stays.  The other copies are laid
+beside the first and compared byte by byte, line by line; what is equal and long
+enough is removed.
 """
 
 from __future__ import annotations
@@ -24,48 +27,75 @@ from stratus.session import run_folder
 from stratus.sources.tables import read_table
 
 MIN_WORDS = 50
+# A passage of MIN_WORDS holds a whole chunk, as a chunk and what comes before it span under three windows.
+WINDOW_WORDS = 16
 
-_ODD = np.uint64(0x9E3779B97F4A7C15)
+_ODD = 0x9E3779B97F4A7C15
 
 
-def line_chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Chunks of each text: text number, first line, number of lines and hash.
+def chunk_starts(lines: np.ndarray, before: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """For each line the line with the least hash in the window that begins with it.
 
-    Lines are counted without empty ones.
+    ``before`` counts the words before each line and ``last`` is the end of each
+    line's text.  A window has the lines that begin within ``WINDOW_WORDS``.
+    """
+    number = np.arange(len(lines))
+    end = np.minimum(np.searchsorted(before[:-1], before[:-1] + WINDOW_WORDS), last)
+    chosen, least = number.copy(), lines.copy()
+    for k in range(1, WINDOW_WORDS):
+        inside = np.flatnonzero(number + k < end)
+        lower = inside[lines[inside + k] < least[inside]]
+        chosen[lower], least[lower] = lower + k, lines[lower + k]
+    return chosen
+
+
+def line_runs(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
+    """Runs of lines with enough words, each with a content-defined chunk inside it.
+
+    ``text``, ``line`` and ``lines`` tell where a run is and ``run`` is its hash;
+    ``chunk`` and ``chunk_line`` are those of its chunk.  Lines are counted
+    without empty ones.
     """
     lines, starts, at = hash_words(data, offsets, runs=IN_LINE)
     _, word_starts, _ = hash_words(data, offsets)
     before = np.searchsorted(word_starts, np.append(starts, len(data)))
     owner = np.repeat(np.arange(len(offsets) - 1), np.diff(at))
-    if not len(lines):
-        return owner, owner, owner, lines
-    # Where the chunk from each line ends and the chunk to each line starts, and whether the text goes so far.
+    last = at[owner + 1]
+    # Where the run from each line ends and the run to each line starts, and whether the text goes so far.
     number = np.arange(len(lines))
     end = np.searchsorted(before, before[:-1] + MIN_WORDS)
     start = np.searchsorted(before, before[1:] - MIN_WORDS, "right") - 1
-    onward = end <= at[owner + 1]
-    back = (start >= at[owner]) & (end[start] != number + 1)  # the others are chunks from a line too
+    onward = end <= last
+    back = (start >= at[owner]) & (end[start] != number + 1)  # the others are runs from a line too
     start, end = np.append(number[onward], start[back]), np.append(end[onward], number[back] + 1)
-    powers = np.full(len(lines) + 1, _ODD)
-    powers[0] = 1
-    powers = np.multiply.accumulate(powers)
-    total = np.concatenate(([np.uint64(0)], np.cumsum(lines * powers[:-1])))
-    inverse = np.uint64(pow(int(_ODD), -1, 1 << 64))
-    scale = np.full(len(lines), inverse)
-    scale[0] = 1
-    scale = np.multiply.accumulate(scale)
-    hashes = mix((total[end] - total[start]) * scale[start])
-    return owner[start], start - at[owner[start]], end - start, hashes
-
-
-def _chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # A prefix sum gives the hash of any lines in a row by one subtraction.
+    powers, inverse = (np.multiply.accumulate(np.append(np.uint64(1), np.full(len(lines), np.uint64(base))))
+                       for base in (_ODD, pow(_ODD, -1, 1 << 64)))
+    total = np.concatenate(([np.uint64(0)], np.cumsum(mix(lines) * powers[:-1])))
+    hashed = lambda low, high: mix((total[high] - total[low]) * inverse[low] + (high - low).astype(np.uint64))
+    chosen = chunk_starts(lines, before, last)
+    cuts = np.append(np.unique(chosen), len(lines))
+    first = chosen[start]
+    # A line as long as a window is a chunk by itself; others run on to the next boundary.
+    long = before[first + 1] - before[first] >= WINDOW_WORDS
+    until = np.where(long, first + 1, np.minimum(cuts[np.searchsorted(cuts, first, "right")], last[first]))
+    return {"text": owner[start], "line": start - at[owner[start]], "lines": end - start, "run": hashed(start, end),
+            "chunk": hashed(first, until), "chunk_line": first - at[owner[first]]}
+
+
+RUNS = "doc_id long, line int, lines int, run long, chunk long, chunk_line int"
+
+
+def _run_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, offsets = text_bytes(batch.column(1))
         for first, end in stretches(offsets):
-            owner, line, lines, hashes = line_chunks(data[offsets[first]:offsets[end]], offsets[first:end + 1] - offsets[first])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(owner + first)), pa.array(line.astype(np.int32)), pa.array(lines.astype(np.int32)),
-                 pa.array(hashes.view(np.int64))], names=["doc_id", "line", "lines", "chunk"])
+            found = line_runs(data[offsets[first]:offsets[end]], offsets[first:end + 1] - offsets[first])
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch.column(0).take(pa.array(found["text"] + first)),
+                **{name: pa.array(found[name].astype(np.int32)) for name in ("line", "lines")},
+                **{name: pa.array(found[name].view(np.int64)) for name in ("run", "chunk")},
+                "chunk_line": pa.array(found["chunk_line"].astype(np.int32))})
 
 
 def _lines(text: bytes) -> list[bytes]:
@@ -142,13 +172,18 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     docs = docs.drop("removed_lines", "removed_words", "copied_regions")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null")
     folder = run_folder(spark, "line-chunks")
-    texts.mapInArrow(_chunk_rows, "doc_id long, line int, lines int, chunk long").write.parquet(f"{folder}/chunks")
-    chunks = spark.read.parquet(f"{folder}/chunks")
-    first = (chunks.groupBy("chunk").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "line")).alias("first"))
-             .filter("n > 1").select("chunk", F.col("first.doc_id").alias("first_id"), F.col("first.line").alias("first_line")))
-    # Chunks that stand in the same place beside the same original are one region.
+    texts.mapInArrow(_run_rows, RUNS).write.parquet(f"{folder}/runs")
+    runs = spark.read.parquet(f"{folder}/runs")
+    place = F.struct("doc_id", "chunk_line")
+    repeated = runs.groupBy("chunk").agg(F.min(place).alias("low"), F.max(place).alias("high")).filter("low < high").select("chunk")
+    near = runs.join(repeated, "chunk", "left_semi").select("doc_id", "line", "lines", "run")
+    near.write.parquet(f"{folder}/near")
+    near = spark.read.parquet(f"{folder}/near")
+    first = (near.groupBy("run").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "line")).alias("first"))
+             .filter("n > 1").select("run", F.col("first.doc_id").alias("first_id"), F.col("first.line").alias("first_line")))
+    # Runs that stand in the same place beside the same original are one region.
     # What overlaps the first copy is part of it.
-    regions = (chunks.join(first, "chunk").filter("doc_id <> first_id or line >= first_line + lines")
+    regions = (near.join(first, "run").filter("doc_id <> first_id or line >= first_line + lines")
                .groupBy("doc_id", "first_id", (F.col("line") - F.col("first_line")).alias("shift"))
                .agg(F.min("line").alias("low"), F.max(F.col("line") + F.col("lines")).alias("high")))
     regions.write.parquet(f"{folder}/regions")
