@@ -35,15 +35,15 @@ def distinct_reading_times(observations: DataFrame, rsd: float = 0.01) -> DataFr
     )
 
 
-def frequent_labels(parsed: DataFrame, share: float = 0.05) -> DataFrame:
+def frequent_labels(parsed: DataFrame, messages: DataFrame, share: float = 0.05) -> DataFrame:
     """City labels (null included) carrying at least ``share`` of all messages.
 
     Counting per label is a hash aggregate with map-side combining, so even
     a label holding a third of the topic costs one row per map task in the
-    shuffle; the total comes from a scalar subquery.  The counts are exact,
-    which is within any approximation bound.
+    shuffle.  The total is counted on the unparsed ``messages``.  The counts are
+    exact, which is within any approximation bound.
     """
-    total = parsed.select(F.count(F.lit(1))).scalar()
+    total = messages.select(F.count(F.lit(1))).scalar()
     counts = parsed.groupBy("city_name").agg(F.count(F.lit(1)).alias("messages"))
     return counts.where(F.col("messages") >= F.lit(share) * total)
 

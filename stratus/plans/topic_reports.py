@@ -96,8 +96,8 @@ def combined_city_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_feeds(spark: SparkSession, data_dir: str, share: float = 0.05) -> DataFrame:
     """City labels carrying at least ``share`` of all messages."""
-    parsed = msg_ops.parse_observations(_messages(spark, data_dir), keep=())
-    return approx.frequent_labels(parsed.select("city_name"), share)
+    messages = _messages(spark, data_dir)
+    return approx.frequent_labels(msg_ops.parse_observations(messages, keep=()), messages, share)
 
 
 def observation_points(spark: SparkSession, data_dir: str) -> DataFrame:

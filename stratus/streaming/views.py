@@ -6,12 +6,13 @@ A batch therefore never reads or rewrites what earlier batches wrote, and a
 replayed batch replaces its own partition.
 
 Summaries count each distinct reading once, so batches are first reduced to rows
-that no earlier batch had.  The distinct rows are stored by UTC date, and a batch
-is compared with the dates that it touches only.
+that no earlier batch had.  The distinct rows are stored by UTC month, and a batch is
+compared only with the dates that it touches, in the folders of their months.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import functools
 from dataclasses import dataclass
 
@@ -69,11 +70,11 @@ class ViewPaths:
 # Distinct readings
 
 
-_STORED = T.StructType([*OBSERVATION.fields, T.StructField("batch_id", T.LongType())])
+_STORED = T.StructType([*OBSERVATION.fields, T.StructField("date", T.DateType()), T.StructField("batch_id", T.LongType())])
 
 
-def _date_folder(date) -> str:
-    return f"date={'__HIVE_DEFAULT_PARTITION__' if date is None else date}"
+def _month_folder(date: dt.date | None) -> str:
+    return f"month={'__HIVE_DEFAULT_PARTITION__' if date is None else f'{date.year:04d}-{date.month:02d}'}"
 
 
 def add_distinct(spark: SparkSession, rows: DataFrame, batch_id: int, store: str) -> DataFrame:
@@ -84,15 +85,15 @@ def add_distinct(spark: SparkSession, rows: DataFrame, batch_id: int, store: str
     """
     batch = (rows.select(*OBSERVATION_COLUMNS).distinct()
              .withColumn("date", utc_date(F.col("datetime"))).persist())
-    folders = [f"{store}/{_date_folder(row.date)}" for row in batch.select("date").distinct().collect()]
-    known = [folder for folder in folders if path_exists(spark, folder)]
+    dates = [row.date for row in batch.select("date").distinct().collect()]
+    known = [folder for folder in sorted({f"{store}/{_month_folder(date)}" for date in dates}) if path_exists(spark, folder)]
     new = batch
     if known:
         seen = (spark.read.option("basePath", store).schema(_STORED).parquet(*known)
-                .where(F.col("batch_id") < batch_id))
+                .where((F.col("batch_id") < batch_id) & (F.col("date").isin([d for d in dates if d]) | F.col("date").isNull())))
         same = functools.reduce(Column.__and__, [batch[c].eqNullSafe(seen[c]) for c in OBSERVATION_COLUMNS])
         new = batch.join(seen, same, "left_anti").persist()
-    write_batch_partition(new, store, batch_id, ["date"])
+    write_batch_partition(new.withColumn("month", F.date_format("date", "yyyy-MM")), store, batch_id, ["month"])
     if new is not batch:
         batch.unpersist()
     return new
