@@ -19,6 +19,8 @@ A shard file has:
   line feed that Spark's text writer adds.
 
 A reader that stops at sequence ``k`` of a shard resumes at byte ``k * stride``.
+File names tell how many sequences a shard has, so ``shard_steps`` can say in
+which shard any training step starts without opening a file.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ import pyarrow as pa
 import tiktoken
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratus.llm.words import mix
@@ -142,12 +144,13 @@ def _fill_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             writer.write_batch(table)
         packed = zstandard.compress(index.getvalue())
         body = b"".join([*map(decompressor.decompress, tokens), packed, struct.pack("<QQ", len(rows), len(packed))])
-        yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), pa.array([body], pa.binary())], names=["shard", "body"])
+        yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), pa.array([len(rows)]), pa.array([body], pa.binary())],
+                                         names=["shard", "sequences", "body"])
 
 
 def write_token_shards(docs: DataFrame, path: str, vocabulary: str, key: int = 0, length: int = SEQUENCE_TOKENS,
                        shard_slots: int = SHARD_SLOTS) -> None:
-    """Write the shards of ``docs`` below ``path``, as ``shard=N`` folders of one file.
+    """Write the shards of ``docs`` below ``path``, as ``shard=N/sequences=M`` folders of one file.
 
     ``vocabulary`` is a rank file of under 65,536 tokens; the id after the last
     ends a document and fills the last sequence of a partition.  Reads
@@ -163,8 +166,30 @@ def write_token_shards(docs: DataFrame, path: str, vocabulary: str, key: int = 0
     for row in sorted(sizes):
         first[row.part] = (total, total := total - (-row.n // length))
     dealt = texts.mapInArrow(_deal(ranks, first, total, key, length, shard_slots), "shard int, slot long, tokens binary, doc_ids array<long>")
-    (dealt.repartitionById(max(1, -(-total // shard_slots)), F.col("shard")).mapInArrow(_fill_shards, "shard int, body binary")
-     .select("shard", F.col("body").cast("string")).write.partitionBy("shard").text(path))
+    (dealt.repartitionById(max(1, -(-total // shard_slots)), F.col("shard")).mapInArrow(_fill_shards, "shard int, sequences long, body binary")
+     .select("shard", "sequences", F.col("body").cast("string")).write.partitionBy("shard", "sequences").text(path))
+
+
+def _shard_files(spark: SparkSession, path: str) -> DataFrame:
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "part-*").load(path)
+    name = lambda part: F.regexp_extract("path", rf"/{part}=(\d+)/", 1)
+    return files.filter("length > 0").select(name("shard").cast("int").alias("shard"), name("sequences").cast("long").alias("sequences"), "content")
+
+
+def shard_steps(spark: SparkSession, path: str) -> DataFrame:
+    """Each shard's number of sequences and the training step of its first one.
+
+    Steps count the sequences in slot order, from 0 and without gaps.  Step ``s``
+    is in the last shard whose ``first_step`` is not above ``s``, at byte
+    ``(s - first_step) * stride``.
+    """
+    shards = _shard_files(spark, path).select("shard", "sequences", F.expr("shard div 4096").alias("block"))
+    before = lambda *keys: Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    # Shards are added up in blocks, so no task sees more than a block of them.
+    blocks = (shards.groupBy("block").agg(F.sum("sequences").alias("n"))
+              .select("block", F.coalesce(F.sum("n").over(before().orderBy("block")), F.lit(0)).alias("earlier")))
+    own = F.coalesce(F.sum("sequences").over(before("block").orderBy("shard")), F.lit(0))
+    return shards.withColumn("own", own).join(blocks, "block").select("shard", "sequences", (F.col("earlier") + F.col("own")).alias("first_step"))
 
 
 def read_token_shards(spark: SparkSession, path: str, length: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -181,17 +206,17 @@ def read_token_shards(spark: SparkSession, path: str, length: int = SEQUENCE_TOK
                      pa.array([body[k:k + 2 * length].to_pybytes() for k in places.tolist()], pa.binary())],
                     names=["slot", "shard", "byte_offset", "doc_ids", "tokens"])
 
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "part-*").load(path)
-    shard = F.regexp_extract("path", r"/shard=(\d+)/", 1).cast("int")
-    return files.filter("length > 0").select(shard.alias("shard"), "content").mapInArrow(
+    return _shard_files(spark, path).select("shard", "content").mapInArrow(
         run, "slot long, shard int, byte_offset long, doc_ids array<long>, tokens binary")
 
 
 def training_order(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
-    """Write all documents' tokens in training order and list every sequence.
+    """Write all documents' tokens in training order and list every sequence with its step.
 
     ``vocabulary`` defaults to the multilingual rank file in ``TOKENIZER_DIR``.
     """
     path = run_folder(spark, "token-shards")
     write_token_shards(read_table(spark, data_dir, "documents"), path, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-    return read_token_shards(spark, path).select("slot", "shard", "byte_offset", "doc_ids", F.crc32("tokens").alias("checksum"))
+    rows = read_token_shards(spark, path).select("slot", "shard", "byte_offset", "doc_ids", F.crc32("tokens").alias("checksum"))
+    step = F.expr(f"first_step + byte_offset div {2 * SEQUENCE_TOKENS}").alias("step")
+    return rows.join(shard_steps(spark, path), "shard").select(*rows.columns, step)

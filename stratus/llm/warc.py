@@ -6,7 +6,8 @@ with that dictionary, so a reader can start at any record.  Pages with equal
 payloads are stored once: the others become ``revisit`` records.
 
 Spark's text writer writes the files, so they can go to any store that Spark
-can write to.  It needs a separator between rows; an empty skippable frame
+can write to.  Each row is a whole archive of a bounded size and gets a file of
+its own.  The writer ends rows with a separator; an empty skippable frame
 serves, which Zstandard readers pass over.
 """
 
@@ -33,6 +34,8 @@ EMPTY_FRAME = struct.pack("<II", 0x184D2A50, 0).decode("ascii")
 DICTIONARY_BYTES = 64 << 10
 # Records of this size in total, from the start of a file, train its dictionary.
 SAMPLE_BYTES = 2 << 20
+# An archive is closed by the record with which it reaches this size.
+ARCHIVE_BYTES = 32 << 20
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 REPORT = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
@@ -60,43 +63,38 @@ def build_dictionary(records: list[bytes]) -> zstandard.ZstdCompressionDict:
         return zstandard.ZstdCompressionDict(b"".join(records)[-DICTIONARY_BYTES:], zstandard.DICT_TYPE_RAWCONTENT)
 
 
-def _frames(records: Iterator[bytes]) -> Iterator[bytes]:
-    """The frames of one archive: its dictionary, then each record."""
+def build_archive(records: Iterator[bytes], most: int = ARCHIVE_BYTES) -> bytes:
+    """One archive of the next records: its dictionary, then a frame for each; empty if none are left."""
     sample, size = [], 0
     for record in records:
         sample.append(record)
         size += len(record)
-        if size >= SAMPLE_BYTES:
+        if size >= min(SAMPLE_BYTES, most):
             break
     if not sample:
-        return
+        return b""
     dictionary = build_dictionary(sample)
     content = dictionary.as_bytes()
-    yield struct.pack("<II", DICTIONARY_MAGIC, len(content)) + content
+    archive = bytearray(struct.pack("<II", DICTIONARY_MAGIC, len(content)) + content)
     compressor = zstandard.ZstdCompressor(level=3, dict_data=dictionary)
-    for part in (sample, records):
-        for record in part:
-            yield compressor.compress(record)
+    for record in sample:
+        archive += compressor.compress(record)
+    while len(archive) < most and (record := next(records, None)) is not None:
+        archive += compressor.compress(record)
+    return bytes(archive)
 
 
-def _write_rows(date: str):
+def _write_rows(date: str, most: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (warc_record(page_id.as_py(), url.as_py(), (html.as_py() or "").encode(), refers_to.as_py(), date)
                    for batch in batches for page_id, url, html, refers_to in zip(*batch.columns))
-        rows, size = [], 0
-        for frame in _frames(records):
-            rows.append(frame)
-            size += len(frame)
-            if size > 4 << 20:
-                yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], names=["frame"])
-                rows, size = [], 0
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], names=["frame"])
+        while archive := build_archive(records, most):
+            yield pa.RecordBatch.from_arrays([pa.array([archive], pa.binary())], names=["archive"])
     return run
 
 
-def write_archives(pages: DataFrame, path: str, written_at: datetime | None = None) -> None:
-    """Write one record per row of ``pages`` (page_id, url, html) below ``path``.
+def write_archives(pages: DataFrame, path: str, written_at: datetime | None = None, archive_bytes: int = ARCHIVE_BYTES) -> None:
+    """Write one record per row of ``pages`` (page_id, url, html) below ``path``, in files of about ``archive_bytes``.
 
     Of rows with equal payloads that with the largest ``page_id`` holds the
     payload and the others refer to it.  A null ``html`` is an empty payload.
@@ -109,9 +107,10 @@ def write_archives(pages: DataFrame, path: str, written_at: datetime | None = No
     # Only digests and ids are grouped; payloads move once, to their archive.
     shared = keys.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1").drop("n")
     revisits = keys.join(shared, "digest").filter("page_id < refers_to").distinct()
-    frames = (rows.join(revisits, ["page_id", "digest"], "left").select("page_id", "url", "html", "refers_to")
-              .mapInArrow(_write_rows(date), "frame binary"))
-    frames.select(F.col("frame").cast("string")).write.option("lineSep", EMPTY_FRAME).text(path)
+    archives = (rows.join(revisits, ["page_id", "digest"], "left").select("page_id", "url", "html", "refers_to")
+                .mapInArrow(_write_rows(date, archive_bytes), "archive binary"))
+    (archives.select(F.col("archive").cast("string")).write.option("lineSep", EMPTY_FRAME)
+     .option("maxRecordsPerFile", 1).text(path))
 
 
 def read_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:

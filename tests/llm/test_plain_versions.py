@@ -12,7 +12,7 @@ import pytest
 import zstandard
 
 import corpus_pipeline
-from stratus.llm import line_chunks, packing, page_text, quality, token_shards
+from stratus.llm import line_chunks, packing, page_text, quality, token_shards, warc
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -125,6 +125,8 @@ def test_shards_hold_every_token_at_its_slot(spark, tmp_path):
     stored = b"".join(rows[slot].tokens for slot in slots)
     assert stored[:len(stream)] == stream and set(np.frombuffer(stored[len(stream):], "<u2")) <= {int.from_bytes(encoder.end, "little")}
     assert all(r.shard == slot // 100 for slot, r in rows.items())
+    first = {r.shard: r.first_step for r in token_shards.shard_steps(spark, f"{tmp_path}/s").collect()}
+    assert [first[rows[slot].shard] + rows[slot].byte_offset // 64 for slot in sorted(rows)] == list(range(len(rows)))
     assert {i for r in rows.values() for i in r.doc_ids} == {i for i, text in enumerate(texts) if text}
 
 
@@ -135,6 +137,21 @@ def test_shards_of_documents_without_text(spark, tmp_path):
         assert all(r.doc_ids is not None for r in token_shards.read_token_shards(spark, f"{tmp_path}/{name}").collect())
 
 
+def test_archives_are_split_at_their_size(spark, tmp_path):
+    g = random.Random(27)
+    pages = [(i, f"http://a.org/{i}", "".join(chr(g.randrange(33, 1200)) for _ in range(g.choice((0, 50, 3000))))) for i in range(200)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)
+    warc.write_archives(table, f"{tmp_path}/a", archive_bytes=40_000)
+    sizes = [os.path.getsize(f"{tmp_path}/a/{name}") for name in os.listdir(f"{tmp_path}/a") if name.startswith("part-")]
+    assert len(sizes) > 5 and max(sizes) < 120_000
+    largest = {html: i for i, _, html in pages}
+    rows = {r.page_id: r for r in warc.read_archives(spark, f"{tmp_path}/a").collect()}
+    assert len(rows) == len(pages)
+    for i, _, html in pages:
+        assert rows[i].payload_bytes == len(html.encode())
+        assert rows[i].refers_to == (None if largest[html] == i else largest[html])
+
+
 def test_page_blocks_keep_all_text():
     text = lambda page: [text for _, text, _ in page_text.page_blocks(page)]
     assert text("<p title=it's>Hello there</p><p>two</p><p title=it's>3</p>") == ["Hello there", "two", "3"]
