@@ -193,15 +193,16 @@ def cache_repeats(blocks: DataFrame, window_s: int = 3600) -> DataFrame:
     as a candidate only, in the next one; a range frame over (content,
     bucket) then finds the latest strictly earlier answer.  A content that
     is resent very often is split over its buckets instead of landing in
-    one task.
+    one task.  Content is compared by its SHA-256, so the twelve arrays
+    themselves are neither shuffled nor sorted.
     """
     from pyspark.sql import Window
 
-    content = ["location_id", "start_s", "end_s", "step_s"] + [f"_c_{m}" for m in FORECAST_MEASURES]
+    content = ["location_id", "start_s", "end_s", "step_s", "_content"]
     keyed = blocks.select(
         "block_id", "location_id", "start_s", "end_s", "step_s",
         F.unix_micros("fetched_at").alias("_t"),
-        *[_canonical(m).alias(f"_c_{m}") for m in FORECAST_MEASURES],
+        F.sha2(F.to_json(F.struct(*[_canonical(m).alias(m) for m in FORECAST_MEASURES])), 256).alias("_content"),
     ).withColumn("_bucket", F.floor(F.col("_t") / (window_s * _MICROS)))
     own = keyed.withColumn("_is_b", F.lit(True))
     carried = keyed.withColumn("_bucket", F.col("_bucket") + 1).withColumn("_is_b", F.lit(False))

@@ -7,7 +7,7 @@ they run as ordinary Spark stages at any scale.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratus.functions import utc_hour
@@ -18,11 +18,16 @@ from stratus.session import cut_lineage
 _HOUR_US = 3_600_000_000
 
 
-def _long_measures(rows: DataFrame) -> DataFrame:
-    stack = ", ".join(f"'{m}', `{m}`" for m in MEASURES)
-    return rows.selectExpr("city_name", "country", "datetime",
-                           f"stack({len(MEASURES)}, {stack}) as (measure, value)").where(
-        F.col("value").isNotNull())
+def _judged(measure: str, threshold: float, min_scale_share: float) -> Column:
+    """What :func:`reading_anomalies` tells of one measure; ``reason`` is null if it is sound."""
+    value, (low, high), q = F.col(measure), MEASURE_RANGES[measure], F.col(f"_q_{measure}")
+    z = (value - q[1]) / F.greatest((q[2] - q[0]) / 1.349, F.lit((high - low) * min_scale_share))
+    reason = (F.when(F.isnan(value), "not_a_number")
+              .when((value < low) | (value > high), "out_of_range"))
+    if measure != "wind_direction":
+        reason = reason.when(F.abs(z) > threshold, "outlier")
+    return F.struct(F.lit(measure).alias("measure"), value.alias("value"), q[1].alias("median"), z.alias("robust_z"),
+                    reason.alias("reason"))
 
 
 def reading_anomalies(distinct_rows: DataFrame, threshold: float = 6.0,
@@ -37,44 +42,18 @@ def reading_anomalies(distinct_rows: DataFrame, threshold: float = 6.0,
     and ``width`` the measure's physical range (so capped or constant
     measures, such as visibility at its 10 km ceiling, do not flag every
     small change).  Wind direction is circular and only range-checked.
-    """
-    long = _long_measures(distinct_rows.where(F.col("city_name").isNotNull()
-                                              & F.col("datetime").isNotNull()))
-    stats = (
-        long.where(~F.isnan("value"))
-        .groupBy("city_name", "country", "measure")
-        .agg(F.percentile_approx("value", [0.25, 0.5, 0.75], 1000).alias("q"))
-        .select(F.col("city_name").alias("s_city"), F.col("country").alias("s_country"),
-                F.col("measure").alias("s_measure"), F.col("q")[1].alias("median"),
-                F.greatest((F.col("q")[2] - F.col("q")[0]) / 1.349,
-                           _range_width(F.col("measure")) * min_scale_share).alias("scale"))
-    )
-    cond = [F.col("city_name") == F.col("s_city"), F.col("country").eqNullSafe(F.col("s_country")),
-            F.col("measure") == F.col("s_measure")]
-    joined = long.join(stats, cond, "left").select(
-        "city_name", "country", "datetime", "measure", "value", "median", "scale")
-    lo = F.lit(None).cast("double")
-    hi = F.lit(None).cast("double")
-    circular = F.col("measure") == "wind_direction"
-    for m, (a, b) in MEASURE_RANGES.items():
-        lo = F.when(F.col("measure") == m, F.lit(a)).otherwise(lo)
-        hi = F.when(F.col("measure") == m, F.lit(b)).otherwise(hi)
-    z = (F.col("value") - F.col("median")) / F.col("scale")
-    reason = (
-        F.when(F.isnan("value"), F.lit("not_a_number"))
-        .when((F.col("value") < lo) | (F.col("value") > hi), F.lit("out_of_range"))
-        .when(~circular & (F.abs(z) > threshold), F.lit("outlier"))
-    )
-    return (joined.withColumn("robust_z", z).withColumn("reason", reason)
-            .where(F.col("reason").isNotNull())
-            .select("city_name", "country", "datetime", "measure", "value", "median", "robust_z", "reason"))
 
-
-def _range_width(measure):
-    width = F.lit(None).cast("double")
-    for m, (a, b) in MEASURE_RANGES.items():
-        width = F.when(measure == m, F.lit(b - a)).otherwise(width)
-    return width
+    All measures of a city are learned into one row, and only flagged values
+    become rows of their own.
+    """
+    timed = distinct_rows.where(F.col("city_name").isNotNull() & F.col("datetime").isNotNull())
+    usual = timed.groupBy(F.col("city_name").alias("_city"), F.col("country").alias("_country")).agg(*[
+        F.percentile_approx(F.when(~F.isnan(m), F.col(m)), [0.25, 0.5, 0.75], 1000).alias(f"_q_{m}") for m in MEASURES])
+    same_city = (F.col("city_name") == F.col("_city")) & F.col("country").eqNullSafe(F.col("_country"))
+    judged = F.array(*[_judged(m, threshold, min_scale_share) for m in MEASURES])
+    flagged = F.explode(F.filter(judged, lambda x: x["reason"].isNotNull()))
+    return timed.join(usual, same_city).select("city_name", "country", "datetime", flagged.alias("_f")).select(
+        "city_name", "country", "datetime", "_f.*")
 
 
 def hourly_temperatures(distinct_rows: DataFrame) -> DataFrame:

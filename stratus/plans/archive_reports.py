@@ -254,6 +254,32 @@ def _range_sql() -> str:
 
 RANGE_VALIDATION_REPORT_SQL = _range_sql()
 
+_HOUR = "INTERVAL 1 HOUR"
+
+WET_PERIODS_SQL = f"""
+WITH wet AS (SELECT city_name, country, datetime, rain FROM {_DISTINCT} d
+             WHERE city_name IS NOT NULL AND datetime IS NOT NULL AND rain > 0 AND NOT isnan(rain)),
+gaps AS (SELECT *, coalesce(datetime - {_HOUR} > lag(datetime) OVER w, true) AS opens FROM wet
+         WINDOW w AS (PARTITION BY city_name, country ORDER BY datetime)),
+numbered AS (SELECT *, sum(CAST(opens AS INTEGER)) OVER (PARTITION BY city_name, country ORDER BY datetime) AS period FROM gaps)
+SELECT city_name, country, min(datetime) - {_HOUR} AS start_at, max(datetime) AS end_at, count(*) AS readings,
+       max(rain) AS peak_rain
+FROM numbered GROUP BY city_name, country, period
+"""
+
+DAILY_RAINFALL_SQL = f"""
+WITH readings AS (SELECT city_name, country, epoch_us(datetime) AS t, avg(rain) AS rain FROM {_DISTINCT} d
+                  WHERE city_name IS NOT NULL AND datetime IS NOT NULL AND rain >= 0 AND NOT isnan(rain)
+                  GROUP BY city_name, country, datetime),
+steps AS (SELECT *, least(3600000000, coalesce(t - lag(t) OVER (PARTITION BY city_name, country ORDER BY t), 3600000000)) AS us
+          FROM readings),
+parts AS (SELECT city_name, country, rain, day, least(t, (day + 1) * 86400000000) - greatest(t - us, day * 86400000000) AS us
+          FROM (SELECT *, unnest([t // 86400000000 - 1, t // 86400000000]) AS day FROM steps) s)
+SELECT city_name, country, DATE '1970-01-01' + CAST(day AS INTEGER) AS date, sum(us) / 1e6 AS covered_s,
+       sum(rain * us / 3600000000) AS rain_mm
+FROM parts WHERE us > 0 GROUP BY city_name, country, day
+"""
+
 APPROX_DISTINCT_READINGS_SQL = """
 SELECT city_name, country, count(*) AS rows, count(DISTINCT datetime) AS distinct_times
 FROM observations WHERE datetime IS NOT NULL GROUP BY city_name, country

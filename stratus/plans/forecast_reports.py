@@ -162,3 +162,26 @@ SELECT CAST(floor((epoch(hour) - epoch(timezone('UTC', fetched_at))) / 86400) AS
        count(*) AS pairs, avg(abs(error)) AS mean_abs_error, avg(error) AS bias
 FROM ({_ERRORS}) e GROUP BY 1
 """
+
+CALIBRATED_OUTLOOK_SQL = f"""
+WITH clock AS (SELECT max(fetched_at) AS now FROM forecast_blocks),
+past AS (SELECT location_id, count(*) AS pairs, median(error) AS bias
+         FROM ({_ERRORS}) e, clock WHERE hour + INTERVAL 1 HOUR <= timezone('UTC', now) GROUP BY location_id)
+SELECT l.location_id, datetime, city_name, fetched_at, temperature_2m AS forecast_temp, coalesce(pairs, 0) AS pairs,
+       coalesce(bias, 0.0) AS bias, temperature_2m - coalesce(bias, 0.0) AS corrected_temp
+FROM ({LATEST_FORECAST_PER_HOUR_SQL}) l LEFT JOIN past ON l.location_id = past.location_id, clock
+WHERE datetime > now
+"""
+
+RAIN_FORECAST_RELIABILITY_SQL = f"""
+WITH ranked AS (SELECT *, row_number() OVER (PARTITION BY location_id, datetime ORDER BY fetched_at DESC, block_id DESC) AS rn
+                FROM ({_ROWS}) r WHERE epoch_us(datetime) % 3600000000 = 0 AND datetime > fetched_at),
+hours AS (SELECT location_id, datetime, any_value(precipitation_probability) AS chance, max(o.rain) > 0 AS wet
+          FROM (SELECT * EXCLUDE (rain) FROM ranked WHERE rn = 1) f JOIN (SELECT city_name AS city, datetime AS seen, rain FROM observations) o
+            ON city_name = city AND seen >= datetime AND seen < datetime + INTERVAL 1 HOUR
+          WHERE NOT isnan(precipitation_probability) AND NOT isnan(o.rain)
+          GROUP BY location_id, datetime)
+SELECT CAST(floor(chance / 10) * 10 AS BIGINT) AS band, count(*) AS hours, avg(chance) AS mean_probability,
+       100.0 * count(*) FILTER (WHERE wet) / count(*) AS wet_percent
+FROM hours GROUP BY 1
+"""

@@ -93,12 +93,11 @@ def read_view(spark: SparkSession, path: str, schema: str | T.StructType) -> Dat
 def rewrite_by_date(spark: SparkSession, archive: DataFrame, path: str) -> None:
     """Rewrite the archive partitioned by UTC event date (null dates kept).
 
-    No shuffle: each task sorts its rows by date and writes them into the
-    date folders, so a busy day is spread over as many files as tasks and
-    no task gathers a whole day.
+    Rows are rebalanced on their date, so a day gets few files, and adaptive
+    execution splits a busy day over several tasks.
     """
     dated = archive.select(*OBSERVATION_COLUMNS).withColumn("date", utc_date(F.col("datetime")))
-    write_view(dated.sortWithinPartitions("date"), path, partition_by=["date"])
+    write_view(dated.hint("rebalance", "date"), path, partition_by=["date"])
 
 
 def archive_date_layout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,6 +226,15 @@ def timeseries_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # SQL over the tables (DuckDB dialect).
 
+ARCHIVE_LABEL_REPAIR_SQL = """
+WITH names AS (SELECT DISTINCT name FROM locations),
+keys AS (SELECT lower(trim(name, ' ')) AS key, min(name) AS listed FROM names GROUP BY 1 HAVING count(*) = 1)
+SELECT CASE WHEN city_name IN (SELECT name FROM names) THEN city_name ELSE coalesce(listed, city_name) END AS city_name,
+       datetime, temperature, humidity, wind_speed, cloud_cover, visibility, air_pressure, air_pressure_sea_level,
+       air_pressure_ground_level, apparent_temperature, wind_direction, rain, country
+FROM observations LEFT JOIN keys ON lower(trim(city_name, ' ')) = key
+"""
+
 ARCHIVE_DATE_LAYOUT_SQL = """
 SELECT city_name, datetime, temperature, humidity, wind_speed, cloud_cover, visibility,
        air_pressure, air_pressure_sea_level, air_pressure_ground_level, apparent_temperature,

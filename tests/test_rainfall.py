@@ -13,6 +13,7 @@ from stratus.operators import observations as obs_ops
 from stratus.operators import rainfall
 from stratus.plans import archive_reports as ar
 from stratus.plans import forecast_reports as fr
+from stratus.plans import jobs
 from stratus.plans import producer_reports as pr
 from stratus.schemas import OBSERVATION_COLUMNS
 from stratus.sources import read_table
@@ -119,6 +120,14 @@ def test_rain_reliability_equals_a_plain_count(spark, mid_dir):
 
 
 @pytest.mark.parametrize("folder", ["odd_dir", "mid_dir"])
-def test_retry_report_matches_sql(spark, folder, request):
+@pytest.mark.parametrize("job,sql", [
+    (pr.request_retry_report, pr.REQUEST_RETRY_REPORT_SQL),
+    (ar.wet_periods, ar.WET_PERIODS_SQL),
+    (ar.daily_rainfall, ar.DAILY_RAINFALL_SQL),
+    (fr.calibrated_outlook, fr.CALIBRATED_OUTLOOK_SQL),
+    (fr.rain_forecast_reliability, fr.RAIN_FORECAST_RELIABILITY_SQL),
+    (jobs.archive_label_repair, jobs.ARCHIVE_LABEL_REPAIR_SQL),
+], ids=["retries", "wet periods", "daily rainfall", "outlook", "reliability", "labels"])
+def test_matches_sql(spark, folder, job, sql, request):
     data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(pr.request_retry_report(spark, data_dir), data_dir, pr.REQUEST_RETRY_REPORT_SQL)
+    assert_matches_sql(job(spark, data_dir), data_dir, sql)
