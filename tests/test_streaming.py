@@ -309,6 +309,24 @@ def test_watermark_drops_late_hours_and_emits_each_once(spark, tmp_path):
     assert sorted(out) == [base + dt.timedelta(hours=h) for h in range(6)]
 
 
+def test_streams_read_tables_that_are_folders_of_files(spark, tmp_path):
+    base = dt.datetime(2025, 1, 1)
+    readings = [("A", base + dt.timedelta(minutes=20 * i), float(i)) for i in range(3 * 6)]  # hours 0..5
+    _message_rows(spark, readings, 0).repartition(3).write.parquet(str(tmp_path / "data" / "messages.parquet"))
+    # Another table whose name ends alike is not part of the topic.
+    _message_rows(spark, readings, 100).coalesce(1).write.parquet(str(tmp_path / "data" / "old_messages.parquet"))
+    assert sj.stream_ingest_archive(spark, str(tmp_path / "data")).count() == len(readings)
+    windows = {r.window_start: r for r in sj.stream_hourly_windows_watermarked(spark, str(tmp_path / "data")).collect()}
+    # The last reading is at 5:40, so with two hours of delay the windows up to 3:00 are closed.
+    assert {start: (r.readings, r.max_temp) for start, r in windows.items()} == {
+        base + dt.timedelta(hours=h): (3, 3.0 * h + 2) for h in range(3)}
+
+
+def test_no_closed_window_gives_no_rows(spark, tmp_path):
+    _message_rows(spark, [("A", dt.datetime(2025, 1, 1), 1.0)], 0).write.parquet(str(tmp_path / "messages.parquet"))
+    assert sj.stream_hourly_windows_watermarked(spark, str(tmp_path)).collect() == []
+
+
 def test_producer_stream_restart_publishes_each_response_once(spark, odd_dir, tmp_path):
     from stratus.operators import responses as resp_ops
     from stratus.schemas import RESPONSE
