@@ -1,8 +1,9 @@
 """Polling the weather services for every location.
 
 The location list is a DataFrame; it is spread over tasks and each task
-sends its locations' requests from ``mapInPandas``, so polling grows with
-the cluster instead of one thread per location on one machine.  The HTTP
+sends its locations' requests from ``mapInArrow``, so polling grows with
+the cluster instead of one thread per location on one machine.  A task holds the
+answers of few requests at a time, however many locations it has.  The HTTP
 call is injectable (``fetcher``) for tests and other transports.  The
 access key is appended inside the task and never lands in a column.
 """
@@ -10,6 +11,7 @@ access key is appended inside the task and never lands in a column.
 from __future__ import annotations
 
 import json
+import math
 import sys
 import time
 import urllib.error
@@ -19,7 +21,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle as _cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +32,13 @@ from stratus.sources.recorded import Playback, with_recorded
 
 Fetcher = Callable[[str], tuple]
 
-RESPONSE_COLUMNS = ("location_id long, city_name string, lat double, lon double, "
-                    "fetched_at timestamp, status int, body string")
+# Column types in Spark's and in Arrow's terms.
+TYPES = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string(),
+         "timestamp": pa.timestamp("us", "UTC"), "array<double>": pa.list_(pa.float64())}
+RESPONSE_COLUMNS = {"location_id": "long", "city_name": "string", "lat": "double", "lon": "double",
+                    "fetched_at": "timestamp", "status": "int", "body": "string"}
+BLOCK_COLUMNS = {"location_id": "long", "city_name": "string", "fetched_at": "timestamp", "start_s": "long",
+                 "end_s": "long", "step_s": "long", **dict.fromkeys(FORECAST_MEASURES, "array<double>")}
 
 # Hourly forecast service and its request settings: the twelve variables in
 # request order, the time zone of the day boundaries, retries and backoff.
@@ -41,6 +48,8 @@ FORECAST_RETRIES = 5
 FORECAST_BACKOFF_S = 0.2
 # Requests in flight per task; polling is I/O bound.
 CONCURRENT_REQUESTS = 16
+# Requests whose answers a task holds at a time.
+HELD_REQUESTS = 256
 
 
 def http_get(url: str, timeout_s: float = 10.0) -> tuple[int | None, str | None]:
@@ -58,6 +67,20 @@ def _now() -> datetime:
     return datetime.now(timezone.utc)
 
 
+def _send_all(requests: DataFrame, one: Callable[[dict], dict | None], columns: dict[str, str]) -> DataFrame:
+    """What ``one`` returns for each request row, without the Nones; up to ``CONCURRENT_REQUESTS`` run at once in a task."""
+    def poll(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with ThreadPoolExecutor(max_workers=CONCURRENT_REQUESTS) as pool:
+            for batch in batches:
+                for at in range(0, batch.num_rows, HELD_REQUESTS):
+                    out = [x for x in pool.map(one, batch.slice(at, HELD_REQUESTS).to_pylist()) if x is not None]
+                    # NaN counts as null.
+                    yield pa.RecordBatch.from_arrays([pa.array([x[c] for x in out], TYPES[kind], from_pandas=True)
+                                                      for c, kind in columns.items()], names=list(columns))
+
+    return requests.mapInArrow(poll, ", ".join(f"{c} {kind}" for c, kind in columns.items()))
+
+
 def fetch_current(locations: DataFrame, base_url: str, api_key: str = "", fetcher: Fetcher | None = None,
                   tasks: int | None = None, recorded: DataFrame | None = None) -> DataFrame:
     """One poll of the current-conditions service per location row.
@@ -75,27 +98,16 @@ def fetch_current(locations: DataFrame, base_url: str, api_key: str = "", fetche
     if not live:
         requests = with_recorded(requests, recorded, "current")
     requests = requests.repartition(tasks or requests.sparkSession.sparkContext.defaultParallelism)
-    columns = ["location_id", "city_name", "lat", "lon", "fetched_at", "status", "body", *ticks]
 
-    def one(rec) -> tuple:
-        send = get if live else Playback(rec.recorded)
+    def one(rec: dict) -> dict:
+        send = get if live else Playback(rec["recorded"])
         status, body = (None, None)
-        if isinstance(rec.url, str):
-            url = rec.url + (f"&appid={urllib.parse.quote(api_key)}" if api_key else "")
+        if rec["url"] is not None:
+            url = rec["url"] + (f"&appid={urllib.parse.quote(api_key)}" if api_key else "")
             status, body = send(url)
-        at = _now() if live else send.at
-        return (rec.location_id, rec.city_name, rec.lat, rec.lon, at, status, body, *(getattr(rec, t) for t in ticks))
+        return {**rec, "fetched_at": _now() if live else send.at, "status": status, "body": body}
 
-    def poll(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            with ThreadPoolExecutor(max_workers=CONCURRENT_REQUESTS) as pool:
-                out = list(pool.map(one, pdf.itertuples(index=False)))
-            frame = pd.DataFrame(out, columns=columns)
-            frame["status"] = frame["status"].astype("Int32")
-            frame["fetched_at"] = pd.to_datetime(frame["fetched_at"], utc=True)
-            yield frame
-
-    return requests.mapInPandas(poll, RESPONSE_COLUMNS + (", tick long" if ticks else ""))
+    return _send_all(requests, one, {**RESPONSE_COLUMNS, **dict.fromkeys(ticks, "long")})
 
 
 def get_with_retries(get: Fetcher, url: str, retries: int = FORECAST_RETRIES,
@@ -133,36 +145,26 @@ def fetch_forecast(locations: DataFrame, base_url: str = FORECAST_URL, fetcher:
     With ``recorded`` answers these are played back, one for each attempt.
     """
     get, live = fetcher or http_get, recorded is None
-    arrays = ", ".join(f"{m} array<double>" for m in FORECAST_MEASURES)
-    schema = ("location_id long, city_name string, fetched_at timestamp, start_s long, end_s long, "
-              f"step_s long, {arrays}")
     places = locations.select("location_id", "name", "lat", "lon")
     if not live:
         places = with_recorded(places, recorded, "forecast")
     spread = places.repartition(tasks or places.sparkSession.sparkContext.defaultParallelism)
 
-    def one(rec) -> dict | None:
-        if pd.isna(rec.lat) or pd.isna(rec.lon):
+    def one(rec: dict) -> dict | None:
+        if any(x is None or math.isnan(x) for x in (rec["lat"], rec["lon"])):
             return None
         query = urllib.parse.urlencode({
-            "latitude": rec.lat, "longitude": rec.lon, "hourly": ",".join(FORECAST_MEASURES),
+            "latitude": rec["lat"], "longitude": rec["lon"], "hourly": ",".join(FORECAST_MEASURES),
             "timezone": FORECAST_TIMEZONE, "timeformat": "unixtime"})
-        send = get if live else Playback(rec.recorded)
+        send = get if live else Playback(rec["recorded"])
         status, body = get_with_retries(send, f"{base_url}?{query}")
         block = forecast_block_of(body) if status == 200 and body else None
         if block is None:
             return None
-        return {"location_id": rec.location_id, "city_name": rec.name,
+        return {"location_id": rec["location_id"], "city_name": rec["name"],
                 "fetched_at": _now() if live else send.at, **block}
 
-    def poll(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            with ThreadPoolExecutor(max_workers=CONCURRENT_REQUESTS) as pool:
-                out = [b for b in pool.map(one, pdf.itertuples(index=False)) if b is not None]
-            cols = ["location_id", "city_name", "fetched_at", "start_s", "end_s", "step_s", *FORECAST_MEASURES]
-            yield pd.DataFrame(out, columns=cols)
-
-    blocks = spread.mapInPandas(poll, schema)
+    blocks = _send_all(spread, one, BLOCK_COLUMNS)
     return blocks.withColumn("block_id", F.xxhash64("location_id", "fetched_at")).select(
         "block_id", "location_id", "city_name", "fetched_at", "start_s", "end_s", "step_s",
         *FORECAST_MEASURES)

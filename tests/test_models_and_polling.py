@@ -105,6 +105,23 @@ def test_fetch_forecast_builds_blocks(spark):
     assert block.temperature_2m == [0.5, 0.5, 0.5]
 
 
+def test_a_task_holds_the_answers_of_few_requests(spark):
+    class Answer(str):
+        held = 0
+
+        def __del__(self):
+            Answer.held -= 1
+
+    def count_held(url):
+        # Made-up answers; the status tells how many of them the task holds.
+        Answer.held += 1
+        return Answer.held, Answer("x")
+
+    locs = spark.range(4000).selectExpr("id AS location_id", "'A' AS name", "1D AS lat", "1D AS lon")
+    got = fetch_current(locs, "https://svc/x", fetcher=count_held, tasks=1)
+    assert tuple(got.selectExpr("count(DISTINCT location_id)", "max(status) < 1000").first()) == (4000, True)
+
+
 def test_poll_stream_runs_ticks(spark, tmp_path):
     locs = spark.createDataFrame([(1, "A", 1.0, 1.0), (2, "B", 3.0, 3.0)],
                                  "location_id long, name string, lat double, lon double")
