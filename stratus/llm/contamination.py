@@ -2,9 +2,9 @@
 
 Overlapping passages of all documents are compared with the items in a latent
 space of few dimensions.  Its axes come from a randomised singular value
-decomposition of the TF-IDF vectors of passages, summed up in Spark, so words that
-go together in the corpus count as alike.  Passages near an item are then read
-word by word: the longest common subsequence must cover most
+decomposition of the TF-IDF vectors of all documents' passages, summed up in
+Spark, so words that go together in the corpus count as alike.  Passages near an
+item are then read word by word: the longest common subsequence must cover most
 of the item, and its rarest words, which carry the answer, must be there.
 Upper and lower case are the same in all alphabets.
 
@@ -33,8 +33,6 @@ PASSAGE_WORDS, PASSAGE_STEP = 24, 8
 PART_WORDS = 48
 BLOCK_ITEMS = 4096
 AXES = 64
-# The axes are fitted to passages of about so many documents, chosen by a hash; all are searched.
-FIT_DOCUMENTS, FIT_TASKS = 20_000, 16
 MIN_COSINE = 0.5
 # Share of an item's words that a document must have in the same order, and their least number.
 # A shorter item must be there with all its words.
@@ -43,6 +41,7 @@ MIN_COMMON, MIN_COMMON_WORDS = 0.6, 5
 MIN_REMOVING_WORDS = 8
 # The item's rarest words, and how many of them must be found.
 ANSWER_WORDS, MIN_ANSWER = 6, 0.5
+PRODUCTS = [f"axis_{k}" for k in range(AXES)]
 REPORT = "doc_id long, item_id long, cosine double, common_share double, answer_share double, first_word long"
 
 
@@ -180,18 +179,21 @@ def _frequencies(shared) -> Callable:
 
 
 def _products(shared) -> Callable:
-    """The passages' matrix, transposed, times itself times random vectors."""
+    """The passages' matrix, transposed, times itself times random vectors: a row for each term."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = shared.value
         axes = np.random.default_rng(0).normal(size=(len(items.terms), AXES)).astype(np.float32)
-        total = np.zeros_like(axes)
+        total = np.zeros(axes.shape)
         for _, words, at in _hashed(batches):
             text, _, size, term, row = _passages(items, items.find(words), at)
             rows = _projected(items, term, row, len(text), axes) / np.maximum(size, 1e-6)[:, None] ** 2
-            np.add.at(total, term, rows[row] * items.weights[term, None])
+            for k in range(0, len(term), 1 << 16):
+                part = k + np.argsort(term[k:k + (1 << 16)], kind="stable")
+                own = term[part]
+                first = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
+                total[own[first]] += np.add.reduceat(rows[row[part]] * items.weights[own, None], first)
         found = np.flatnonzero(total.any(axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array(np.repeat(found, AXES) * AXES + np.tile(np.arange(AXES), len(found))),
-                                          pa.array(total[found].ravel().astype(np.float64))], names=["place", "value"])
+        yield pa.RecordBatch.from_arrays([pa.array(found), *map(pa.array, total[found].T)], names=["term", *PRODUCTS])
     return run
 
 
@@ -245,11 +247,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         items = Items([i for i, _ in block], [words for _, words in block])
         counted = texts.mapInArrow(_frequencies(context.broadcast(items)), "term long, n long").groupBy("term").agg(F.sum("n")).collect()
         items.weigh({row[0]: row[1] for row in counted}, documents)
-        corpus = np.zeros(len(items.terms) * AXES)
-        fitted = texts.filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(ceil(documents / FIT_DOCUMENTS) or 1)) == 0).repartition(FIT_TASKS)
-        for place, value in fitted.mapInArrow(_products(context.broadcast(items)), "place long, value double").groupBy("place").agg(F.sum("value")).collect():
-            corpus[place] = value
-        items.span(corpus.reshape(-1, AXES).astype(np.float32))
+        corpus = np.zeros((len(items.terms), AXES), np.float32)
+        products = texts.mapInArrow(_products(context.broadcast(items)), ", ".join(["term long", *(f"{name} double" for name in PRODUCTS)]))
+        for term, *values in products.groupBy("term").agg(*map(F.sum, PRODUCTS)).collect():
+            corpus[term] = values
+        items.span(corpus)
         return texts.mapInArrow(_search(context.broadcast(items)), REPORT)
 
     for row in benchmark.select(F.col("item_id").cast("long").alias("item_id"), folded("text").alias("text")).filter("text is not null").toLocalIterator():

@@ -129,6 +129,17 @@ def test_short_and_long_items_are_found_in_a_large_corpus(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 0), (1, 0), (2, 1), (3, 2)]
 
 
+def test_reworded_items_are_found_where_a_large_corpus_has_them_once(spark):
+    g = random.Random(14)
+    items = [sentence(g, 20).split() for _ in range(8)]
+    reworded = [(k, " ".join([*item[:9], "other", *item[10:]])) for k, item in enumerate(items)]
+    docs = spark.range(100, 45_000).selectExpr("id AS doc_id", "concat('filler ', id) AS text")
+    docs = docs.union(spark.createDataFrame(reworded, "doc_id long, text string"))
+    benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    found = contamination.find_contamination(docs, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(k, k) for k in range(8)]
+
+
 def test_common_length():
     assert contamination.common_length([1, 2, 3, 4], [2, 9, 4, 1]) == 2
     assert contamination.common_length([1, 1, 2], [1, 2, 1]) == 2
