@@ -10,6 +10,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from stratus.llm import (contamination, line_chunks, near_duplicates, packing, page_text, quality,
                          token_shards, toxicity, urls, warc)
 
@@ -129,17 +130,29 @@ def test_short_and_long_items_are_found_in_a_large_corpus(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 0), (1, 0), (2, 1), (3, 2)]
 
 
-def test_reworded_items_are_found_where_a_large_corpus_has_them_once(spark):
+@pytest.fixture
+def large_corpus(spark):
+    """Documents of which eight have a reworded item each, and the items."""
     g = random.Random(14)
     items = [sentence(g, 20).split() for _ in range(8)]
     reworded = [(k, " ".join([*item[:9], "other", *item[10:]])) for k, item in enumerate(items)]
     docs = spark.range(100, 45_000).selectExpr("id AS doc_id", "concat('filler ', id) AS text")
-    docs = docs.union(spark.createDataFrame(reworded, "doc_id long, text string"))
-    benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
-    found = contamination.find_contamination(docs, benchmark).collect()
+    return (docs.union(spark.createDataFrame(reworded, "doc_id long, text string")),
+            spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string"))
+
+
+def test_reworded_items_are_found_where_a_large_corpus_has_them_once(large_corpus):
+    found = contamination.find_contamination(*large_corpus).collect()
     assert sorted((r.doc_id, r.item_id) for r in found) == [(k, k) for k in range(8)]
 
 
+def test_documents_with_reworded_items_are_removed_from_a_large_corpus(spark, large_corpus, tmp_path):
+    docs, benchmark = large_corpus
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+    left = dict(corpus_pipeline.STAGES)["decontamination"](spark, docs, str(tmp_path))
+    assert left.selectExpr("count(*)", "min(doc_id)").first() == (44_900, 100)
+
+
 def test_common_length():
     assert contamination.common_length([1, 2, 3, 4], [2, 9, 4, 1]) == 2
     assert contamination.common_length([1, 1, 2], [1, 2, 1]) == 2
