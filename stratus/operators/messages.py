@@ -28,13 +28,14 @@ def json_values(messages: DataFrame, names: list[str], keep: tuple[str, ...]) ->
     """The ``keep`` columns and the values of these JSON keys as VARIANTs.
 
     A missing key gives null, as do all keys of a value that is not one
-    complete JSON object.  The parsed struct comes out of a generator.  Filters
-    on its fields stay above that, so each message is parsed once whatever is
-    asked of it.
+    complete JSON object.  The object is parsed in a projection of its own,
+    where Spark shares the parse among the checks on its result; a generator
+    would repeat it for each.  Filters on the fields stay above the generator,
+    so each message is parsed once whatever is asked of it.
     """
     kind = T.StructType([T.StructField(name, T.VariantType()) for name in names])
-    parsed = F.coalesce(json_objects(F.col("value").cast("string"), kind), F.array(F.lit(None).cast(kind)))
-    return messages.select(*keep, F.inline(parsed))
+    parsed = messages.select(*keep, json_objects(F.col("value").cast("string"), kind).alias("_object"))
+    return parsed.select(*keep, F.inline(F.coalesce("_object", F.array(F.lit(None).cast(kind)))))
 
 
 def parse_observations(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:

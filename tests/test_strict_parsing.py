@@ -69,6 +69,15 @@ def test_each_message_is_parsed_once(spark, small_dir):
     assert plan.count("from_json") + plan.count("jsontostructs") <= 4
 
 
+def test_the_checks_on_a_message_share_its_parse(spark, small_dir):
+    from stratus.plans.topic_reports import observation_points
+
+    # Spark finds repeated expressions in a projection, not in a generator.
+    plan = observation_points(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    generators = [line for line in plan.splitlines() if "Generate " in line]
+    assert "from_json" in plan and generators and not any("from_json" in line for line in generators)
+
+
 def test_ingest_ends_with_a_sink_that_runs_no_query(spark, tmp_path):
     sent = []
     paths = IngestPaths(str(tmp_path))
