stream_points_feed: keep the last complete message of a point whole

Symptom: stream_points_feed shuffled 77.4 MB and stored 133 MB on disk for 480,000 messages, and 7.8 MB shuffled for 48,000.
Evidence: Each of the 11 measures carried its own copy of the message's timestamp, partition and offset through both shuffles and into the stored parts.
Fix: Of the messages that have all measures only the last can count, so it is kept as one struct with its place once. Messages that lack a measure are still kept per measure, and reading the view takes the later value of the two. Parts stored before this change are still read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 705 -> 528 s, shuffle 0.76 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.33 GB, longest task 30 -> 22 s, peak JVM execution memory of a task 176 -> 117 MB; at 6 GB of input CPU 2580 -> 1703 s, shuffle 4.24 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 3.78 -> 1.79 GB, longest task 78 -> 55 s, peak JVM execution memory of a task 470 -> 369 MB; with hot keys, at 1 GB of input CPU 680 -> 559 s, shuffle 0.76 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.33 GB, longest task 31 -> 24 s, peak JVM execution memory of a task 176 -> 117 MB.

@@ -218,29 +218,45 @@ def stream_latest_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Time-series points merged by identity
 
-_LAST_VALUE = "struct<timestamp:timestamp,partition:int,offset:long,value:double>"
-POINT_PARTIALS = ("time long, city_name string, country string, points long, "
-                  + ", ".join(f"{m} {_LAST_VALUE}" for m in MEASURES))
+_PLACE = "timestamp:timestamp,partition:int,offset:long"
+POINT_PARTIALS = (f"time long, city_name string, country string, points long, complete struct<{_PLACE},"
+                  + ",".join(f"{m}:double" for m in MEASURES) + ">, "
+                  + ", ".join(f"{m} struct<{_PLACE},value:double>" for m in MEASURES))
 
 
 def point_partials(batch: DataFrame) -> DataFrame:
-    """Per point identity: how many points, and each field's last value with its place in the topic."""
+    """Per point identity: how many points, and each field's last value with its place in the topic.
+
+    Of the messages that have all measures only the last one counts.  It is kept
+    whole in ``complete``, so its place is stored once and not for each field.
+    Messages that lack a measure leave their fields' last values in the columns
+    of those fields.
+    """
     valid = {m: F.col(m).isNotNull() & ~F.isnan(m) for m in MEASURES}
-    last = [F.max(F.when(valid[m], F.struct(*BROKER_ORDER, F.col(m).alias("value")))).alias(m) for m in MEASURES]
+    complete = functools.reduce(Column.__and__, valid.values())
+    last = [F.max(F.when(~complete & valid[m], F.struct(*BROKER_ORDER, F.col(m).alias("value")))).alias(m) for m in MEASURES]
     return (batch.where(F.col("datetime").isNotNull()).withColumn("time", pt.point_seconds(F.col("datetime")))
             .groupBy("time", "city_name", "country")
-            .agg(F.count_if(functools.reduce(Column.__or__, valid.values())).alias("points"), *last)
+            .agg(F.count_if(functools.reduce(Column.__or__, valid.values())).alias("points"),
+                 F.max(F.when(complete, F.struct(*BROKER_ORDER, *MEASURES))).alias("complete"), *last)
             .where(F.col("points") > 0))
 
 
 def points_view(spark: SparkSession, path: str, measurement: str = DEFAULT_MEASUREMENT) -> DataFrame:
-    """The merged points over all batches."""
+    """The merged points over all batches: each field's last value, from a complete message or from another."""
     merged = read_written(spark, path, POINT_PARTIALS).groupBy("time", "city_name", "country").agg(
-        F.sum("points").alias("points"), *[F.max(m).alias(m) for m in MEASURES])
+        F.sum("points").alias("points"), *[F.max(c).alias(c) for c in ("complete", *MEASURES)])
+    complete = F.col("complete")
+
+    def last(m: str) -> Column:
+        rival = F.struct(*[complete[c].alias(c) for c in BROKER_ORDER], complete[m].alias("value"))
+        return (F.when(F.col(m).isNull(), complete[m]).when(complete.isNull(), F.col(m)["value"])
+                .otherwise(F.greatest(m, rival)["value"]))
+
     return merged.select(
         F.lit(measurement).alias("measurement"), "time",
         pt.tags_map(F.col("city_name"), F.col("country")).alias("tags"),
-        pt.fields_map({m: F.col(m)["value"] for m in MEASURES}).alias("fields"), "points")
+        pt.fields_map({m: last(m) for m in MEASURES}).alias("fields"), "points")
 
 
 def start_points_feed(spark: SparkSession, source: TopicSource, paths: ViewPaths,

@@ -18,8 +18,8 @@ from stratus.plans.topic_reports import BROKER_ORDER
 from stratus.sources import read_table
 from stratus.sources.topic import TopicSource
 from stratus.streaming import jobs as sj
-from stratus.schemas import FORECAST_MEASURES, MESSAGE, OBSERVATION
-from stratus.sinks import PointStore
+from stratus.schemas import FORECAST_MEASURES, MEASURES, MESSAGE, OBSERVATION
+from stratus.sinks import PointStore, write_batch_partition
 from stratus.streaming import views
 
 from .brute import as_object, load
@@ -175,6 +175,37 @@ def test_points_feed_equals_batch_merge(spark, topic):
     assert_same_bag(spark_rows(got)[1], spark_rows(want)[1])
 
 
+def test_points_from_complete_and_incomplete_messages(spark, tmp_path):
+    when = dt.datetime(2025, 1, 1)
+    full = {name: 1.0 for name in MEASURES}
+    # Made-up readings: batch, place in the topic, city and measures; the last one is sent twice.
+    readings = [
+        (0, 5, "A", full), (0, 6, "A", {"rain": 6.0}), (1, 7, "A", {"rain": float("nan"), "humidity": 7.0}),
+        (1, 4, "A", {name: 4.0 for name in MEASURES}), (1, 3, "A", {"visibility": 3.0}),
+        (0, 1, None, {"rain": 1.0}), (1, 2, None, {name: 2.0 for name in MEASURES}),
+        (0, 1, "only part", {"rain": 1.0}), (0, 1, "no measure", {}), (0, 8, "B", full), (1, 8, "B", full),
+    ]
+    schema = "batch int, timestamp timestamp, partition int, offset long, " + OBSERVATION.simpleString()[7:-1].replace(":", " ")
+    rows = spark.createDataFrame([(b, when, 0, at, city, when, *[m.get(name) for name in MEASURES], None)
+                                  for b, at, city, m in readings], schema)
+    parts = [views.point_partials(rows.where(F.col("batch") == b)) for b in (0, 1)]
+    for b, part in enumerate(parts):
+        write_batch_partition(part, str(tmp_path / "points"), b)
+    got = {r.tags.get("city_name"): (r.fields, r.points) for r in views.points_view(spark, str(tmp_path / "points")).collect()}
+    assert got == {"A": (full | {"rain": 6.0, "humidity": 7.0}, 5), None: ({name: 2.0 for name in MEASURES}, 2),
+                   "only part": ({"rain": 1.0}, 1), "B": (full, 2)}
+    # A complete message's place is kept once.
+    kept = parts[0].where("city_name = 'B'").first()
+    assert kept.complete.offset == 8 and all(kept[name] is None for name in MEASURES)
+
+
+def test_points_stored_by_field_only_still_count(spark, tmp_path):
+    when = dt.datetime(2025, 1, 1)
+    message = msg_ops.parse_observations(_message_rows(spark, [("A", when, 1.5)], 0), keep=tuple(BROKER_ORDER))
+    write_batch_partition(views.point_partials(message).drop("complete"), str(tmp_path / "points"), 0)
+    assert [r.fields for r in views.points_view(spark, str(tmp_path / "points")).collect()] == [{"temperature": 1.5}]
+
+
 def test_producer_streams_equal_batch_jobs(spark, odd_dir):
     from stratus.operators import forecast as fc
     from stratus.operators import responses as resp_ops
